@@ -38,6 +38,14 @@ BOUNDARY_KINDS = (MATCH_STARTED, ROUND_START, ROUND_END)
 GRENADE_TAGS = {"smoke": "smokeNade", "fire": "fireNade", "flash": "flashNade", "decoy": "decoyNade", "he": "heNadeExplodedNade"}
 
 # Every event kind the decoder emits.
+ROUND_COLUMNS = (
+    "demo", "seq", "map", "round_number", "ct_score", "t_score", "ct_survivors", "t_survivors",
+    "ct_start_money", "t_start_money", "ct_equip_value", "t_equip_value", "ct_saved", "t_saved",
+    "ct_walk", "t_walk", "ct_kills", "t_kills", "ct_deaths", "t_deaths", "ct_assists", "t_assists",
+    "plants", "defuses", "top_fragger_id", "top_fragger_kills", "winning_faction",
+    "ct_equipment", "t_equipment",
+)
+
 KNOWN_KINDS = (MATCH_STARTED, ROUND_START, FREEZE_END, TICK, KILL, PLANT, DEFUSE, HALF, ROUND_END,
                "smoke", "fire", "flash", "decoy", "he", "demo_end")
 
@@ -257,55 +265,85 @@ class Replays:
         return self.live(ends).drop("segment", "target")
 
     def _window_content(self, kinds: tuple[str, ...], with_snapshots: bool) -> DataFrame:
+        """Live rows of ``kinds`` that fall in some round window, with epoch and target."""
         rows = self.events.where(F.col("kind").isin(*kinds)).select("demo", "seq", "kind", "killer_id")
         if with_snapshots:
             rows = rows.join(self.snapshots, ["demo", "seq"], "left")
         return self.live(rows).where(F.col("target").isNotNull())
 
-    def bomb_counts(self) -> DataFrame:
-        tallies = self._window_content((PLANT, DEFUSE), False).groupBy("demo", F.col("target").alias("seq")).agg(
-            F.count_if(F.col("kind") == PLANT).alias("plants"), F.count_if(F.col("kind") == DEFUSE).alias("defuses")
+    def _spread(self, increments: DataFrame) -> DataFrame:
+        """Give increments keyed by (demo, epoch, target) to every round end of the epoch at or after target.
+
+        Tallies reset at round start, not at round end, so a round end's window is
+        every earlier event of its epoch. The join key (demo, epoch) holds the
+        round ends of one epoch: one in a clean replay, a few where starts are missing.
+        """
+        ends = self.round_ends.select("demo", "epoch", F.col("seq").alias("end_seq"))
+        return increments.join(ends, ["demo", "epoch"]).where(F.col("target") <= F.col("end_seq"))
+
+    @cached_property
+    def round_tallies(self) -> DataFrame:
+        """Per live round end: plants, defuses, summed speeds, freeze-end kits and the top fragger."""
+        kind = F.col("kind")
+        content = self._window_content((PLANT, DEFUSE, TICK, FREEZE_END), True)
+        increments = content.groupBy("demo", "epoch", "target").agg(
+            F.count_if(kind == PLANT).alias("plants"), F.count_if(kind == DEFUSE).alias("defuses"),
+            F.sum(F.when(kind == TICK, F.col("ct_speed"))).alias("ct_speed"),
+            F.sum(F.when(kind == TICK, F.col("t_speed"))).alias("t_speed"),
+            F.collect_list(F.when(kind == FREEZE_END, F.struct("seq", "ct_kit", "t_kit"))).alias("kits"),
         )
-        return self.round_ends.join(tallies, ["demo", "seq"], "left").select(
-            "demo", "seq", _as_int(F.col("plants")).alias("plants"), _as_int(F.col("defuses")).alias("defuses")
+        tallies = self._spread(increments).groupBy("demo", F.col("end_seq").alias("seq")).agg(
+            F.sum("plants").alias("plants"), F.sum("defuses").alias("defuses"),
+            F.sum("ct_speed").alias("ct_speed"), F.sum("t_speed").alias("t_speed"),
+            F.array_sort(F.flatten(F.collect_list("kits"))).alias("kits"),
         )
-
-    def top_fragger(self) -> DataFrame:
         kills = self._window_content((KILL,), False).where(F.col("killer_id").isNotNull())
-        per_player = kills.groupBy("demo", "target", "killer_id").agg(F.count("*").alias("n"), F.min("seq").alias("first"))
-        best = per_player.groupBy("demo", F.col("target").alias("seq")).agg(
-            F.max_by(F.struct("n", (-F.col("first")).alias("f"), "killer_id"), F.struct("n", (-F.col("first")).alias("f"))).alias("b")
+        per_player = kills.groupBy("demo", "epoch", "target", "killer_id").agg(F.count("*").alias("n"), F.min("seq").alias("first"))
+        totals = self._spread(per_player).groupBy("demo", "end_seq", "killer_id").agg(
+            F.sum("n").alias("n"), F.min("first").alias("first")
         )
-        return self.round_ends.join(best, ["demo", "seq"], "left").select(
-            "demo", "seq",
-            F.coalesce(F.col("b.killer_id"), F.lit(0)).cast("bigint").alias("top_fragger_id"),
-            _as_int(F.col("b.n")).alias("top_fragger_kills"),
+        best = totals.groupBy("demo", F.col("end_seq").alias("seq")).agg(
+            F.max_by(F.struct("n", "killer_id"), F.struct("n", (-F.col("first")).alias("f"))).alias("b")
         )
 
-    def team_distance(self) -> DataFrame:
-        ticks = self._window_content((TICK,), True).groupBy("demo", F.col("target").alias("seq")).agg(
-            F.sum("ct_speed").alias("ct_speed"), F.sum("t_speed").alias("t_speed")
-        )
+        def kit(side: str) -> Column:
+            parts = F.filter(F.transform(F.col("kits"), lambda k: k[side]), lambda x: F.coalesce(x, F.lit("")) != "")
+            return F.coalesce(F.array_join(parts, "-"), F.lit(""))
+
         tick_time = self.headers.select("demo", "tick_time")
-        joined = self.round_ends.join(ticks, ["demo", "seq"], "left").join(tick_time, "demo", "left")
+        joined = self.round_ends.select("demo", "seq").join(tallies, ["demo", "seq"], "left").join(
+            best, ["demo", "seq"], "left").join(tick_time, "demo", "left")
         return joined.select(
             "demo", "seq",
+            _as_int(F.col("plants")).alias("plants"), _as_int(F.col("defuses")).alias("defuses"),
             (F.coalesce(F.col("ct_speed"), F.lit(0.0)) * F.col("tick_time")).alias("ct_walk"),
             (F.coalesce(F.col("t_speed"), F.lit(0.0)) * F.col("tick_time")).alias("t_walk"),
+            kit("ct_kit").alias("ct_equipment"), kit("t_kit").alias("t_equipment"),
+            F.coalesce(F.col("b.killer_id"), F.lit(0)).cast("bigint").alias("top_fragger_id"),
+            _as_int(F.col("b.n")).alias("top_fragger_kills"),
         )
 
-    def round_loadouts(self) -> DataFrame:
-        freezes = self._window_content((FREEZE_END,), True).groupBy("demo", F.col("target").alias("seq")).agg(
-            F.array_sort(F.collect_list(F.struct("seq", "ct_kit", "t_kit"))).alias("kits")
+    def bomb_counts(self) -> DataFrame:
+        kind = F.col("kind")
+        content = self._window_content((PLANT, DEFUSE), False)
+        increments = content.groupBy("demo", "epoch", "target").agg(
+            F.count_if(kind == PLANT).alias("plants"), F.count_if(kind == DEFUSE).alias("defuses")
+        )
+        tallies = self._spread(increments).groupBy("demo", F.col("end_seq").alias("seq")).agg(
+            F.sum("plants").alias("plants"), F.sum("defuses").alias("defuses")
+        )
+        return self.round_ends.join(tallies, ["demo", "seq"], "left").select(
+            "demo", "seq", _as_int(F.col("plants")).alias("plants"), _as_int(F.col("defuses")).alias("defuses")
         )
 
-        def joined(side: str) -> Column:
-            parts = F.filter(F.transform(F.col("kits"), lambda k: k[side]), lambda s: F.coalesce(s, F.lit("")) != "")
-            return F.coalesce(F.array_join(parts, "-"), F.lit(""))
+    def top_fragger(self) -> DataFrame:
+        return self.round_tallies.select("demo", "seq", "top_fragger_id", "top_fragger_kills")
 
-        return self.round_ends.join(freezes, ["demo", "seq"], "left").select(
-            "demo", "seq", joined("ct_kit").alias("ct_equipment"), joined("t_kit").alias("t_equipment")
-        )
+    def team_distance(self) -> DataFrame:
+        return self.round_tallies.select("demo", "seq", "ct_walk", "t_walk")
+
+    def round_loadouts(self) -> DataFrame:
+        return self.round_tallies.select("demo", "seq", "ct_equipment", "t_equipment")
 
     @cached_property
     def round_state(self) -> DataFrame:
@@ -373,42 +411,9 @@ class Replays:
 
     def round_results(self) -> DataFrame:
         """The 29-column round record at every live round end."""
-        content_kinds = (PLANT, DEFUSE, TICK, FREEZE_END, KILL)
-        content = self._window_content(content_kinds, True)
-        kind = F.col("kind")
-        tallies = content.groupBy("demo", F.col("target").alias("seq")).agg(
-            F.count_if(kind == PLANT).alias("plants"), F.count_if(kind == DEFUSE).alias("defuses"),
-            F.sum(F.when(kind == TICK, F.col("ct_speed"))).alias("ct_speed"),
-            F.sum(F.when(kind == TICK, F.col("t_speed"))).alias("t_speed"),
-            F.array_sort(F.collect_list(F.when(kind == FREEZE_END, F.struct("seq", "ct_kit", "t_kit")))).alias("kits"),
-        )
-        per_player = content.where((kind == KILL) & F.col("killer_id").isNotNull()).groupBy("demo", "target", "killer_id").agg(
-            F.count("*").alias("n"), F.min("seq").alias("first")
-        )
-        best = per_player.groupBy("demo", F.col("target").alias("seq")).agg(
-            F.max_by(F.struct("n", "killer_id"), F.struct("n", (-F.col("first")).alias("f"))).alias("b")
-        )
-
-        def kit(side: str) -> Column:
-            parts = F.filter(F.transform(F.col("kits"), lambda k: k[side]), lambda s: F.coalesce(s, F.lit("")) != "")
-            return F.coalesce(F.array_join(parts, "-"), F.lit(""))
-
-        headers = self.headers.select("demo", "map", "tick_time")
-        joined = (
-            self.round_state.join(tallies, ["demo", "seq"], "left").join(best, ["demo", "seq"], "left").join(headers, "demo", "left")
-        )
-        return joined.select(
-            "demo", "seq", "map", "round_number", "ct_score", "t_score", "ct_survivors", "t_survivors",
-            "ct_start_money", "t_start_money", "ct_equip_value", "t_equip_value", "ct_saved", "t_saved",
-            (F.coalesce(F.col("ct_speed"), F.lit(0.0)) * F.col("tick_time")).alias("ct_walk"),
-            (F.coalesce(F.col("t_speed"), F.lit(0.0)) * F.col("tick_time")).alias("t_walk"),
-            "ct_kills", "t_kills", "ct_deaths", "t_deaths", "ct_assists", "t_assists",
-            _as_int(F.col("plants")).alias("plants"), _as_int(F.col("defuses")).alias("defuses"),
-            F.coalesce(F.col("b.killer_id"), F.lit(0)).cast("bigint").alias("top_fragger_id"),
-            _as_int(F.col("b.n")).alias("top_fragger_kills"),
-            F.col("winner").alias("winning_faction"),
-            kit("ct_kit").alias("ct_equipment"), kit("t_kit").alias("t_equipment"),
-        )
+        headers = self.headers.select("demo", "map")
+        joined = self.round_state.join(self.round_tallies, ["demo", "seq"]).join(headers, "demo", "left")
+        return joined.withColumnRenamed("winner", "winning_faction").select(*ROUND_COLUMNS)
 
     # -- per-match outputs ----------------------------------------------------------
 
