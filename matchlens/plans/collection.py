@@ -152,3 +152,8 @@ def winning_patterns(spark: SparkSession, folder: str, min_support: float = DEFA
 def winning_patterns_legacy(spark: SparkSession, folder: str, min_support: float = DEFAULT_MIN_SUPPORT,
                             num_partitions: int | None = None) -> DataFrame:
     return mining.winning_patterns(mining.winning_baskets(_docs(spark, folder), legacy=True), min_support, num_partitions)
+
+
+def read_event_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole record collection as one typed table."""
+    return _docs(spark, folder)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.operators.replay import Replays
+from matchlens.operators.quality import game_event_issues, player_state_issues, split_game_events
+from matchlens.operators.replay import GRENADE_TAGS, Replays
+from matchlens.operators.spatial import kmeans_centres
 from matchlens.sources.tables import read_table
 
 
@@ -100,3 +103,61 @@ def match_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def scoreboard(spark: SparkSession, folder: str) -> DataFrame:
     return replays(spark, folder).scoreboard()
+
+
+def player_kill_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Career kills, deaths, headshot share and matches per player over extracted kills (bots excluded)."""
+    kills = replays(spark, folder).extract_kills()
+    roles = kills.select(
+        "demo",
+        F.explode(F.array(
+            F.struct(F.col("killer_id").alias("player_id"), F.lit(1).alias("k"), F.lit(0).alias("d"),
+                     F.coalesce(F.col("headshot"), F.lit(False)).cast("int").alias("h")),
+            F.struct(F.col("victim_id").alias("player_id"), F.lit(0).alias("k"), F.lit(1).alias("d"), F.lit(0).alias("h")),
+        )).alias("r"),
+    ).select("demo", "r.*").where(F.col("player_id") != 0)
+    stats = roles.groupBy("player_id").agg(
+        F.sum("k").cast("bigint").alias("kills"), F.sum("d").cast("bigint").alias("deaths"),
+        F.sum("h").cast("bigint").alias("headshots"), F.count_distinct("demo").alias("matches"),
+    )
+    return stats.select(
+        "player_id", "kills", "deaths", "headshots",
+        F.try_divide(F.col("headshots") * 100.0, F.col("kills")).alias("headshot_pct"), "matches",
+    )
+
+
+def grenade_heat_zones(spark: SparkSession, folder: str, map_name: str = "de_dust2", k: int = 10, max_iter: int = 100) -> DataFrame:
+    """K-means centres of grenade detonations on one map, separately for each grenade type.
+
+    One Spark ML fit per grenade type (five fixed types), each distributed over
+    that type's points.
+    """
+    nades = replays(spark, folder).extract_grenades().where(
+        (F.lower(F.col("map")) == map_name.lower()) & F.col("pos.x").isNotNull() & F.col("pos.y").isNotNull() & F.col("pos.z").isNotNull()
+    ).select("event", F.col("pos.x").alias("x"), F.col("pos.y").alias("y"), F.col("pos.z").alias("z"))
+    out = None
+    for tag in GRENADE_TAGS.values():
+        centres = kmeans_centres(spark, nades.where(F.col("event") == tag), k, max_iter)
+        centres = centres.select(F.lit(tag).alias("event"), "zone", "x", "y", "z")
+        out = centres if out is None else out.unionByName(centres)
+    return out
+
+
+def validate_game_events(spark: SparkSession, folder: str) -> DataFrame:
+    return game_event_issues(read_table(spark, folder, "game_events"), read_table(spark, folder, "demo_headers"))
+
+
+def quarantine_game_events(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write clean and quarantined events apart under ``out`` and return the issues."""
+    events = read_table(spark, folder, "game_events")
+    issues = game_event_issues(events, read_table(spark, folder, "demo_headers"))
+    issues.write.mode("overwrite").parquet(f"{out}/issues")
+    written = spark.read.parquet(f"{out}/issues")
+    clean, flagged = split_game_events(events, written)
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    flagged.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return written
+
+
+def validate_player_states(spark: SparkSession, folder: str) -> DataFrame:
+    return player_state_issues(read_table(spark, folder, "player_states"), read_table(spark, folder, "game_events"))
