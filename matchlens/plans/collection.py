@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.operators import analyses, mining, spatial
-from matchlens.sources.collection import read_event_collection
+from matchlens.sources import collection as docs
 from matchlens.sources.tables import read_table
 
 # Map used by the heat-zone jobs when none is given.
@@ -15,7 +15,7 @@ DEFAULT_MIN_SUPPORT = 0.1
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_event_collection(spark, folder)
+    return docs.read_event_collection(spark, folder)
 
 
 def weapon_kills(spark: SparkSession, folder: str) -> DataFrame:
