@@ -46,6 +46,10 @@ ROUND_COLUMNS = (
     "ct_equipment", "t_equipment",
 )
 
+# Per-side snapshot sums that round records read.
+SNAPSHOT_FIGURES = ("ct_money", "t_money", "ct_saved", "t_saved", "ct_equip", "t_equip", "ct_alive", "t_alive",
+                    "ct_kills", "t_kills", "ct_deaths", "t_deaths", "ct_assists", "t_assists")
+
 KNOWN_KINDS = (MATCH_STARTED, ROUND_START, FREEZE_END, TICK, KILL, PLANT, DEFUSE, HALF, ROUND_END,
                "smoke", "fire", "flash", "decoy", "he", "demo_end")
 
@@ -281,6 +285,19 @@ class Replays:
         ends = self.round_ends.select("demo", "epoch", F.col("seq").alias("end_seq"))
         return increments.join(ends, ["demo", "epoch"]).where(F.col("target") <= F.col("end_seq"))
 
+    @cached_property
+    def _kill_leaders(self) -> DataFrame:
+        """Per round end with kills in its window: struct b = (n, killer_id) of the top fragger."""
+        kills = self._window_content((KILL,), False).where(F.col("killer_id").isNotNull())
+        per_player = kills.groupBy("demo", "epoch", "target", "killer_id").agg(F.count("*").alias("n"), F.min("seq").alias("first"))
+        totals = self._spread(per_player).groupBy("demo", "end_seq", "killer_id").agg(
+            F.sum("n").alias("n"), F.min("first").alias("first")
+        )
+        # Most kills first; among equals, the earliest first kill.
+        return totals.groupBy("demo", F.col("end_seq").alias("seq")).agg(
+            F.max_by(F.struct("n", "killer_id"), F.struct("n", (-F.col("first")).alias("f"))).alias("b")
+        )
+
     @cached_property
     def round_tallies(self) -> DataFrame:
         """Per live round end: plants, defuses, summed speeds, freeze-end kits and the top fragger."""
@@ -297,14 +314,7 @@ class Replays:
             F.sum("ct_speed").alias("ct_speed"), F.sum("t_speed").alias("t_speed"),
             F.array_sort(F.flatten(F.collect_list("kits"))).alias("kits"),
         )
-        kills = self._window_content((KILL,), False).where(F.col("killer_id").isNotNull())
-        per_player = kills.groupBy("demo", "epoch", "target", "killer_id").agg(F.count("*").alias("n"), F.min("seq").alias("first"))
-        totals = self._spread(per_player).groupBy("demo", "end_seq", "killer_id").agg(
-            F.sum("n").alias("n"), F.min("first").alias("first")
-        )
-        best = totals.groupBy("demo", F.col("end_seq").alias("seq")).agg(
-            F.max_by(F.struct("n", "killer_id"), F.struct("n", (-F.col("first")).alias("f"))).alias("b")
-        )
+        best = self._kill_leaders
 
         def kit(side: str) -> Column:
             parts = F.filter(F.transform(F.col("kits"), lambda k: k[side]), lambda x: F.coalesce(x, F.lit("")) != "")
@@ -337,7 +347,11 @@ class Replays:
         )
 
     def top_fragger(self) -> DataFrame:
-        return self.round_tallies.select("demo", "seq", "top_fragger_id", "top_fragger_kills")
+        return self.round_ends.select("demo", "seq").join(self._kill_leaders, ["demo", "seq"], "left").select(
+            "demo", "seq",
+            F.coalesce(F.col("b.killer_id"), F.lit(0)).cast("bigint").alias("top_fragger_id"),
+            _as_int(F.col("b.n")).alias("top_fragger_kills"),
+        )
 
     def team_distance(self) -> DataFrame:
         return self.round_tallies.select("demo", "seq", "ct_walk", "t_walk")
@@ -347,14 +361,22 @@ class Replays:
 
     @cached_property
     def round_state(self) -> DataFrame:
+        return self._round_state(with_snapshots=True)
+
+    def _round_state(self, with_snapshots: bool) -> DataFrame:
         """Per live round end: values read at that moment and values carried from earlier events.
 
         Built on the control skeleton (round starts, freeze ends, half-time flags
-        and round ends: a few rows per round), windowed per demo.
+        and round ends: a few rows per round), windowed per demo. Without
+        snapshots, every snapshot figure is 0.
         """
         kinds = (ROUND_START, FREEZE_END, HALF, ROUND_END)
         rows = self.events.where(F.col("kind").isin(*kinds)).select("demo", "seq", "kind", "winner", "ct_clan", "t_clan")
-        rows = self.live(rows.join(self.snapshots, ["demo", "seq"], "left"))
+        if with_snapshots:
+            rows = rows.join(self.snapshots, ["demo", "seq"], "left")
+        else:
+            rows = rows.withColumns({c: F.lit(None).cast("long") for c in SNAPSHOT_FIGURES})
+        rows = self.live(rows)
         kind = F.col("kind")
         w = _running()
         start = F.struct(_as_int(F.col("ct_money")).alias("ct_start_money"), _as_int(F.col("t_money")).alias("t_start_money"),
@@ -407,7 +429,7 @@ class Replays:
         return self.round_state.select("demo", "seq", "ct_kills", "t_kills", "ct_deaths", "t_deaths", "ct_assists", "t_assists")
 
     def running_score(self) -> DataFrame:
-        return self.round_state.select("demo", "seq", "round_number", "ct_score", "t_score")
+        return self._round_state(with_snapshots=False).select("demo", "seq", "round_number", "ct_score", "t_score")
 
     def round_results(self) -> DataFrame:
         """The 29-column round record at every live round end."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchlens.operators.quality import game_event_issues, player_state_issues, split_game_events
 from matchlens.operators.replay import GRENADE_TAGS, Replays
 from matchlens.operators.spatial import kmeans_centres
+from matchlens.session import new_output_path
 from matchlens.sources.tables import read_table
 
 
@@ -147,8 +148,9 @@ def validate_game_events(spark: SparkSession, folder: str) -> DataFrame:
     return game_event_issues(read_table(spark, folder, "game_events"), read_table(spark, folder, "demo_headers"))
 
 
-def quarantine_game_events(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def quarantine_game_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write clean and quarantined events apart under ``out`` and return the issues."""
+    out = out or new_output_path(spark, "event-quarantine")
     events = read_table(spark, folder, "game_events")
     issues = game_event_issues(events, read_table(spark, folder, "demo_headers"))
     issues.write.mode("overwrite").parquet(f"{out}/issues")
