@@ -108,16 +108,20 @@ def checked_lines(files: DataFrame, kind: str) -> DataFrame:
     _, tag, fields = KINDS[kind]
     lines = file_lines(files).where(F.col("kind") == kind)
     staged = lines.select(
-        "path", "line_no", "line", "truncated",
-        F.size(F.split(F.col("line"), ",", -1)).alias("_n"),
-        F.get(F.split(F.col("line"), ",", 3), 1).alias("_tag"),
+        "path", "line_no", "line", "truncated", F.split(F.col("line"), ",", -1).alias("_f"),
         F.col("line").rlike(line_pattern(fields)).alias("_syntax"),
     )
     parsed = staged.withColumn("_v", F.when(F.col("_syntax"), F.from_csv(F.col("line"), _csv_schema(fields), _CSV_OPTIONS)))
-    values = [
-        (parse_position(F.col("_v")[name]) if t == _POS else F.col("_v")[name]).alias(name) for name, t in fields
-    ]
-    typed = parsed.select("path", "line_no", "line", "truncated", "_n", "_tag", "_syntax", *values)
+
+    def value(i: int, name: str, t: str) -> Column:
+        if t == "string":
+            # Text is copied from the split line, so empty fields stay empty strings.
+            return F.when(F.col("_syntax"), F.get(F.col("_f"), i))
+        return parse_position(F.col("_v")[name]) if t == _POS else F.col("_v")[name]
+
+    values = [value(i, name, t).alias(name) for i, (name, t) in enumerate(fields)]
+    typed = parsed.select("path", "line_no", "line", "truncated", F.size("_f").alias("_n"), F.get(F.col("_f"), 1).alias("_tag"),
+                          "_syntax", *values)
     in_range = F.lit(True)
     for name, t in fields:
         if t in ("int", "bigint"):
