@@ -24,7 +24,7 @@ def _event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.option("pathGlobFilter", "game_events.parquet").parquet(folder), schema
 
 
-def stream_round_results(spark: SparkSession, folder: str, out: str | None = None, close_delay_seconds: int = 600,
+def stream_round_results(spark: SparkSession, folder: str, out: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the round-record stream over the event files until drained, then return every round emitted.
 
@@ -34,7 +34,7 @@ def stream_round_results(spark: SparkSession, folder: str, out: str | None = Non
     out = out or new_output_path(spark, "round-stream")
     events, schema = _event_stream(spark, folder, max_files_per_trigger)
     rounds = RoundStream(spark, read_table(spark, folder, "player_states"), read_table(spark, folder, "demo_headers"),
-                         out, close_delay_seconds)
+                         out)
     query = (events.writeStream.foreachBatch(rounds.handle).option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -1,17 +1,22 @@
 """Round records produced continuously from the replay event stream.
 
 Each micro-batch is staged durably, keyed by its batch id, so a replayed batch
-rewrites exactly what it wrote before. A demo's rounds are emitted once the demo
-is closed: its ``demo_end`` has been seen and event time has moved ``close_delay``
-past it, or the stream has been drained. Closed demos are extracted by the same
-distributed batch plan as :class:`matchlens.operators.replay.Replays`, reading only
-their own staged events (staged events are partitioned by a hash bucket of the
-demo), so no demo's events are gathered in one task or on the driver.
+rewrites exactly what it wrote before. A demo's rounds are emitted when its
+``demo_end`` has arrived, or when the stream is drained. Rows of a demo that
+arrive after its rounds were emitted (late deliveries) make the demo emit again
+in that batch; every emission is appended once, and readers take each demo's
+latest emission, so the result always equals the batch extraction of all rows
+received.
+
+Emitted demos are extracted by the same distributed batch plan as
+:class:`matchlens.operators.replay.Replays`, reading only their own staged events
+(staged events are partitioned by a hash bucket of the demo), so no demo's events
+are gathered in one task or on the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.operators.replay import ROUND_COLUMNS, Replays
@@ -19,54 +24,46 @@ from matchlens.operators.replay import ROUND_COLUMNS, Replays
 DEMO_BUCKETS = 64
 
 
-def _bucket(demo):
+def _bucket(demo: Column) -> Column:
     return F.pmod(F.hash(demo), F.lit(DEMO_BUCKETS))
 
 
 class RoundStream:
     """State and output folders of one round-record stream."""
 
-    def __init__(self, spark: SparkSession, states: DataFrame, headers: DataFrame, out: str, close_delay_seconds: float):
+    def __init__(self, spark: SparkSession, states: DataFrame, headers: DataFrame, out: str):
         self.spark = spark
         self.states = states
         self.headers = headers
         self.out = out
-        self.delay = close_delay_seconds
 
     def _read(self, name: str, before: int | None = None) -> DataFrame | None:
-        path = f"{self.out}/_state/{name}"
         try:
-            df = self.spark.read.parquet(path)
+            df = self.spark.read.parquet(f"{self.out}/_state/{name}")
         except Exception:
             return None
         return df if before is None else df.where(F.col("batch") < before)
 
-    def _emitted(self, before: int) -> DataFrame | None:
-        return self._read("emitted", before)
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Stage one micro-batch, then emit the rounds of demos that closed."""
+        """Stage one micro-batch, then emit demos that ended or received rows after being emitted."""
         part = f"batch={batch_id}"
-        staged = batch.withColumn("bucket", _bucket(F.col("demo")))
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.out}/_state/events/{part}")
-        batch.where(F.col("kind") == "demo_end").groupBy("demo").agg(F.max("ts").alias("end_ts")).write.mode(
-            "overwrite").parquet(f"{self.out}/_state/ends/{part}")
-        batch.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{self.out}/_state/clock/{part}")
-
-        ends = self._read("ends", batch_id + 1)
-        clock = self._read("clock", batch_id + 1).agg(F.max("max_ts").alias("now"))
-        ends_by_demo = ends.groupBy("demo").agg(F.max("end_ts").alias("end_ts"))
-        now = clock.collect()[0]["now"]
-        if now is None:
-            return
-        closing = ends_by_demo.where(F.col("end_ts") <= F.lit(now) - F.expr(f"make_dt_interval(0, 0, 0, {self.delay})"))
-        self._emit(closing.select("demo"), batch_id)
+        batch.withColumn("bucket", _bucket(F.col("demo"))).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.out}/_state/events/{part}")
+        batch.groupBy("demo").agg(F.count_if(F.col("kind") == "demo_end").alias("ends")).write.mode("overwrite").parquet(
+            f"{self.out}/_state/arrivals/{part}")
+        arrivals = self._read("arrivals", batch_id + 1)
+        ended = arrivals.where(F.col("ends") > 0).select("demo").distinct()
+        emitted = self._read("emitted", batch_id)
+        if emitted is None:
+            candidates = ended
+        else:
+            done = emitted.select("demo").distinct()
+            touched = arrivals.where(F.col("batch") == batch_id).select("demo")
+            candidates = ended.join(done, "demo", "left_anti").unionByName(touched.join(done, "demo", "left_semi"))
+        self._emit(candidates, batch_id)
 
     def _emit(self, candidates: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        emitted = self._emitted(batch_id)
-        if emitted is not None:
-            candidates = candidates.join(emitted.select("demo"), "demo", "left_anti")
         part = f"batch={batch_id}"
         candidates.distinct().write.mode("overwrite").parquet(f"{self.out}/_state/emitted/{part}")
         demos = spark.read.parquet(f"{self.out}/_state/emitted/{part}")
@@ -74,22 +71,32 @@ class RoundStream:
         if not buckets:
             return
         events = spark.read.parquet(f"{self.out}/_state/events").where(F.col("bucket").isin(buckets))
-        events = events.join(demos, "demo", "left_semi").drop("bucket", "batch")
+        events = events.where(F.col("batch") <= batch_id).join(demos, "demo", "left_semi").drop("bucket", "batch")
         replay = Replays(events, self.states.join(demos, "demo", "left_semi"), self.headers.join(demos, "demo", "left_semi"))
         replay.round_results().write.mode("overwrite").parquet(f"{self.out}/rounds/{part}")
 
     def flush(self) -> None:
-        """The stream has ended: emit every demo not yet emitted."""
-        staged = self._read("events")
-        if staged is None:
+        """The stream has been drained: emit every demo not emitted yet."""
+        arrivals = self._read("arrivals")
+        if arrivals is None:
             return
-        last = staged.agg(F.max("batch")).collect()[0][0]
-        self._emit(staged.select("demo").distinct(), int(last) + 1)
+        last = int(arrivals.agg(F.max("batch")).collect()[0][0]) + 1
+        pending = arrivals.select("demo").distinct()
+        emitted = self._read("emitted", last)
+        if emitted is not None:
+            pending = pending.join(emitted.select("demo"), "demo", "left_anti")
+        self._emit(pending, last)
 
     def result(self, events_schema) -> DataFrame:
-        """Every round emitted so far."""
+        """Every demo's rounds from its latest emission."""
+        emitted = self._read("emitted")
+        if emitted is None:
+            empty = self.spark.createDataFrame([], events_schema)
+            return Replays(empty, self.states.limit(0), self.headers.limit(0)).round_results()
+        latest = emitted.groupBy("demo").agg(F.max("batch").alias("batch"))
         try:
-            return self.spark.read.parquet(f"{self.out}/rounds").select(*ROUND_COLUMNS)
+            rounds = self.spark.read.parquet(f"{self.out}/rounds")
         except Exception:
             empty = self.spark.createDataFrame([], events_schema)
             return Replays(empty, self.states.limit(0), self.headers.limit(0)).round_results()
+        return rounds.join(latest, ["demo", "batch"], "left_semi").select(*ROUND_COLUMNS)
