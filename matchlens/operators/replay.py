@@ -131,27 +131,36 @@ class Replays:
     def events(self) -> DataFrame:
         return unique_events(self.raw_events)
 
+    def unique(self, kinds: tuple[str, ...]) -> DataFrame:
+        """Events of ``kinds`` with repeats removed.
+
+        Copies of a (demo, seq) are identical, so filtering before deduplication is
+        exact; the filter then reaches the scan and only these rows are shuffled.
+        """
+        return unique_events(self.raw_events.where(F.col("kind").isin(*kinds)))
+
     @cached_property
     def extent(self) -> DataFrame:
-        """Per demo: first and last seq and the number of match starts."""
-        return self.events.groupBy("demo").agg(
-            F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
-            F.count_if(F.col("kind") == MATCH_STARTED).alias("starts"),
-        )
+        """Per demo: first and last seq (repeats do not change them)."""
+        return self.raw_events.groupBy("demo").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
 
     @cached_property
     def boundaries(self) -> DataFrame:
         """Match starts, round starts and round ends with their segment number."""
-        marks = self.events.where(F.col("kind").isin(*BOUNDARY_KINDS)).select("demo", "seq", "kind")
+        marks = self.unique(BOUNDARY_KINDS).select("demo", "seq", "kind")
         return marks.withColumn("segment", F.count_if(F.col("kind") == MATCH_STARTED).over(_running()).cast("int"))
 
     @cached_property
     def live_segment(self) -> DataFrame:
         """Per demo: the segment holding the real match."""
+        per_demo = self.boundaries.groupBy("demo").agg(
+            F.max("segment").alias("last"),
+        )
         ends = self.boundaries.where(F.col("kind") == ROUND_END).groupBy("demo", "segment").agg(F.count("*").alias("ends"))
         long_enough = ends.where(F.col("ends") > self.max_restart_rounds).groupBy("demo").agg(F.min("segment").alias("first_long"))
-        return self.extent.join(long_enough, "demo", "left").select(
-            "demo", F.coalesce("first_long", "starts").cast("int").alias("segment")
+        return (
+            self.extent.select("demo").join(per_demo, "demo", "left").join(long_enough, "demo", "left")
+            .select("demo", F.coalesce("first_long", "last", F.lit(0)).cast("int").alias("segment"))
         )
 
     @cached_property
@@ -162,7 +171,7 @@ class Replays:
         next boundary is a round end; ``live`` marks ranges of the live segment.
         """
         opener = self.extent.select("demo", F.col("first_seq").alias("seq"), F.lit("open").alias("kind"), F.lit(0).alias("rank"))
-        marks = self.events.where(F.col("kind").isin(*BOUNDARY_KINDS)).select("demo", "seq", "kind", F.lit(1).alias("rank"))
+        marks = self.unique(BOUNDARY_KINDS).select("demo", "seq", "kind", F.lit(1).alias("rank"))
         w = Window.partitionBy("demo").orderBy("seq", "rank")
         ordered = opener.unionByName(marks).withColumns({
             "segment": F.count_if(F.col("kind") == MATCH_STARTED).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
@@ -221,8 +230,8 @@ class Replays:
 
     def extract_kills(self) -> DataFrame:
         """One record per live kill with killer, victim and weapon present."""
-        kills = self.events.where(
-            (F.col("kind") == KILL) & F.col("killer_id").isNotNull() & F.col("victim_id").isNotNull() & F.col("weapon").isNotNull()
+        kills = self.unique((KILL,)).where(
+            F.col("killer_id").isNotNull() & F.col("victim_id").isNotNull() & F.col("weapon").isNotNull()
         )
         cols = ["killer_id", "killer_pos", "weapon", "headshot", "penetrated", "victim_id", "victim_pos"]
         live = self.live(kills.select("demo", "seq", *cols))
@@ -231,7 +240,7 @@ class Replays:
     def extract_grenades(self) -> DataFrame:
         """Positions of live grenade detonations, tagged by grenade type."""
         tag = F.create_map(*[F.lit(x) for kv in GRENADE_TAGS.items() for x in kv])[F.col("kind")]
-        nades = self.events.where(F.col("kind").isin(*GRENADE_TAGS)).select("demo", "seq", tag.alias("event"), "pos")
+        nades = self.unique(tuple(GRENADE_TAGS)).select("demo", "seq", tag.alias("event"), "pos")
         return self._with_map(self.live(nades)).select("demo", "seq", "event", "map", "pos")
 
     def kill_feed(self) -> DataFrame:
@@ -243,8 +252,8 @@ class Replays:
             return F.concat(F.lit("<"), F.coalesce(F.col(f"{prefix}_name"), F.lit("")), F.lit("><"),
                             F.col(f"{prefix}_id").cast("string"), F.lit("><"), s, F.lit(">"))
 
-        kills = self.events.where(
-            (F.col("kind") == KILL) & F.col("killer_id").isNotNull() & F.col("victim_id").isNotNull() & F.col("weapon").isNotNull()
+        kills = self.unique((KILL,)).where(
+            F.col("killer_id").isNotNull() & F.col("victim_id").isNotNull() & F.col("weapon").isNotNull()
         )
         line = F.concat(
             player("killer"),
@@ -260,17 +269,17 @@ class Replays:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return snapshot_sums(self.events, self.raw_states)
+        return snapshot_sums(self.unique(SNAPSHOT_KINDS), self.raw_states)
 
     @cached_property
     def round_ends(self) -> DataFrame:
         """Live round ends: demo, seq, epoch, round_index, winner and clans."""
-        ends = self.events.where(F.col("kind") == ROUND_END).select("demo", "seq", "winner", "ct_clan", "t_clan")
+        ends = self.unique((ROUND_END,)).select("demo", "seq", "winner", "ct_clan", "t_clan")
         return self.live(ends).drop("segment", "target")
 
     def _window_content(self, kinds: tuple[str, ...], with_snapshots: bool) -> DataFrame:
         """Live rows of ``kinds`` that fall in some round window, with epoch and target."""
-        rows = self.events.where(F.col("kind").isin(*kinds)).select("demo", "seq", "kind", "killer_id")
+        rows = self.unique(kinds).select("demo", "seq", "kind", "killer_id")
         if with_snapshots:
             rows = rows.join(self.snapshots, ["demo", "seq"], "left")
         return self.live(rows).where(F.col("target").isNotNull())
@@ -371,7 +380,7 @@ class Replays:
         snapshots, every snapshot figure is 0.
         """
         kinds = (ROUND_START, FREEZE_END, HALF, ROUND_END)
-        rows = self.events.where(F.col("kind").isin(*kinds)).select("demo", "seq", "kind", "winner", "ct_clan", "t_clan")
+        rows = self.unique(kinds).select("demo", "seq", "kind", "winner", "ct_clan", "t_clan")
         if with_snapshots:
             rows = rows.join(self.snapshots, ["demo", "seq"], "left")
         else:
