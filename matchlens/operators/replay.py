@@ -27,11 +27,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.economy import CT, T
+from matchlens.session import materialize
 
 MATCH_STARTED, ROUND_START, ROUND_END = "match_started", "round_start", "round_end"
 FREEZE_END, TICK, KILL = "freezetime_ended", "tick_done", "player_killed"
 PLANT, DEFUSE, HALF = "bomb_planted", "bomb_defused", "last_round_half"
 SNAPSHOT_KINDS = (ROUND_START, FREEZE_END, TICK, ROUND_END)
+# Kind of the rows holding summed tick speeds of a round window.
+TICK_SUM = "tick_sum"
 BOUNDARY_KINDS = (MATCH_STARTED, ROUND_START, ROUND_END)
 
 # Record tag of each grenade kind.
@@ -50,6 +53,9 @@ ROUND_COLUMNS = (
 SNAPSHOT_FIGURES = ("ct_money", "t_money", "ct_saved", "t_saved", "ct_equip", "t_equip", "ct_alive", "t_alive",
                     "ct_kills", "t_kills", "ct_deaths", "t_deaths", "ct_assists", "t_assists")
 
+# Event kinds that round records read.
+ROUND_KINDS = (ROUND_START, FREEZE_END, HALF, ROUND_END, PLANT, DEFUSE, TICK, KILL)
+
 KNOWN_KINDS = (MATCH_STARTED, ROUND_START, FREEZE_END, TICK, KILL, PLANT, DEFUSE, HALF, ROUND_END,
                "smoke", "fire", "flash", "decoy", "he", "demo_end")
 
@@ -169,7 +175,12 @@ class Replays:
 
         ``target`` is the round end that closes the range's round window, if the
         next boundary is a round end; ``live`` marks ranges of the live segment.
+        The table holds a few rows per round; it is written to the shared
+        work folder once, so every consumer reads it instead of recomputing it.
         """
+        return materialize(self._spans(), "round-spans")
+
+    def _spans(self) -> DataFrame:
         opener = self.extent.select("demo", F.col("first_seq").alias("seq"), F.lit("open").alias("kind"), F.lit(0).alias("rank"))
         marks = self.unique(BOUNDARY_KINDS).select("demo", "seq", "kind", F.lit(1).alias("rank"))
         w = Window.partitionBy("demo").orderBy("seq", "rank")
@@ -271,35 +282,67 @@ class Replays:
     def snapshots(self) -> DataFrame:
         return snapshot_sums(self.unique(SNAPSHOT_KINDS), self.raw_states)
 
+    def _round_rows(self, with_snapshots: bool) -> DataFrame:
+        """The facts every round record reads, attached to their spans and written once.
+
+        Rows: live round starts, freeze ends, half-time flags, round ends, bomb
+        events and kills (a few per round), each with the per-side sums of its own
+        snapshot; plus, with snapshots, one 'tick_sum' row per round window holding
+        the summed player speeds of its ticks. Ticks, the bulk of the data, are
+        reduced to those sums before the write, so every per-round output reads
+        a table of a few rows per round instead of recomputing the extraction.
+        """
+        key = "_rows_with" if with_snapshots else "_rows_without"
+        if key not in self.__dict__:
+            kinds = tuple(k for k in ROUND_KINDS if k != TICK)
+            rows = self.unique(kinds).select("demo", "seq", "kind", "winner", "ct_clan", "t_clan", "killer_id")
+            if with_snapshots:
+                rows = rows.join(self.snapshots.drop("ct_speed", "t_speed"), ["demo", "seq"], "left")
+            else:
+                rows = rows.withColumns({c: F.lit(None).cast("long") for c in SNAPSHOT_FIGURES})
+            facts = self.live(rows)
+            if with_snapshots:
+                ticks = self.unique((TICK,)).select("demo", "seq").join(
+                    self.snapshots.select("demo", "seq", "ct_speed", "t_speed"), ["demo", "seq"], "left")
+                sums = self.live(ticks).where(F.col("target").isNotNull()).groupBy("demo", "epoch", "target").agg(
+                    F.sum("ct_speed").alias("ct_speed"), F.sum("t_speed").alias("t_speed"),
+                    F.max("round_index").alias("round_index"), F.max("segment").alias("segment"),
+                ).withColumns({"kind": F.lit(TICK_SUM), "seq": F.col("target")})
+                facts = facts.unionByName(sums, allowMissingColumns=True)
+            self.__dict__[key] = materialize(facts, "round-facts")
+        return self.__dict__[key]
+
+    def _ends(self, with_snapshots: bool) -> DataFrame:
+        return self._round_rows(with_snapshots).where(F.col("kind") == ROUND_END).select(
+            "demo", "seq", "epoch", "round_index", "winner", "ct_clan", "t_clan")
+
     @cached_property
     def round_ends(self) -> DataFrame:
         """Live round ends: demo, seq, epoch, round_index, winner and clans."""
-        ends = self.unique((ROUND_END,)).select("demo", "seq", "winner", "ct_clan", "t_clan")
-        return self.live(ends).drop("segment", "target")
+        return self._ends(False)
 
     def _window_content(self, kinds: tuple[str, ...], with_snapshots: bool) -> DataFrame:
         """Live rows of ``kinds`` that fall in some round window, with epoch and target."""
-        rows = self.unique(kinds).select("demo", "seq", "kind", "killer_id")
-        if with_snapshots:
-            rows = rows.join(self.snapshots, ["demo", "seq"], "left")
-        return self.live(rows).where(F.col("target").isNotNull())
+        rows = self._round_rows(with_snapshots)
+        return rows.where(F.col("kind").isin(*kinds) & F.col("target").isNotNull())
 
-    def _spread(self, increments: DataFrame) -> DataFrame:
+    def _spread(self, increments: DataFrame, with_snapshots: bool = True) -> DataFrame:
         """Give increments keyed by (demo, epoch, target) to every round end of the epoch at or after target.
 
         Tallies reset at round start, not at round end, so a round end's window is
         every earlier event of its epoch. The join key (demo, epoch) holds the
         round ends of one epoch: one in a clean replay, a few where starts are missing.
         """
-        ends = self.round_ends.select("demo", "epoch", F.col("seq").alias("end_seq"))
+        ends = self._ends(with_snapshots).select("demo", "epoch", F.col("seq").alias("end_seq"))
         return increments.join(ends, ["demo", "epoch"]).where(F.col("target") <= F.col("end_seq"))
 
     @cached_property
     def _kill_leaders(self) -> DataFrame:
         """Per round end with kills in its window: struct b = (n, killer_id) of the top fragger."""
-        kills = self._window_content((KILL,), False).where(F.col("killer_id").isNotNull())
+        snaps = self.raw_states is not None
+        kills = self._window_content((KILL,), snaps).where(F.col("killer_id").isNotNull())
         per_player = kills.groupBy("demo", "epoch", "target", "killer_id").agg(F.count("*").alias("n"), F.min("seq").alias("first"))
-        totals = self._spread(per_player).groupBy("demo", "end_seq", "killer_id").agg(
+        totals = self._spread(per_player, snaps).groupBy("demo", "end_seq", "killer_id").agg(
             F.sum("n").alias("n"), F.min("first").alias("first")
         )
         # Most kills first; among equals, the earliest first kill.
@@ -311,11 +354,11 @@ class Replays:
     def round_tallies(self) -> DataFrame:
         """Per live round end: plants, defuses, summed speeds, freeze-end kits and the top fragger."""
         kind = F.col("kind")
-        content = self._window_content((PLANT, DEFUSE, TICK, FREEZE_END), True)
+        content = self._window_content((PLANT, DEFUSE, TICK_SUM, FREEZE_END), True)
         increments = content.groupBy("demo", "epoch", "target").agg(
             F.count_if(kind == PLANT).alias("plants"), F.count_if(kind == DEFUSE).alias("defuses"),
-            F.sum(F.when(kind == TICK, F.col("ct_speed"))).alias("ct_speed"),
-            F.sum(F.when(kind == TICK, F.col("t_speed"))).alias("t_speed"),
+            F.sum(F.when(kind == TICK_SUM, F.col("ct_speed"))).alias("ct_speed"),
+            F.sum(F.when(kind == TICK_SUM, F.col("t_speed"))).alias("t_speed"),
             F.collect_list(F.when(kind == FREEZE_END, F.struct("seq", "ct_kit", "t_kit"))).alias("kits"),
         )
         tallies = self._spread(increments).groupBy("demo", F.col("end_seq").alias("seq")).agg(
@@ -330,7 +373,7 @@ class Replays:
             return F.coalesce(F.array_join(parts, "-"), F.lit(""))
 
         tick_time = self.headers.select("demo", "tick_time")
-        joined = self.round_ends.select("demo", "seq").join(tallies, ["demo", "seq"], "left").join(
+        joined = self._ends(True).select("demo", "seq").join(tallies, ["demo", "seq"], "left").join(
             best, ["demo", "seq"], "left").join(tick_time, "demo", "left")
         return joined.select(
             "demo", "seq",
@@ -348,15 +391,16 @@ class Replays:
         increments = content.groupBy("demo", "epoch", "target").agg(
             F.count_if(kind == PLANT).alias("plants"), F.count_if(kind == DEFUSE).alias("defuses")
         )
-        tallies = self._spread(increments).groupBy("demo", F.col("end_seq").alias("seq")).agg(
+        tallies = self._spread(increments, False).groupBy("demo", F.col("end_seq").alias("seq")).agg(
             F.sum("plants").alias("plants"), F.sum("defuses").alias("defuses")
         )
-        return self.round_ends.join(tallies, ["demo", "seq"], "left").select(
+        return self._ends(False).join(tallies, ["demo", "seq"], "left").select(
             "demo", "seq", _as_int(F.col("plants")).alias("plants"), _as_int(F.col("defuses")).alias("defuses")
         )
 
     def top_fragger(self) -> DataFrame:
-        return self.round_ends.select("demo", "seq").join(self._kill_leaders, ["demo", "seq"], "left").select(
+        snaps = self.raw_states is not None
+        return self._ends(snaps).select("demo", "seq").join(self._kill_leaders, ["demo", "seq"], "left").select(
             "demo", "seq",
             F.coalesce(F.col("b.killer_id"), F.lit(0)).cast("bigint").alias("top_fragger_id"),
             _as_int(F.col("b.n")).alias("top_fragger_kills"),
@@ -379,13 +423,7 @@ class Replays:
         and round ends: a few rows per round), windowed per demo. Without
         snapshots, every snapshot figure is 0.
         """
-        kinds = (ROUND_START, FREEZE_END, HALF, ROUND_END)
-        rows = self.unique(kinds).select("demo", "seq", "kind", "winner", "ct_clan", "t_clan")
-        if with_snapshots:
-            rows = rows.join(self.snapshots, ["demo", "seq"], "left")
-        else:
-            rows = rows.withColumns({c: F.lit(None).cast("long") for c in SNAPSHOT_FIGURES})
-        rows = self.live(rows)
+        rows = self._round_rows(with_snapshots).where(F.col("kind").isin(ROUND_START, FREEZE_END, HALF, ROUND_END))
         kind = F.col("kind")
         w = _running()
         start = F.struct(_as_int(F.col("ct_money")).alias("ct_start_money"), _as_int(F.col("t_money")).alias("t_start_money"),

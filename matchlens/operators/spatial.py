@@ -115,7 +115,7 @@ def heat_zone_cost(collection: DataFrame, centres: DataFrame, map_name: str | No
 
 
 def kmeans_centres(spark: SparkSession, points: DataFrame, k: int = 10, max_iter: int = 100, seed: int = 42,
-                   tol: float = 1e-9) -> DataFrame:
+                   tol: float = 1e-6) -> DataFrame:
     """K-means centres of points (x, y, z), numbered by ascending (x, y, z).
 
     After Lloyd's iterations one more assignment step recomputes each centre as the

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "matchlens", shuffle_partitions: int | None = None) -> SparkSession:
@@ -29,22 +29,35 @@ def local_session(cores: int = 8, app: str = "matchlens", shuffle_partitions: in
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and job output.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. Only a local
-    session without that setting gets a private temporary folder; on a cluster the
-    setting is required, because a machine-local folder is not shared by executors.
+    It is the session's checkpoint folder, which the cluster names in
+    ``spark.checkpoint.dir``. Only a local session without that setting gets a
+    private temporary folder; on a cluster the setting is required, because a
+    machine-local folder is not shared by executors. The folder is set at most once.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    current = sc.getCheckpointDir()
     if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        current = tempfile.mkdtemp(prefix="matchlens-")
-    sc.setCheckpointDir(current)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+            configured = tempfile.mkdtemp(prefix="matchlens-")
+        sc.setCheckpointDir(configured)
+        current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared work folder for one job's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of redoing
+    the work) and lets several consumers share one computation.
+    """
+    path = new_output_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -45,7 +45,10 @@ def parse_collection(docs: DataFrame) -> DataFrame:
     fields are ignored; a missing field or a value of the wrong JSON type is null.
     """
     parsed = docs.select("doc_id", F.from_json("body", BODY_SCHEMA).alias("_j"))
-    return parsed.select("doc_id", *[typed(F.col("_j")[name], t).alias(name) for name, t in COLLECTION_FIELDS])
+    # Fields are taken out in their own projection, so Catalyst can prune the
+    # parsed schema to the fields a query reads before they are typed.
+    raw = parsed.select("doc_id", *[F.col("_j")[name].alias(name) for name, _ in COLLECTION_FIELDS])
+    return raw.select("doc_id", *[typed(F.col(name), t).alias(name) for name, t in COLLECTION_FIELDS])
 
 
 def read_event_collection(spark: SparkSession, folder: str) -> DataFrame:
