@@ -12,7 +12,7 @@ from matchlens.operators.analyses import weapon_kills as rank_weapons
 from matchlens.operators.replay import Replays
 from matchlens.plans.replays import replays
 from matchlens.session import new_output_path
-from matchlens.sources.collection import KILL, MATCH, ROUND, read_event_collection
+from matchlens.sources.collection import KILL, MATCH, ROUND, read_event_collection, write_documents
 from matchlens.sources.exports import record_lines, write_per_demo
 from matchlens.sources.files import committed_children
 from matchlens.sources.tables import read_table
@@ -170,5 +170,5 @@ def save_weapon_documents(spark: SparkSession, folder: str, out: str | None = No
     ranking = rank_weapons(read_event_collection(spark, folder)).select(
         F.col("weapon").alias("Weapon"), F.col("kills").alias("NumberOfKills")
     )
-    ranking.write.mode("overwrite").option("ignoreNullFields", "false").json(out)
+    write_documents(ranking, out)
     return spark.read.schema("Weapon string, NumberOfKills bigint").json(out)

@@ -59,3 +59,35 @@ def read_event_collection(spark: SparkSession, folder: str) -> DataFrame:
 def records(collection: DataFrame, event: str) -> DataFrame:
     """Documents of one record kind, by exact, case-sensitive tag."""
     return collection.where(F.col("event") == event)
+
+
+def load_documents(spark: SparkSession, path: str, fmt: str = "parquet", id_field: str = "_id") -> DataFrame:
+    """Collection documents ``(doc_id, body)`` from an export.
+
+    ``parquet``: a table with ``doc_id`` and ``body`` columns. ``json``: JSON-lines
+    text, one document per line; ``doc_id`` is the document's ``id_field`` (an
+    ``{"$oid": ...}`` object or a plain value), or a hash of the line when absent.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(path).select("doc_id", "body")
+    if fmt != "json":
+        raise ValueError(f"unsupported collection format {fmt}")
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    oid = F.get_json_object("value", f"$.{id_field}.$oid")
+    plain = F.get_json_object("value", f"$.{id_field}")
+    doc_id = F.coalesce(oid, plain, F.substring(F.sha2("value", 256), 1, 24))
+    return lines.select(doc_id.alias("doc_id"), F.col("value").alias("body"))
+
+
+def scan_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The typed collection of an export in ``fmt`` (see :func:`load_documents`)."""
+    return parse_collection(load_documents(spark, path, fmt))
+
+
+def write_documents(df: DataFrame, path: str, fmt: str = "json") -> None:
+    """Save rows as documents: JSON lines keep null fields as JSON null; Parquet keeps the columns."""
+    writer = df.write.mode("overwrite")
+    if fmt == "json":
+        writer.option("ignoreNullFields", "false").json(path)
+    else:
+        writer.format(fmt).save(path)

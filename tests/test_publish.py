@@ -140,3 +140,12 @@ def test_report_text_written_in_order(spark):
     assert text == want
     ranked = weapon_kills(spark, path).collect()
     assert want == [f"{r['weapon']}: {r['kills']}" for r in ranked]
+
+
+def test_json_lines_export_reads_like_the_table(spark):
+    from matchlens.operators.analyses import side_balance
+    from matchlens.sources.collection import read_event_collection, scan_events
+    path, out = folder(DATA), fresh() + "/docs"
+    spark.read.parquet(f"{path}/event_docs.parquet").select("body").write.text(out)
+    from_json_lines = side_balance(scan_events(spark, out, "json"))
+    assert rows_of(from_json_lines) == rows_of(side_balance(read_event_collection(spark, path)))
