@@ -20,6 +20,13 @@ CENTRE_SCHEMA = T.StructType([
 
 # Largest centre set that assign_zones embeds into its plan.
 MAX_CENTRES = 10_000
+# Largest calibration table that is broadcast; a larger one is joined by shuffle.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def parse_kill_positions(collection: DataFrame) -> DataFrame:
@@ -37,13 +44,12 @@ def parse_kill_positions(collection: DataFrame) -> DataFrame:
 def radar_pixels(collection: DataFrame, calibration: DataFrame) -> DataFrame:
     """Each kill's victim in radar pixels of its map; unknown maps give nulls.
 
-    The calibration has one row per map and does not grow with the data, so it is
-    broadcast.
+    The calibration has one row per map; it is broadcast after its size is checked.
     """
     kills = records(collection, KILL).select(
         "doc_id", normalize_map(F.col("map")).alias("map"), parse_position(F.col("killedposition")).alias("v")
     )
-    joined = kills.join(F.broadcast(calibration.select("map", "pos_x", "pos_y", "scale")), "map", "left")
+    joined = kills.join(bounded_broadcast(calibration.select("map", "pos_x", "pos_y", "scale")), "map", "left")
     return joined.select(
         "doc_id", "map",
         radar_x(F.col("v.x"), F.col("pos_x"), F.col("scale")).alias("px"),
@@ -149,7 +155,7 @@ def heat_zones(spark: SparkSession, collection: DataFrame, map_name: str | None,
 def heat_zones_on_radar(centres: DataFrame, calibration: DataFrame, map_name: str) -> DataFrame:
     """Centres in radar pixels of ``map_name``; null without a calibration row."""
     cal = calibration.select("map", "pos_x", "pos_y", "scale")
-    joined = centres.withColumn("map", F.lit(map_name.lower())).join(F.broadcast(cal), "map", "left")
+    joined = centres.withColumn("map", F.lit(map_name.lower())).join(bounded_broadcast(cal), "map", "left")
     return joined.select(
         "zone",
         radar_x(F.col("x"), F.col("pos_x"), F.col("scale")).alias("px"),

@@ -7,7 +7,9 @@ become typed rows and every rejected line is kept with its reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.positions import parse_position
@@ -154,3 +156,16 @@ def rejected_lines(files: DataFrame) -> DataFrame:
     for p in parts:
         out = out.unionByName(p)
     return out
+
+
+def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, content)`` for every file under ``folder``, one row per file.
+
+    Paths are relative to ``folder``, so copies under different sub-folders keep
+    their last path component for the copy rule.
+    """
+    root = folder.rstrip("/") + "/"
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    full = F.col("_metadata.file_path")
+    relative = F.regexp_replace(full, r"^.*?" + re.escape(root.lstrip("/")), "")
+    return files.select(relative.alias("path"), F.col("value").alias("content"))

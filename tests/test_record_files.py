@@ -133,3 +133,20 @@ def test_reasons_on_made_up_files(spark):
         ("in/a/d.dem_matchResults.csv", 4, "field_count"), ("in/a/d.dem_notes.txt", 0, "unknown_kind"),
         ("in/a/e.dem_matchResults.csv", 2, "truncated"),
     ]
+
+
+def test_folder_of_files_loads_like_the_table(spark, tmp_path):
+    from matchlens.sources.record_files import files_in_folder, load_records, rejected_lines
+    path = folder("sf0.01")
+    table = pq.read_table(f"{path}/record_files.parquet").to_pylist()
+    for row in table:
+        target = tmp_path / row["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(row["content"].encode("utf-8"))
+    files = files_in_folder(spark, str(tmp_path))
+    assert sorted(r["path"] for r in files.collect()) == sorted(r["path"] for r in table)
+    from_table = spark.read.parquet(f"{path}/record_files.parquet")
+    for kind in KINDS:
+        assert sorted(map(norm, load_records(files, kind).collect()), key=repr) == sorted(
+            map(norm, load_records(from_table, kind).collect()), key=repr)
+    assert sorted(map(tuple, rejected_lines(files).collect())) == sorted(map(tuple, rejected_lines(from_table).collect()))
