@@ -158,3 +158,42 @@ JOIN ({START_MONEY_SQL}) sm USING (demo, seq) JOIN ({EQUIPMENT_VALUE_SQL}) eq US
 JOIN ({SAVED_EQUIPMENT_SQL}) se USING (demo, seq) JOIN ({TEAM_DISTANCE_SQL}) td USING (demo, seq)
 JOIN ({TEAM_KDA_SQL}) kda USING (demo, seq) JOIN ({BOMB_COUNTS_SQL}) bc USING (demo, seq)
 JOIN ({TOP_FRAGGER_SQL}) tf USING (demo, seq) JOIN ({ROUND_LOADOUTS_SQL}) lo USING (demo, seq)"""
+
+_KNOWN = ("'match_started', 'round_start', 'freezetime_ended', 'tick_done', 'player_killed', 'bomb_planted', "
+          "'bomb_defused', 'last_round_half', 'round_end', 'smoke', 'fire', 'flash', 'decoy', 'he', 'demo_end'")
+
+VALIDATE_GAME_EVENTS_SQL = f"""WITH k AS (
+  SELECT demo, seq, count(*) AS rows, max(kind) AS kind, bool_or(killer_id IS NULL) AS nk, bool_or(victim_id IS NULL) AS nv,
+         bool_or(weapon IS NULL) AS nw, bool_or(winner IS NULL) AS nwin FROM game_events GROUP BY demo, seq),
+i AS (
+  SELECT demo, seq, 'repeated' AS issue, rows FROM k WHERE rows > 1
+  UNION ALL SELECT demo, seq, 'no_header', rows FROM k WHERE demo NOT IN (SELECT demo FROM demo_headers)
+  UNION ALL SELECT demo, seq, 'unknown_kind', rows FROM k WHERE kind IS NULL OR kind NOT IN ({_KNOWN})
+  UNION ALL SELECT demo, seq, 'world_kill', rows FROM k WHERE kind = 'player_killed' AND nk
+  UNION ALL SELECT demo, seq, 'kill_missing_victim', rows FROM k WHERE kind = 'player_killed' AND nv
+  UNION ALL SELECT demo, seq, 'kill_missing_weapon', rows FROM k WHERE kind = 'player_killed' AND nw
+  UNION ALL SELECT demo, seq, 'round_end_missing_winner', rows FROM k WHERE kind = 'round_end' AND nwin)
+SELECT demo, seq, issue, rows FROM i"""
+
+VALIDATE_PLAYER_STATES_SQL = """WITH d AS (SELECT *, count(*) AS copies FROM player_states GROUP BY ALL),
+s AS (SELECT demo, seq, slot, sum(copies)::BIGINT AS rows, count(*) AS variants, max(copies) AS max_copies,
+             bool_or(side IS NULL OR side NOT IN ('CounterTerrorist', 'Terrorist', 'Spectate')) AS bad_side,
+             bool_or(money IS NULL) AS no_money FROM d GROUP BY demo, seq, slot),
+e AS (SELECT demo, seq, max(kind) AS kind FROM game_events GROUP BY demo, seq),
+j AS (SELECT s.*, e.kind FROM s LEFT JOIN e USING (demo, seq)),
+i AS (
+  SELECT demo, seq, slot, 'repeated' AS issue, rows FROM j WHERE max_copies > 1
+  UNION ALL SELECT demo, seq, slot, 'slot_conflict', rows FROM j WHERE variants > 1
+  UNION ALL SELECT demo, seq, slot, 'no_event', rows FROM j WHERE kind IS NULL
+  UNION ALL SELECT demo, seq, slot, 'not_snapshot', rows FROM j
+    WHERE kind IS NOT NULL AND kind NOT IN ('round_start', 'freezetime_ended', 'tick_done', 'round_end')
+  UNION ALL SELECT demo, seq, slot, 'bad_side', rows FROM j WHERE bad_side
+  UNION ALL SELECT demo, seq, slot, 'money_missing', rows FROM j WHERE no_money)
+SELECT demo, seq, slot, issue, rows FROM i"""
+
+PLAYER_KILL_STATS_SQL = f"""WITH k AS ({EXTRACT_KILLS_SQL}),
+r AS (SELECT demo, killer_id AS player_id, 1 AS kk, 0 AS dd, CASE WHEN headshot THEN 1 ELSE 0 END AS hh FROM k
+      UNION ALL SELECT demo, victim_id, 0, 1, 0 FROM k)
+SELECT player_id, sum(kk)::BIGINT AS kills, sum(dd)::BIGINT AS deaths, sum(hh)::BIGINT AS headshots,
+       CASE WHEN sum(kk) > 0 THEN 100.0 * sum(hh) / sum(kk) END AS headshot_pct, count(DISTINCT demo) AS matches
+FROM r WHERE player_id <> 0 GROUP BY player_id"""

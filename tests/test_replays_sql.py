@@ -12,7 +12,7 @@ CASES = [
     "match_segments", "live_segment", "live_events", "round_epochs", "extract_kills", "extract_grenades",
     "kill_feed", "start_money", "saved_equipment", "equipment_value", "survivors", "team_kda", "bomb_counts",
     "team_distance", "round_loadouts", "top_fragger", "running_score", "first_last_winner", "match_results",
-    "scoreboard", "round_results",
+    "scoreboard", "round_results", "validate_game_events", "validate_player_states", "player_kill_stats",
 ]
 
 
