@@ -132,3 +132,32 @@ FROM k LEFT JOIN map_calibration c ON c.map = k.map"""
 
 KILL_DENSITY_GRID_SQL = f"""SELECT map, floor(px / 32)::BIGINT AS cell_x, floor(py / 32)::BIGINT AS cell_y, count(*) AS kills
 FROM ({RADAR_PIXELS_SQL}) r WHERE px IS NOT NULL AND py IS NOT NULL GROUP BY 1, 2, 3"""
+
+_PIECES = "list_slice(string_split({eq}, 'END'), 1, len(string_split({eq}, 'END')) - 1)"
+
+DECODE_LOADOUTS_SQL = f"""WITH {DOCS_CTE},
+s AS (SELECT doc_id, 'CounterTerrorist' AS side, ctequipment AS eq FROM docs WHERE event = 'roundResults' AND ctequipment IS NOT NULL
+      UNION ALL SELECT doc_id, 'Terrorist', tequipment FROM docs WHERE event = 'roundResults' AND tequipment IS NOT NULL),
+p AS (SELECT doc_id, side, unnest({_PIECES.format(eq='eq')}) AS piece,
+             unnest(range(len({_PIECES.format(eq='eq')}))) AS player FROM s)
+SELECT doc_id, side, player::INT AS player, list_filter(string_split(piece, '-'), lambda x: x <> '') AS weapons FROM p"""
+
+
+def _basket(piece: str) -> str:
+    text = f"regexp_replace(replace(replace({piece}, 'Knife', ''), 'Bomb', ''), 'Flash', 'Flash1')"
+    items = f"list_sort(list_distinct(list_filter(string_split({text}, '-'), lambda x: x <> '')))"
+    return f"CASE WHEN len({items}) > 0 THEN {items} ELSE ['empty'] END"
+
+
+WINNING_BASKETS_SQL = f"""WITH {DOCS_CTE},
+w AS (SELECT doc_id, CASE winningfaction WHEN 'CounterTerrorist' THEN ctequipment WHEN 'Terrorist' THEN tequipment END AS eq
+      FROM docs WHERE event = 'roundResults' AND winningfaction IN ('CounterTerrorist', 'Terrorist')),
+p AS (SELECT doc_id, unnest({_PIECES.format(eq='eq')}) AS piece, unnest(range(len({_PIECES.format(eq='eq')}))) AS player
+      FROM w WHERE eq IS NOT NULL)
+SELECT doc_id, player::INT AS player, {_basket('piece')} AS items FROM p"""
+
+WINNING_BASKETS_LEGACY_SQL = f"""WITH {DOCS_CTE},
+w AS (SELECT doc_id, CASE WHEN winningfaction = 'CounterTerrorist' THEN ctequipment ELSE tequipment END AS eq
+      FROM docs WHERE event = 'roundResults')
+SELECT doc_id, 0 AS player, {_basket("CASE WHEN NOT contains(eq, 'END') THEN eq ELSE string_split(eq, 'END')[1] END")} AS items
+FROM w WHERE eq IS NOT NULL AND (NOT contains(eq, 'END') OR len(list_filter(string_split(eq, 'END'), lambda x: x <> '')) > 0)"""

@@ -14,7 +14,7 @@ CASES = [
     "economy_outcomes", "economy_outcomes_legacy", "first_round_outcomes", "first_round_outcomes_legacy",
     "first_round_conversion", "first_round_conversion_legacy", "walk_stats", "walk_stats_legacy",
     "side_walk_stats", "coerce_walk", "top_fragger_leaderboard", "parse_kill_positions", "radar_pixels",
-    "kill_density_grid",
+    "kill_density_grid", "decode_loadouts", "winning_baskets", "winning_baskets_legacy",
 ]
 
 
