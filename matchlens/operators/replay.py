@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.economy import CT, T
+from matchlens.functions.names import normalize_clan
 from matchlens.session import materialize
 
 MATCH_STARTED, ROUND_START, ROUND_END = "match_started", "round_start", "round_end"
@@ -505,7 +506,7 @@ class Replays:
         joined = self.headers.join(winners, "demo", "left")
 
         def clean(c: str) -> Column:
-            return F.replace(F.coalesce(F.col(c), F.lit("")), F.lit(" "), F.lit(""))
+            return normalize_clan(F.coalesce(F.col(c), F.lit("")))
 
         return joined.select(
             "demo", "map", "end_time", "client_name", "network_protocol", "protocol", "signon_length", "playback_time",
