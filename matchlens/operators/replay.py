@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.economy import CT, T
 from matchlens.functions.names import normalize_clan
+from matchlens.operators.running import running
 from matchlens.session import materialize
 
 MATCH_STARTED, ROUND_START, ROUND_END = "match_started", "round_start", "round_end"
@@ -54,6 +55,11 @@ ROUND_COLUMNS = (
 SNAPSHOT_FIGURES = ("ct_money", "t_money", "ct_saved", "t_saved", "ct_equip", "t_equip", "ct_alive", "t_alive",
                     "ct_kills", "t_kills", "ct_deaths", "t_deaths", "ct_assists", "t_assists")
 
+# Width, in bits of seq, of the buckets that bound each window over the skeleton.
+SKELETON_BITS = 24
+# Width, in bits of the round index, of the buckets that bound windows over round ends.
+ROUND_BITS = 10
+
 # Event kinds that round records read.
 ROUND_KINDS = (ROUND_START, FREEZE_END, HALF, ROUND_END, PLANT, DEFUSE, TICK, KILL)
 
@@ -61,10 +67,6 @@ KNOWN_KINDS = (MATCH_STARTED, ROUND_START, FREEZE_END, TICK, KILL, PLANT, DEFUSE
                "smoke", "fire", "flash", "decoy", "he", "demo_end")
 
 
-def _running(order: str = "seq", *partition: str) -> Window:
-    return Window.partitionBy(*(partition or ("demo",))).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def unique_events(game_events: DataFrame) -> DataFrame:
     """Events with repeated deliveries removed; rows equal in (demo, seq) are copies."""
     return game_events.dropDuplicates(["demo", "seq"])
@@ -151,18 +153,43 @@ class Replays:
         """Per demo: first and last seq (repeats do not change them)."""
         return self.raw_events.groupBy("demo").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
 
+    @cached_property
+    def numbered_boundaries(self) -> DataFrame:
+        """An opening marker per demo and every boundary, numbered in seq order.
+
+        ``idx`` is the position, ``segment`` the match starts so far, ``epoch`` and
+        ``round_index`` the round starts and round ends so far within the segment.
+        All are two-level running counts, so a demo of any length is spread over
+        tasks by seq bucket.
+        """
+        opener = self.extent.select("demo", F.col("first_seq").alias("seq"), F.lit("open").alias("kind"), F.lit(0).alias("rank"))
+        marks = self.unique(BOUNDARY_KINDS).select("demo", "seq", "kind", F.lit(1).alias("rank"))
+        kind = F.col("kind")
+        rows = opener.unionByName(marks).withColumn("_ord", F.col("seq") * 2 + F.col("rank"))
+        counted = running(rows, ["demo"], "_ord", {
+            "idx": (F.lit(1), "sum"),
+            "segment": ((kind == MATCH_STARTED).cast("int"), "sum"),
+            "starts": ((kind == ROUND_START).cast("int"), "sum"),
+            "ends": ((kind == ROUND_END).cast("int"), "sum"),
+        }, bits=SKELETON_BITS + 1)
+        # Counts at each segment's opening match start, taken off to restart them per segment.
+        base = counted.where(kind == MATCH_STARTED).select(
+            "demo", "segment", F.col("starts").alias("base_starts"), F.col("ends").alias("base_ends"))
+        return counted.join(base, ["demo", "segment"], "left").select(
+            "demo", "seq", "kind", "rank", "idx", F.col("segment").cast("int").alias("segment"),
+            (F.col("starts") - F.coalesce("base_starts", F.lit(0))).cast("int").alias("epoch"),
+            (F.col("ends") - F.coalesce("base_ends", F.lit(0))).cast("int").alias("round_index"),
+        )
+
     @cached_property
     def boundaries(self) -> DataFrame:
         """Match starts, round starts and round ends with their segment number."""
-        marks = self.unique(BOUNDARY_KINDS).select("demo", "seq", "kind")
-        return marks.withColumn("segment", F.count_if(F.col("kind") == MATCH_STARTED).over(_running()).cast("int"))
+        return self.numbered_boundaries.where(F.col("rank") == 1).select("demo", "seq", "kind", "segment")
 
     @cached_property
     def live_segment(self) -> DataFrame:
         """Per demo: the segment holding the real match."""
-        per_demo = self.boundaries.groupBy("demo").agg(
-            F.max("segment").alias("last"),
-        )
+        per_demo = self.boundaries.groupBy("demo").agg(F.max("segment").alias("last"))
         ends = self.boundaries.where(F.col("kind") == ROUND_END).groupBy("demo", "segment").agg(F.count("*").alias("ends"))
         long_enough = ends.where(F.col("ends") > self.max_restart_rounds).groupBy("demo").agg(F.min("segment").alias("first_long"))
         return (
@@ -182,21 +209,13 @@ class Replays:
         return materialize(self._spans(), "round-spans")
 
     def _spans(self) -> DataFrame:
-        opener = self.extent.select("demo", F.col("first_seq").alias("seq"), F.lit("open").alias("kind"), F.lit(0).alias("rank"))
-        marks = self.unique(BOUNDARY_KINDS).select("demo", "seq", "kind", F.lit(1).alias("rank"))
-        w = Window.partitionBy("demo").orderBy("seq", "rank")
-        ordered = opener.unionByName(marks).withColumns({
-            "segment": F.count_if(F.col("kind") == MATCH_STARTED).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
-            "next_seq": F.lead("seq").over(w),
-            "next_kind": F.lead("kind").over(w),
-        })
-        ws = Window.partitionBy("demo", "segment").orderBy("seq", "rank").rowsBetween(Window.unboundedPreceding, 0)
-        numbered = ordered.withColumns({
-            "epoch": F.count_if(F.col("kind") == ROUND_START).over(ws).cast("int"),
-            "round_index": F.count_if(F.col("kind") == ROUND_END).over(ws).cast("int"),
-        })
-        bounded = numbered.join(self.extent.select("demo", "last_seq"), "demo").join(
-            self.live_segment.withColumnRenamed("segment", "live_segment"), "demo"
+        numbered = self.numbered_boundaries
+        following = numbered.select("demo", (F.col("idx") - 1).alias("idx"), F.col("seq").alias("next_seq"),
+                                    F.col("kind").alias("next_kind"))
+        bounded = (
+            numbered.join(following, ["demo", "idx"], "left")
+            .join(self.extent.select("demo", "last_seq"), "demo")
+            .join(self.live_segment.withColumnRenamed("segment", "live_segment"), "demo")
         )
         end = F.coalesce(F.col("next_seq"), F.col("last_seq") + 1)
         return bounded.select(
@@ -420,39 +439,54 @@ class Replays:
     def _round_state(self, with_snapshots: bool) -> DataFrame:
         """Per live round end: values read at that moment and values carried from earlier events.
 
-        Built on the control skeleton (round starts, freeze ends, half-time flags
-        and round ends: a few rows per round), windowed per demo. Without
+        Round-start values come from the round start that opened the epoch (an
+        equi-join on epoch); freeze-end values from the latest freeze end before
+        the round end, found with a running maximum over round indexes; the
+        half-time swap and the scores from running sums over round ends. Without
         snapshots, every snapshot figure is 0.
         """
-        rows = self._round_rows(with_snapshots).where(F.col("kind").isin(ROUND_START, FREEZE_END, HALF, ROUND_END))
+        facts = self._round_rows(with_snapshots)
         kind = F.col("kind")
-        w = _running()
-        start = F.struct(_as_int(F.col("ct_money")).alias("ct_start_money"), _as_int(F.col("t_money")).alias("t_start_money"),
-                         _as_int(F.col("ct_saved")).alias("ct_saved"), _as_int(F.col("t_saved")).alias("t_saved"))
-        equip = F.struct(_as_int(F.col("ct_equip")).alias("ct_equip_value"), _as_int(F.col("t_equip")).alias("t_equip_value"))
-        carried = rows.withColumns({
-            "start": F.last(F.when(kind == ROUND_START, start), ignorenulls=True).over(w),
-            "equip": F.last(F.when(kind == FREEZE_END, equip), ignorenulls=True).over(w),
-            "halves": F.count_if(kind == HALF).over(w),
-        }).where(kind == ROUND_END)
-        ct_win = F.col("winner") == CT
-        t_win = F.col("winner") == T
-        w2 = _running()
-        prior = Window.partitionBy("demo").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-        swapped = carried.withColumn("swap", (F.col("halves") > F.lag("halves", 1, 0).over(Window.partitionBy("demo").orderBy("seq"))).cast("int"))
-        with_parity = swapped.withColumn("parity", F.coalesce(F.sum("swap").over(prior), F.lit(0)) % 2)
+        ends = facts.where(kind == ROUND_END).drop("ct_money", "t_money", "ct_saved", "t_saved", "ct_equip", "t_equip")
+        starts = facts.where(kind == ROUND_START).select(
+            "demo", "epoch",
+            _as_int(F.col("ct_money")).alias("ct_start_money"), _as_int(F.col("t_money")).alias("t_start_money"),
+            _as_int(F.col("ct_saved")).alias("ct_saved_at_start"), _as_int(F.col("t_saved")).alias("t_saved_at_start"),
+        )
+        freezes = facts.where(kind == FREEZE_END).groupBy("demo", F.col("round_index").alias("fz")).agg(
+            F.max_by(F.struct(_as_int(F.col("ct_equip")).alias("ct_equip_value"),
+                              _as_int(F.col("t_equip")).alias("t_equip_value")), F.col("seq")).alias("equip"))
+        # A freeze end counted after j round ends precedes round end r exactly when j < r.
+        markers = freezes.select("demo", (F.col("fz") * 2 + 1).alias("_k"), F.col("fz").alias("_fz"), F.lit(None).cast("long").alias("seq"))
+        end_keys = ends.select("demo", (F.col("round_index") * 2).alias("_k"), F.lit(None).cast("int").alias("_fz"), "seq")
+        latest = running(markers.unionByName(end_keys), ["demo"], "_k", {"best": (F.col("_fz"), "max")}, bits=ROUND_BITS + 1)
+        latest = latest.where(F.col("seq").isNotNull()).select("demo", "seq", "best")
+        halves = facts.where(kind == HALF).groupBy("demo", "round_index").agg(F.count("*").alias("flags"))
+        halves = halves.select("demo", (F.col("round_index") + 1).alias("round_index"), "flags")
+
+        staged = (
+            ends.join(starts, ["demo", "epoch"], "left")
+            .join(latest, ["demo", "seq"], "left")
+            .join(freezes.withColumnRenamed("fz", "best"), ["demo", "best"], "left")
+            .join(halves, ["demo", "round_index"], "left")
+            .withColumn("swap", (F.coalesce(F.col("flags"), F.lit(0)) > 0).cast("int"))
+        )
+        with_parity = running(staged, ["demo"], "round_index", {"swaps": (F.col("swap"), "sum")},
+                              bits=ROUND_BITS, inclusive=False).withColumn("parity", F.col("swaps") % 2)
+        ct_win, t_win = F.col("winner") == CT, F.col("winner") == T
         a_win = (ct_win & (F.col("parity") == 0)) | (t_win & (F.col("parity") == 1))
         b_win = (t_win & (F.col("parity") == 0)) | (ct_win & (F.col("parity") == 1))
-        scored = with_parity.withColumns({
-            "a": F.count_if(a_win).over(w2), "b": F.count_if(b_win).over(w2),
-        })
+        scored = running(with_parity, ["demo"], "round_index", {
+            "a": (F.coalesce(a_win, F.lit(False)).cast("int"), "sum"),
+            "b": (F.coalesce(b_win, F.lit(False)).cast("int"), "sum"),
+        }, bits=ROUND_BITS)
         zero = F.lit(0)
         return scored.select(
             "demo", "seq", "epoch", "round_index", "winner", "ct_clan", "t_clan",
-            F.coalesce(F.col("start.ct_start_money"), zero).alias("ct_start_money"),
-            F.coalesce(F.col("start.t_start_money"), zero).alias("t_start_money"),
-            F.coalesce(F.col("start.ct_saved"), zero).alias("ct_saved"),
-            F.coalesce(F.col("start.t_saved"), zero).alias("t_saved"),
+            F.coalesce(F.col("ct_start_money"), zero).alias("ct_start_money"),
+            F.coalesce(F.col("t_start_money"), zero).alias("t_start_money"),
+            F.coalesce(F.col("ct_saved_at_start"), zero).alias("ct_saved"),
+            F.coalesce(F.col("t_saved_at_start"), zero).alias("t_saved"),
             F.coalesce(F.col("equip.ct_equip_value"), zero).alias("ct_equip_value"),
             F.coalesce(F.col("equip.t_equip_value"), zero).alias("t_equip_value"),
             _as_int(F.col("ct_alive")).alias("ct_survivors"), _as_int(F.col("t_alive")).alias("t_survivors"),
