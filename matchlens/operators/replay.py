@@ -456,23 +456,25 @@ class Replays:
         freezes = facts.where(kind == FREEZE_END).groupBy("demo", F.col("round_index").alias("fz")).agg(
             F.max_by(F.struct(_as_int(F.col("ct_equip")).alias("ct_equip_value"),
                               _as_int(F.col("t_equip")).alias("t_equip_value")), F.col("seq")).alias("equip"))
-        # A freeze end counted after j round ends precedes round end r exactly when j < r.
-        markers = freezes.select("demo", (F.col("fz") * 2 + 1).alias("_k"), F.col("fz").alias("_fz"), F.lit(None).cast("long").alias("seq"))
-        end_keys = ends.select("demo", (F.col("round_index") * 2).alias("_k"), F.lit(None).cast("int").alias("_fz"), "seq")
-        latest = running(markers.unionByName(end_keys), ["demo"], "_k", {"best": (F.col("_fz"), "max")}, bits=ROUND_BITS + 1)
-        latest = latest.where(F.col("seq").isNotNull()).select("demo", "seq", "best")
         halves = facts.where(kind == HALF).groupBy("demo", "round_index").agg(F.count("*").alias("flags"))
         halves = halves.select("demo", (F.col("round_index") + 1).alias("round_index"), "flags")
-
-        staged = (
-            ends.join(starts, ["demo", "epoch"], "left")
+        flagged = ends.join(halves, ["demo", "round_index"], "left").withColumn(
+            "swap", (F.coalesce(F.col("flags"), F.lit(0)) > 0).cast("int"))
+        # One running pass over freeze markers and round ends: a freeze end counted
+        # after j round ends precedes round end r exactly when j < r; swaps count
+        # the half-time flags of earlier rounds.
+        markers = freezes.select("demo", (F.col("fz") * 2 + 1).alias("_k"), F.col("fz").alias("_fz"),
+                                 F.lit(None).cast("long").alias("seq"), F.lit(0).alias("swap"))
+        end_keys = flagged.select("demo", (F.col("round_index") * 2).alias("_k"), F.lit(None).cast("int").alias("_fz"), "seq", "swap")
+        latest = running(markers.unionByName(end_keys), ["demo"], "_k",
+                         {"best": (F.col("_fz"), "max"), "swaps": (F.col("swap"), "sum")}, bits=ROUND_BITS + 1)
+        latest = latest.where(F.col("seq").isNotNull()).select(
+            "demo", "seq", "best", ((F.col("swaps") - F.col("swap")) % 2).alias("parity"))
+        with_parity = (
+            flagged.join(starts, ["demo", "epoch"], "left")
             .join(latest, ["demo", "seq"], "left")
             .join(freezes.withColumnRenamed("fz", "best"), ["demo", "best"], "left")
-            .join(halves, ["demo", "round_index"], "left")
-            .withColumn("swap", (F.coalesce(F.col("flags"), F.lit(0)) > 0).cast("int"))
         )
-        with_parity = running(staged, ["demo"], "round_index", {"swaps": (F.col("swap"), "sum")},
-                              bits=ROUND_BITS, inclusive=False).withColumn("parity", F.col("swaps") % 2)
         ct_win, t_win = F.col("winner") == CT, F.col("winner") == T
         a_win = (ct_win & (F.col("parity") == 0)) | (t_win & (F.col("parity") == 1))
         b_win = (t_win & (F.col("parity") == 0)) | (ct_win & (F.col("parity") == 1))
