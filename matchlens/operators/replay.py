@@ -160,10 +160,12 @@ class Replays:
         ``idx`` is the position, ``segment`` the match starts so far, ``epoch`` and
         ``round_index`` the round starts and round ends so far within the segment.
         All are two-level running counts, so a demo of any length is spread over
-        tasks by seq bucket.
+        tasks by seq bucket. The table (a few rows per round) is written once.
         """
-        opener = self.extent.select("demo", F.col("first_seq").alias("seq"), F.lit("open").alias("kind"), F.lit(0).alias("rank"))
-        marks = self.unique(BOUNDARY_KINDS).select("demo", "seq", "kind", F.lit(1).alias("rank"))
+        opener = self.extent.select("demo", F.col("first_seq").alias("seq"), F.lit("open").alias("kind"), F.lit(0).alias("rank"),
+                                    "last_seq")
+        marks = self.unique(BOUNDARY_KINDS).select("demo", "seq", "kind", F.lit(1).alias("rank"),
+                                                   F.lit(None).cast("long").alias("last_seq"))
         kind = F.col("kind")
         rows = opener.unionByName(marks).withColumn("_ord", F.col("seq") * 2 + F.col("rank"))
         counted = running(rows, ["demo"], "_ord", {
@@ -175,11 +177,12 @@ class Replays:
         # Counts at each segment's opening match start, taken off to restart them per segment.
         base = counted.where(kind == MATCH_STARTED).select(
             "demo", "segment", F.col("starts").alias("base_starts"), F.col("ends").alias("base_ends"))
-        return counted.join(base, ["demo", "segment"], "left").select(
-            "demo", "seq", "kind", "rank", "idx", F.col("segment").cast("int").alias("segment"),
+        numbered = counted.join(base, ["demo", "segment"], "left").select(
+            "demo", "seq", "kind", "rank", "idx", "last_seq", F.col("segment").cast("int").alias("segment"),
             (F.col("starts") - F.coalesce("base_starts", F.lit(0))).cast("int").alias("epoch"),
             (F.col("ends") - F.coalesce("base_ends", F.lit(0))).cast("int").alias("round_index"),
         )
+        return materialize(numbered, "numbered-boundaries")
 
     @cached_property
     def boundaries(self) -> DataFrame:
@@ -192,8 +195,9 @@ class Replays:
         per_demo = self.boundaries.groupBy("demo").agg(F.max("segment").alias("last"))
         ends = self.boundaries.where(F.col("kind") == ROUND_END).groupBy("demo", "segment").agg(F.count("*").alias("ends"))
         long_enough = ends.where(F.col("ends") > self.max_restart_rounds).groupBy("demo").agg(F.min("segment").alias("first_long"))
+        demos = self.numbered_boundaries.where(F.col("rank") == 0).select("demo")
         return (
-            self.extent.select("demo").join(per_demo, "demo", "left").join(long_enough, "demo", "left")
+            demos.join(per_demo, "demo", "left").join(long_enough, "demo", "left")
             .select("demo", F.coalesce("first_long", "last", F.lit(0)).cast("int").alias("segment"))
         )
 
@@ -212,12 +216,13 @@ class Replays:
         numbered = self.numbered_boundaries
         following = numbered.select("demo", (F.col("idx") - 1).alias("idx"), F.col("seq").alias("next_seq"),
                                     F.col("kind").alias("next_kind"))
+        last = numbered.where(F.col("rank") == 0).select("demo", F.col("last_seq").alias("demo_last_seq"))
         bounded = (
             numbered.join(following, ["demo", "idx"], "left")
-            .join(self.extent.select("demo", "last_seq"), "demo")
+            .join(last, "demo")
             .join(self.live_segment.withColumnRenamed("segment", "live_segment"), "demo")
         )
-        end = F.coalesce(F.col("next_seq"), F.col("last_seq") + 1)
+        end = F.coalesce(F.col("next_seq"), F.col("demo_last_seq") + 1)
         return bounded.select(
             "demo", F.col("seq").alias("start"), end.alias("end"), "segment", "epoch", "round_index",
             F.when(F.col("next_kind") == ROUND_END, F.col("next_seq")).alias("target"),
