@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlens.functions.positions import format_position
 from matchlens.session import new_output_path
 from matchlens.sources.collection import parse_collection
-from matchlens.sources.record_files import KINDS, checked_lines, load_records, read_files, rejected_lines
+from matchlens.sources.record_files import KINDS, checked_lines, read_files, rejected_lines
 from matchlens.sources.tables import read_table
 
 # Stored collection field of each loaded column whose name differs from the
