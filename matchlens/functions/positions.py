@@ -26,8 +26,12 @@ def coordinate(text: Column, i: int) -> Column:
 
 
 def parse_position(text: Column) -> Column:
-    """``struct<x,y,z double>`` from a position text; unreadable parts give null coordinates."""
-    return F.struct(coordinate(text, 0).alias("x"), coordinate(text, 1).alias("y"), coordinate(text, 2).alias("z"))
+    """``struct<x,y,z double>`` from a position text; unreadable parts give null coordinates.
+
+    A null text gives a null position.
+    """
+    xyz = F.struct(coordinate(text, 0).alias("x"), coordinate(text, 1).alias("y"), coordinate(text, 2).alias("z"))
+    return F.when(text.isNotNull(), xyz)
 
 
 def format_position(pos: Column) -> Column:

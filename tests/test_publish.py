@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchlens.functions.positions import parse_position
@@ -27,12 +28,13 @@ def _read_back(spark, files: str, kind: str):
     schema = ", ".join(f"{n} {'string' if t == 'position' else t}" for n, t in fields)
     df = spark.read.schema(schema).option("nullValue", "\u0001").csv(files)
     # An empty field reads back as null; the format does not tell '' from null.
-    return df.select(*[parse_position(F.col(n)).alias(n) if t == "position"
+    return df.select(*[parse_position(F.when(F.col(n) != "", F.col(n))).alias(n) if t == "position"
                        else F.coalesce(F.col(n), F.lit("")).alias(n) if t == "string" else F.col(n) for n, t in fields])
 
 
-def test_kill_csv_round_trip(spark):
-    path, out = folder(DATA), fresh()
+@pytest.mark.parametrize("data", [DATA, "odd"])
+def test_kill_csv_round_trip(spark, data):
+    path, out = folder(data), fresh()
     lines = publish.export_kills_csv(spark, path, out=out)
     kills = replays.extract_kills(spark, path)
     assert lines.count() == kills.count()
@@ -44,8 +46,9 @@ def test_kill_csv_round_trip(spark):
     assert sorted(rows_of(back), key=repr) == sorted(rows_of(want), key=repr)
 
 
-def test_round_and_match_csv_round_trip(spark):
-    path = folder(DATA)
+@pytest.mark.parametrize("data", [DATA, "odd"])
+def test_round_and_match_csv_round_trip(spark, data):
+    path = folder(data)
     for job, kind, source in [(publish.export_rounds_csv, "round", replays.round_results),
                               (publish.export_matches_csv, "match", replays.match_results)]:
         out = fresh()
