@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.llm import fingerprints, mixing, personal_data, token_counts, token_files
+from matchlens.llm import decontamination, fingerprints, mixing, personal_data, quality, token_counts, token_files
 from matchlens.session import new_output_path
 from matchlens.sources.tables import read_table
 
@@ -14,6 +15,8 @@ from matchlens.sources.tables import read_table
 END_ID = 2
 #: Weights of sources in code-point order, repeated.
 SOURCE_WEIGHTS = [3, 1, 2]
+#: Documents that score less are of poor quality.
+LEAST_QUALITY = 0.3
 
 
 def _tokenizer(path: str | None) -> str:
@@ -46,3 +49,29 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix of one and a half times the corpus takes of each document."""
     return mixing.draw_mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed fifth of all documents, whose labels no model learns from."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.LineModel:
+    """The line model fitted on labelled documents outside the held-out fifth."""
+    labels = read_table(spark, folder, "labels").filter(~held_out(F.col("doc_id")))
+    return quality.train(read_table(spark, folder, "documents"), labels)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, and whether it passes."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.score_documents(documents, quality_model(spark, folder), keep_text=False)
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that stands in a document."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
