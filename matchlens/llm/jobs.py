@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import decontamination, fingerprints, mixing, personal_data, quality, token_counts, token_files
+from matchlens.llm import decontamination, fingerprints, mixing, near_duplicates, personal_data, quality, token_counts, token_files
 from matchlens.session import new_output_path
 from matchlens.sources.tables import read_table
 
@@ -75,3 +75,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that stands in a document."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word n-grams."""
+    return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"), n=3, percent=90)
