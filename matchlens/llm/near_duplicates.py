@@ -144,7 +144,7 @@ def linked_pairs(codes: list[np.ndarray], block: np.ndarray, percent: int) -> np
     need = -(-(sizes[:, None] + sizes) * percent // (100 + percent))
     open_ = sizes[:, None] * 100 >= sizes * percent
     open_ &= open_.T & ~np.eye(m, dtype=bool)
-    if block.min(initial=0) != block.max(initial=0):
+    if (block != block[:1]).any():
         open_ &= block[:, None] != block
     possible = np.zeros((m, m), bool)
     cuts = np.flatnonzero(np.concatenate(([True], held[1:] != held[:-1], [True]))) if len(held) else []
