@@ -23,13 +23,18 @@ def _tokenizer(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = None, out: str | None = None) -> DataFrame:
-    """Write all documents as token files and return a digest of each document, read back from them."""
+def write_and_digest(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None, out: str | None = None) -> DataFrame:
+    """Write documents as token files to ``out`` and return a digest of each one, read back from them."""
     out = out or new_output_path(spark, "token-files")
-    token_files.write_token_files(read_table(spark, folder, "documents"), out, _tokenizer(tokenizer), END_ID)
+    token_files.write_token_files(documents, out, _tokenizer(tokenizer), END_ID)
     return token_files.token_digests(spark, out)
 
 
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token files of all documents."""
+    return write_and_digest(spark, read_table(spark, folder, "documents"))
+
+
 def section_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """The token count of every line of every document, adding up to the documents' counts."""
     return token_counts.count_section_tokens(read_table(spark, folder, "documents"), _tokenizer(tokenizer))
