@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import decontamination, fingerprints, mixing, near_duplicates, personal_data, quality, token_counts, token_files
+from matchlens.llm import decontamination, fingerprints, mixing, near_duplicates, personal_data, quality, repeats, token_counts, token_files
 from matchlens.session import new_output_path
 from matchlens.sources.tables import read_table
 
@@ -85,3 +85,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word n-grams."""
     return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"), n=3, percent=90)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that an earlier one has."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"), least=50)

@@ -190,11 +190,8 @@ def _roots(links: np.ndarray) -> np.ndarray:
 
 def join_clusters(documents: DataFrame, described: DataFrame, clusters: DataFrame, n: int, percent: int) -> DataFrame:
     """(set_id, root, n_links) of the sets that link within their cluster, for each pair of blocks."""
-    within = Window.partitionBy("cluster")
-    blocks = (
-        clusters.withColumn("block", F.floor((F.row_number().over(within.orderBy("set_id")) - 1) / BLOCK_SETS))
-        .withColumn("n_blocks", F.floor((F.count(F.lit(1)).over(within) - 1) / BLOCK_SETS) + 1)
-    )
+    sizes = clusters.groupBy("cluster").agg((F.floor((F.count(F.lit(1)) - 1) / BLOCK_SETS) + 1).alias("n_blocks"))
+    blocks = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks"))
     owners = described.groupBy("set_id").agg(F.min("doc_id").alias("owner"))
     wanted = blocks.join(owners, "set_id")
 

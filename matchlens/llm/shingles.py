@@ -18,7 +18,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     steps[:1] = 1
     return np.multiply.accumulate(steps)
@@ -38,8 +38,8 @@ def word_codes(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.nda
     starts[edges] = inked[edges]
     ends[edges - 1] = inked[edges - 1]
     first, last = np.flatnonzero(starts), np.flatnonzero(ends)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[data] * _powers(BASE, len(data)))))
-    return mix((sums[last + 1] - sums[first]) * _powers(INVERSE, len(data))[first]), np.searchsorted(first, begins)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[data] * powers(BASE, len(data)))))
+    return mix((sums[last + 1] - sums[first]) * powers(INVERSE, len(data))[first]), np.searchsorted(first, begins)
 
 
 def shingle_sets(data: np.ndarray, begins: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
