@@ -53,26 +53,37 @@ def find_anchors(data: np.ndarray, begins: np.ndarray, least: int) -> tuple[np.n
         span *= 2
     if span < width:
         lowest = np.minimum(lowest[: span - width], lowest[width - span :])
-    starts = np.arange(len(lowest))
-    inside = begins[np.searchsorted(begins, starts, side="right")] >= starts + least
+    # No window starts within ``least - 1`` bytes of its document's end.
+    change = np.zeros(len(data) + 1, np.int32)
+    np.add.at(change, np.maximum(begins[:-1], begins[1:] - least + 1), 1)
+    np.add.at(change, begins[1:], -1)
+    inside = np.cumsum(change[: len(lowest)]) == 0
+    # Anchors never go back from one window to the next, so equal ones are neighbours.
     chosen = (lowest[inside] & np.uint64((1 << 28) - 1)).astype(np.int64)
-    chosen = np.unique(chosen)
+    chosen = chosen[np.append(True, chosen[1:] != chosen[:-1])[: len(chosen)]]
     return chosen, codes[chosen]
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """All suffixes in the order of their first ``depth`` symbols or more, by doubling the compared length."""
-    _, rank = np.unique(symbols, return_inverse=True)
-    span = 1
+    """All suffixes in the order of their first ``depth`` symbols (of 9 bits) or more.
+
+    The first order is by 7 symbols packed in one number; then the compared length doubles.
+    """
+    n, span = len(symbols), 7
+    padded = np.concatenate((symbols, np.zeros(span, np.int64)))
+    key = np.zeros(n, np.int64)
+    for i in range(span):
+        key = key << 9 | padded[i : i + n]
+    rank = np.empty(n, np.int64)
     while True:
-        later = np.concatenate((rank[span:] + 1, np.zeros(min(span, len(rank)), np.int64)))
-        key = rank * (len(rank) + 1) + later
-        order = np.argsort(key, kind="stable")
-        span *= 2
+        order = np.argsort(key)
         if span >= depth:
             return order
-        new = np.concatenate(([0], np.cumsum(key[order][1:] != key[order][:-1])))
-        rank[order] = new
+        ordered = key[order]
+        rank[order] = np.concatenate(([0], np.cumsum(ordered[1:] != ordered[:-1])))
+        key = rank * (n + 1)
+        key[: max(0, n - span)] += rank[span:] + 1
+        span *= 2
 
 
 def equal_prefix_groups(symbols: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
@@ -83,14 +94,14 @@ def equal_prefix_groups(symbols: np.ndarray, order: np.ndarray, least: int) -> n
     symbols come up in turn, and only those not found yet are looked at again.
     """
     n = len(order)
-    place = np.empty(n + 1, np.int64)
+    place = np.empty(n + 1, np.int32)
     place[order] = np.arange(n)
     place[n] = n
     onward = place[order + 1]
     parts = np.append(np.concatenate(([True], symbols[order][1:] != symbols[order][:-1])), True)
     together = np.flatnonzero(~parts)
     for _ in range(least - 1):
-        group = np.cumsum(parts)
+        group = np.cumsum(parts, dtype=np.int32)
         apart = group[onward[together]] != group[onward[together - 1]]
         parts[together[apart]] = True
         together = together[~apart]
@@ -112,7 +123,7 @@ def earlier_windows(contexts: list[bytes], documents: np.ndarray, least: int) ->
     inked = np.ones(len(symbols), bool)
     inked[ends] = False
     symbols[inked] = np.frombuffer(b"".join(distinct), np.uint8)
-    symbols[ends] = 256 + np.arange(len(distinct))  # each end is a symbol of its own, so no match crosses it
+    symbols[ends] = 256  # no byte, so no window inside a context equals one across an end
     order = suffix_order(symbols, least)
     starts = np.flatnonzero(equal_prefix_groups(symbols, order, least))
     lowest = np.empty(len(symbols) + least, np.int64)

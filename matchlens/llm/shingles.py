@@ -18,10 +18,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+_POWERS: dict[np.uint64, np.ndarray] = {}
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    steps = np.full(n, base, np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
+    """``base`` to the power of 0 to n - 1; the longest list so far is kept."""
+    if len(_POWERS.get(base, ())) < n:
+        steps = np.full(n, base, np.uint64)
+        steps[:1] = 1
+        _POWERS[base] = np.multiply.accumulate(steps)
+    return _POWERS.get(base, np.zeros(0, np.uint64))[:n]
 
 
 def word_codes(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
