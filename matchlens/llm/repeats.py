@@ -34,7 +34,7 @@ from matchlens.session import materialize
 
 ANCHOR_BYTES = 16
 #: One group of anchors is meant to hold the surroundings of so many characters of the corpus.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 2_000_000
 CODES = np.random.default_rng(23).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -110,29 +110,37 @@ def equal_prefix_groups(symbols: np.ndarray, order: np.ndarray, least: int) -> n
     return parts[:-1]
 
 
-def earlier_windows(contexts: list[bytes], documents: np.ndarray, least: int) -> np.ndarray:
-    """For each context, a bit for every window of ``least`` bytes that a context of a smaller document has."""
-    distinct, which = np.unique(np.array(contexts, object), return_inverse=True)
-    lengths = np.array([len(c) for c in distinct])
-    first = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(first, which, documents)
+def first_holders(contexts: list[bytes], first: np.ndarray, last: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Which document is the first to hold each window of ``least`` bytes of the contexts.
+
+    ``first`` and ``last`` are the lowest and highest document that has a context. Returns (context,
+    document, bits) with a bit for every window; windows that no other document has are left out.
+    """
+    lengths = np.array([len(c) for c in contexts])
     begins = np.concatenate(([0], np.cumsum(lengths + 1)))
-    symbols = np.zeros(begins[-1], np.int64)
-    owner = np.repeat(np.arange(len(distinct)), lengths + 1)
     ends = begins[1:] - 1
-    inked = np.ones(len(symbols), bool)
+    inked = np.ones(begins[-1], bool)
     inked[ends] = False
-    symbols[inked] = np.frombuffer(b"".join(distinct), np.uint8)
-    symbols[ends] = 256  # no byte, so no window inside a context equals one across an end
+    symbols = np.full(begins[-1], 256)  # no byte, so no window inside a context equals one across an end
+    symbols[inked] = np.frombuffer(b"".join(contexts), np.uint8)
     order = suffix_order(symbols, least)
     starts = np.flatnonzero(equal_prefix_groups(symbols, order, least))
-    lowest = np.empty(len(symbols) + least, np.int64)
+    lowest = np.empty(len(symbols), np.int64)
+    owner = np.repeat(np.arange(len(contexts)), lengths + 1)
     lowest[order] = np.repeat(np.minimum.reduceat(first[owner[order]], starts), np.diff(np.append(starts, len(order))))
-    bits = np.zeros(len(contexts), np.int64)
-    for i in range(int(lengths.max()) - least + 1):
-        found = (lengths[which] >= i + least) & (lowest[np.minimum(begins[which] + i, len(symbols))] < documents)
-        bits |= found.astype(np.int64) << i
-    return bits
+
+    window = np.arange(int(lengths.max()) - least + 1)
+    inside = window <= (lengths - least)[:, None]
+    holder = np.where(inside, lowest[np.minimum(begins[:-1, None] + window, len(symbols) - 1)], last[:, None])
+    new = np.ones(holder.shape, bool)
+    new[:, 1:] = holder[:, 1:] != holder[:, :-1]
+    context, start = np.nonzero(new)
+    end = np.append(start[1:], 0)
+    end[np.append(context[1:] != context[:-1], True)] = len(window)
+    bits = ((np.int64(1) << (end - start)) - 1) << start
+    earlier = holder[context, start]
+    kept = earlier < last[context]
+    return context[kept], earlier[kept], bits[kept]
 
 
 def cut(text: bytes, marks: list[tuple[int, int]], whole: bool, least: int) -> tuple[int, int, int, str]:
@@ -173,7 +181,7 @@ def remove_repeats(documents: DataFrame, least: int = 50) -> DataFrame:
         .withColumn("several", F.min("doc_id").over(by_anchor) < F.max("doc_id").over(by_anchor))
         .filter("several").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     )
-    n_groups = max(1, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARS * 4)
+    n_groups = max(1, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARS)
     reach = least - ANCHOR_BYTES
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,18 +207,26 @@ def remove_repeats(documents: DataFrame, least: int = 50) -> DataFrame:
                 ["part", "doc_id", "at", "context"],
             )
 
-    def search(table: pa.Table) -> pa.Table:
-        documents = table.column("doc_id").to_numpy()
-        bits = earlier_windows(table.column("context").to_pylist(), documents, least)
-        found = np.flatnonzero(bits)
-        return pa.table({"doc_id": documents[found], "at": table.column("at").to_numpy()[found], "bits": bits[found]})
-
-    found = (
+    around = materialize(
         named.join(copies.select("doc_id"), "doc_id", "left_anti").join(shared, "doc_id")
-        .mapInArrow(contexts, "part long, doc_id long, at long, context binary")
-        .groupBy("part").applyInArrow(search, "doc_id long, at long, bits long")
+        .mapInArrow(contexts, "part long, doc_id long, at long, context binary"),
+        "anchor-contexts",
+    )
+
+    def search(table: pa.Table) -> pa.Table:
+        first, last = table.column("first").to_numpy(), table.column("last").to_numpy()
+        context, earlier, bits = first_holders(table.column("context").to_pylist(), first, last, least)
+        return pa.table({"context_id": table.column("context_id").to_numpy()[context], "earlier": earlier, "bits": bits})
+
+    # However many documents share a context, its group sees it once.
+    distinct = around.groupBy("part", "context").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    held = distinct.withColumn("context_id", F.xxhash64("part", "context")).groupBy("part").applyInArrow(
+        search, "context_id long, earlier long, bits long"
+    )
+    found = around.select("doc_id", "at", F.xxhash64("part", "context").alias("context_id")).join(held, "context_id")
+    marks = found.filter("earlier < doc_id").groupBy(F.col("doc_id").alias("of")).agg(
+        F.collect_list(F.struct("at", "bits")).alias("marks")
     )
-    marks = found.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("at", "bits")).alias("marks"))
     whole = copies.select(F.col("doc_id").alias("copy"), "digest")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,7 +41,7 @@ def line_starts(text: str) -> list[int]:
 
 def assign_tokens(ends: np.ndarray, starts: np.ndarray, rule: str) -> np.ndarray:
     """The number of tokens of each section; ``ends`` are the tokens' ends and ``starts`` the sections' starts."""
-    begins = np.concatenate(([0], ends[:-1]))
+    begins = np.concatenate(([0], ends))[:-1]
     first = np.searchsorted(starts, begins, side="right") - 1
     if rule == "first":
         return np.bincount(first, minlength=len(starts))
