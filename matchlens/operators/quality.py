@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.economy import CT, T
@@ -37,10 +37,15 @@ def game_event_issues(game_events: DataFrame, demo_headers: DataFrame) -> DataFr
 
 
 def split_game_events(game_events: DataFrame, issues: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined) events: rows of a reported (demo, seq) are set apart."""
-    flagged = issues.select("demo", "seq").distinct()
-    return (game_events.join(flagged, ["demo", "seq"], "left_anti"),
-            game_events.join(flagged, ["demo", "seq"], "left_semi"))
+    """(clean, quarantined) events, together all rows.
+
+    Rows of a reported (demo, seq) are set apart. An event that is merely repeated stays clean once.
+    """
+    flagged = issues.where(F.col("issue") != "repeated").select("demo", "seq", F.lit(True).alias("_flagged")).distinct()
+    copy = F.row_number().over(Window.partitionBy("demo", "seq").orderBy("kind"))
+    marked = game_events.withColumn("_copy", copy).join(flagged, ["demo", "seq"], "left")
+    clean = F.col("_flagged").isNull() & (F.col("_copy") == 1)
+    return (marked.where(clean).select(*game_events.columns), marked.where(~clean).select(*game_events.columns))
 
 
 def player_state_issues(player_states: DataFrame, game_events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,8 +18,8 @@ CENTRE_SCHEMA = T.StructType([
     T.StructField("y", T.DoubleType()), T.StructField("z", T.DoubleType()),
 ])
 
-# Largest centre set that assign_zones embeds into its plan.
-MAX_CENTRES = 10_000
+# Centres are compared with points in blocks of this many.
+CENTRE_BLOCK = 1_000
 # Largest calibration table that is broadcast; a larger one is joined by shuffle.
 MAX_BROADCAST_ROWS = 100_000
 
@@ -91,33 +91,42 @@ def _nearest(centres: list[tuple[int, float, float, float]]):
     return F.array_min(dists)
 
 
-def _collect_centres(centres: DataFrame) -> list[tuple[int, float, float, float]]:
-    small = centres.select("zone", "x", "y", "z").limit(MAX_CENTRES + 1).collect()
-    if len(small) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} centres")
-    return [(r["zone"], r["x"], r["y"], r["z"]) for r in small]
-
-
-def assign_points(points: DataFrame, centres: list[tuple[int, float, float, float]]) -> DataFrame:
-    """Add ``zone`` and ``dist2``: the nearest centre of each point (x, y, z)."""
+def _assign_fitted(points: DataFrame, centres: list[tuple[int, float, float, float]]) -> DataFrame:
+    """For the few centres of one fit: add ``zone`` and ``dist2``: the nearest centre of each point (x, y, z)."""
     if not centres:
         return points.where(F.lit(False)).withColumn("zone", F.lit(None).cast("int")).withColumn("dist2", F.lit(None).cast("double"))
     near = _nearest(centres)
     return points.withColumn("_n", near).withColumn("zone", F.col("_n.zone")).withColumn("dist2", F.col("_n.dist2")).drop("_n")
 
 
+def assign_points(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """``doc_id``, ``zone`` and ``dist2``: the nearest centre of each point (doc_id, x, y, z), ties to the lower zone.
+
+    Every block of centres is one row, so any number of centres can be compared: the nearest of
+    each block is found first, then the nearest of those.
+    """
+    centre = F.struct(F.col("x").alias("cx"), F.col("y").alias("cy"), F.col("z").alias("cz"), "zone")
+    block = F.floor((F.row_number().over(Window.orderBy("zone")) - 1) / CENTRE_BLOCK)
+    blocks = centres.select(centre.alias("centre"), block.alias("block")).groupBy("block").agg(F.collect_list("centre").alias("centres"))
+    near = F.array_min(F.transform("centres", lambda c: F.struct(
+        ((F.col("x") - c["cx"]) ** 2 + (F.col("y") - c["cy"]) ** 2 + (F.col("z") - c["cz"]) ** 2).alias("dist2"),
+        c["zone"].alias("zone"),
+    )))
+    nearest = points.crossJoin(blocks).select("doc_id", near.alias("near")).groupBy("doc_id").agg(F.min("near").alias("near"))
+    return nearest.select("doc_id", "near.zone", "near.dist2")
+
+
 def assign_zones(collection: DataFrame, centres: DataFrame, map_name: str | None) -> DataFrame:
     """Each valid kill position's nearest heat-zone centre and squared distance."""
-    return assign_points(victim_points(collection, map_name), _collect_centres(centres)).select("doc_id", "zone", "dist2")
+    return assign_points(victim_points(collection, map_name), centres)
 
 
 def heat_zone_cost(collection: DataFrame, centres: DataFrame, map_name: str | None) -> DataFrame:
     """Within-set sum of squared errors: 0 without points, null with points but no centres."""
     pts = victim_points(collection, map_name)
-    cs = _collect_centres(centres)
-    if cs:
-        return assign_points(pts, cs).agg(F.coalesce(F.sum("dist2"), F.lit(0.0)).alias("wssse"))
-    return pts.agg(F.when(F.count("*") == 0, F.lit(0.0)).alias("wssse"))
+    if centres.isEmpty():
+        return pts.agg(F.when(F.count("*") == 0, F.lit(0.0)).alias("wssse"))
+    return assign_points(pts, centres).agg(F.coalesce(F.sum("dist2"), F.lit(0.0)).alias("wssse"))
 
 
 def kmeans_centres(spark: SparkSession, points: DataFrame, k: int = 10, max_iter: int = 100, seed: int = 42,
@@ -136,7 +145,7 @@ def kmeans_centres(spark: SparkSession, points: DataFrame, k: int = 10, max_iter
         model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features").fit(features)
         fitted = [(i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(model.clusterCenters())]
         means = (
-            assign_points(pts, fitted).groupBy("zone")
+            _assign_fitted(pts, fitted).groupBy("zone")
             .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.avg("z").alias("z"))
             .collect()
         )

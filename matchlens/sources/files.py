@@ -36,7 +36,8 @@ def name_partition_files(spark: SparkSession, staged: str, out: str, column: str
         parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one file for {value}, found {len(parts)}")
-        fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target_root, value + suffix))
+        if not fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target_root, value + suffix)):
+            raise RuntimeError(f"could not name the file of {value} in {out}; is there one already?")
         named += 1
     return named
 

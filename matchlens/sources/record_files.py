@@ -128,6 +128,10 @@ def checked_lines(files: DataFrame, kind: str) -> DataFrame:
     for name, t in fields:
         if t in ("int", "bigint"):
             in_range = in_range & F.col(name).isNotNull()
+        elif t == "double":
+            in_range = in_range & F.coalesce(F.abs(F.col(name)) < float("inf"), F.lit(False))
+        elif t == _POS:
+            in_range = in_range & F.col(name)["x"].isNotNull() & F.col(name)["y"].isNotNull() & F.col(name)["z"].isNotNull()
     reason = (
         F.when(F.col("truncated"), F.lit("truncated"))
         .when(F.col("_n") != len(fields), F.lit("field_count"))

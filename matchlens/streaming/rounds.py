@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from matchlens.operators.replay import ROUND_COLUMNS, Replays
 
 DEMO_BUCKETS = 64
+from matchlens.sources.files import exists
 
 
 def _bucket(demo: Column) -> Column:
@@ -38,10 +39,10 @@ class RoundStream:
         self.out = out
 
     def _read(self, name: str, before: int | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.out}/_state/{name}")
-        except Exception:
+        path = f"{self.out}/_state/{name}"
+        if not exists(self.spark, path):
             return None
+        df = self.spark.read.parquet(path)
         return df if before is None else df.where(F.col("batch") < before)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -94,9 +95,8 @@ class RoundStream:
             empty = self.spark.createDataFrame([], events_schema)
             return Replays(empty, self.states.limit(0), self.headers.limit(0)).round_results()
         latest = emitted.groupBy("demo").agg(F.max("batch").alias("batch"))
-        try:
-            rounds = self.spark.read.parquet(f"{self.out}/rounds")
-        except Exception:
+        if not exists(self.spark, f"{self.out}/rounds"):
             empty = self.spark.createDataFrame([], events_schema)
             return Replays(empty, self.states.limit(0), self.headers.limit(0)).round_results()
+        rounds = self.spark.read.parquet(f"{self.out}/rounds")
         return rounds.join(latest, ["demo", "batch"], "left_semi").select(*ROUND_COLUMNS)
