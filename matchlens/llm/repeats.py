@@ -6,7 +6,7 @@ smaller doc_id. Finding those strings takes three steps:
 1. Of all short strings inside a window of ``least`` bytes, the one with the lowest hash is the
    window's anchor. Equal windows have equal anchors, and neighbouring windows mostly share theirs,
    so few anchors stand for all windows. Anchors that only one document has end here.
-2. The bytes around the other anchors are gathered by anchor. In each group a suffix order and the
+2. The windows of the other anchors are gathered by anchor. In each group a suffix order and the
    Burrows-Wheeler relation between neighbouring suffixes give the common prefixes of adjacent
    suffixes by increasing length: strings of length L + 1 are those of length L, extended by one byte to
    the left. The expansion stops at ``least``; what still stands together then is equal.
@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,11 +39,11 @@ GROUP_CHARS = 2_000_000
 CODES = np.random.default_rng(23).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def find_anchors(data: np.ndarray, begins: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all anchors, ascending, and the hashes of their bytes."""
+def find_anchors(data: np.ndarray, begins: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each anchor: the hash of its bytes, the first window that it stands for, and how many there are."""
     n, width = len(data) - ANCHOR_BYTES + 1, least - ANCHOR_BYTES + 1
     if len(data) < least:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(CODES[data] * powers(BASE, len(data)))))
     codes = mix((sums[ANCHOR_BYTES:] - sums[:-ANCHOR_BYTES]) * powers(INVERSE, len(data))[:n])
     # Lowest hash first, then the earlier place: both in one number.
@@ -57,17 +58,18 @@ def find_anchors(data: np.ndarray, begins: np.ndarray, least: int) -> tuple[np.n
     change = np.zeros(len(data) + 1, np.int32)
     np.add.at(change, np.maximum(begins[:-1], begins[1:] - least + 1), 1)
     np.add.at(change, begins[1:], -1)
-    inside = np.cumsum(change[: len(lowest)]) == 0
+    windows = np.flatnonzero(np.cumsum(change[: len(lowest)]) == 0)
     # Anchors never go back from one window to the next, so equal ones are neighbours.
-    chosen = (lowest[inside] & np.uint64((1 << 28) - 1)).astype(np.int64)
-    chosen = chosen[np.append(True, chosen[1:] != chosen[:-1])[: len(chosen)]]
-    return chosen, codes[chosen]
+    chosen = (lowest[windows] & np.uint64((1 << 28) - 1)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1])[: len(chosen)])
+    return codes[chosen[first]], windows[first], np.diff(np.append(first, len(chosen)))
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     """All suffixes in the order of their first ``depth`` symbols (of 9 bits) or more.
 
-    The first order is by 7 symbols packed in one number; then the compared length doubles.
+    The first order is by 7 symbols packed in one number. Then the ranks of three stretches in a row make
+    the next number, or of two if three don't fit.
     """
     n, span = len(symbols), 7
     padded = np.concatenate((symbols, np.zeros(span, np.int64)))
@@ -81,9 +83,13 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
             return order
         ordered = key[order]
         rank[order] = np.concatenate(([0], np.cumsum(ordered[1:] != ordered[:-1])))
-        key = rank * (n + 1)
-        key[: max(0, n - span)] += rank[span:] + 1
-        span *= 2
+        base = int(rank[order[-1]]) + 2
+        times = 3 if base**3 < 1 << 63 else 2
+        key = rank.copy()
+        for i in range(1, times):
+            key *= base
+            key[: max(0, n - i * span)] += rank[i * span :] + 1
+        span *= times
 
 
 def equal_prefix_groups(symbols: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
@@ -143,73 +149,75 @@ def first_holders(contexts: list[bytes], first: np.ndarray, last: np.ndarray, le
     return context[kept], earlier[kept], bits[kept]
 
 
-def cut(text: bytes, marks: list[tuple[int, int]], whole: bool, least: int) -> tuple[int, int, int, str]:
-    """n_bytes, n_removed, n_spans and the digest of what is left; a mark has a place and its windows' bits."""
-    change = np.zeros(len(text) + 1, np.int64)
-    for at, bits in marks:
-        for i in range(bits.bit_length()):
-            if bits >> i & 1:
-                change[at + i] += 1
-                change[at + i + least] -= 1
-    gone = np.full(len(text), True) if whole else np.cumsum(change)[:-1] > 0
-    spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
-    left = np.frombuffer(text, np.uint8)[~gone].tobytes()
-    return len(text), int(gone.sum()), spans, hashlib.sha256(left).hexdigest()
+def cut(data: np.ndarray, begins: np.ndarray, found: np.ndarray, whole: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """n_removed, n_spans and the digest of what is left, for texts in a row.
+
+    ``found`` are the windows to remove; texts marked as ``whole`` go altogether.
+    """
+    change = np.bincount(found, minlength=len(data) + 1) - np.bincount(found + least, minlength=len(data) + 1)
+    gone = (np.cumsum(change)[:-1] > 0) | np.repeat(whole, np.diff(begins))
+    opens = gone.copy()
+    opens[1:] &= ~gone[:-1]
+    edges = begins[:-1][begins[:-1] < len(data)]
+    opens[edges] = gone[edges]
+    removed, spans = (np.diff(np.concatenate(([0], np.cumsum(x)))[begins]) for x in (gone, opens))
+    left = [data[a:b][~gone[a:b]] for a, b in zip(begins[:-1], begins[1:], strict=True)]
+    return removed, spans, np.array([hashlib.sha256(x.tobytes()).hexdigest() for x in left])
 
 
 def remove_repeats(documents: DataFrame, least: int = 50) -> DataFrame:
     """A row for each document: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
     if not ANCHOR_BYTES < least <= ANCHOR_BYTES + 62:
         raise ValueError(f"least must be above {ANCHOR_BYTES} and at most {ANCHOR_BYTES + 62}")
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # The version tells apart different texts with the same doc_id.
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("version", F.hash("text"))
     named = texts.filter("doc_id is not null")
 
-    digests = named.filter(F.octet_length("text") >= least).select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
+    digests = named.filter(F.octet_length("text") >= least).select("doc_id", "version", F.md5(F.col("text").cast("binary")).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = materialize(digests.join(firsts, "digest").filter("doc_id > first").select("doc_id", "digest").distinct(), "copies")
+    copies = materialize(digests.join(firsts, "digest").filter("doc_id > first").select("doc_id", "version").distinct(), "copies")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
             data, begins = utf8_bytes(batch.column(1))
-            places, codes = find_anchors(data, begins, least)
-            owner = batch.column(0).to_numpy()[np.searchsorted(begins, places, side="right") - 1]
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(owner)], ["anchor", "doc_id"])
+            codes, windows, counts = find_anchors(data, begins, least)
+            owner = np.searchsorted(begins, windows, side="right") - 1
+            columns = [codes.view(np.int64), batch.column(0).to_numpy()[owner], (windows - begins[owner]) << 6 | counts]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc_id", "windows"])
 
+    n_groups = max(1, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARS)
     by_anchor = Window.partitionBy("anchor")
     shared = (
-        named.mapInArrow(anchors, "anchor long, doc_id long")
+        named.join(copies, ["doc_id", "version"], "left_anti").select("doc_id", "text")
+        .mapInArrow(anchors, "anchor long, doc_id long, windows long")
         .withColumn("several", F.min("doc_id").over(by_anchor) < F.max("doc_id").over(by_anchor))
-        .filter("several").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+        .filter("several").groupBy("doc_id")
+        .agg(F.collect_list(F.struct(F.pmod("anchor", F.lit(n_groups)).alias("part"), "windows")).alias("shared"))
     )
-    n_groups = max(1, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARS)
-    reach = least - ANCHOR_BYTES
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
-            data, begins = utf8_bytes(batch.column(1))
-            places, codes = find_anchors(data, begins, least)
-            owner = np.searchsorted(begins, places, side="right") - 1
-            wanted = batch.column(2)
-            row = np.repeat(np.arange(batch.num_rows), wanted.value_lengths().to_numpy(zero_copy_only=False))
-            # an anchor counts where its own document has it among the shared ones
-            known = mix(wanted.flatten().to_numpy().view(np.uint64) + row.astype(np.uint64) * BASE)
-            kept = np.isin(mix(codes + owner.astype(np.uint64) * BASE), known)
-            places, codes, owner = places[kept], codes[kept], owner[kept]
-            start = np.maximum(begins[owner], places - reach)
-            end = np.minimum(begins[owner + 1], places + least)
+        for batch in small_batches(batches, 2):
+            data, begins = utf8_bytes(batch.column(2))
+            wanted = batch.column(3)
+            owner = np.repeat(np.arange(batch.num_rows), wanted.value_lengths().to_numpy(zero_copy_only=False))
+            part, windows = (c.to_numpy() for c in wanted.flatten().flatten())
+            start = begins[owner] + (windows >> 6)
+            end = start + (windows & 63) + least - 1
+            # Places of another text with the same doc_id may lie outside this one.
+            inside = end <= begins[owner + 1]
+            part, start, end, owner = part[inside], start[inside], end[inside], owner[inside]
             text = data.tobytes()
             around = [text[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+            own = [batch.column(i).take(pa.array(owner)) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array((codes % np.uint64(n_groups)).astype(np.int64)), pa.array(batch.column(0).to_numpy()[owner]),
-                    pa.array(start - begins[owner]), pa.array(around, pa.binary()),
-                ],
-                ["part", "doc_id", "at", "context"],
+                [*own, pa.array(part), pa.array(start - begins[owner]), pa.array(around, pa.binary())],
+                ["doc_id", "version", "part", "at", "context"],
             )
 
     around = materialize(
-        named.join(copies.select("doc_id"), "doc_id", "left_anti").join(shared, "doc_id")
-        .mapInArrow(contexts, "part long, doc_id long, at long, context binary"),
+        named.join(shared, "doc_id").select("doc_id", "version", "text", "shared")
+        .mapInArrow(contexts, "doc_id long, version int, part long, at long, context binary")
+        .withColumn("context_id", F.xxhash64("part", "context")),
         "anchor-contexts",
     )
 
@@ -219,26 +227,28 @@ def remove_repeats(documents: DataFrame, least: int = 50) -> DataFrame:
         return pa.table({"context_id": table.column("context_id").to_numpy()[context], "earlier": earlier, "bits": bits})
 
     # However many documents share a context, its group sees it once.
-    distinct = around.groupBy("part", "context").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    held = distinct.withColumn("context_id", F.xxhash64("part", "context")).groupBy("part").applyInArrow(
-        search, "context_id long, earlier long, bits long"
-    )
-    found = around.select("doc_id", "at", F.xxhash64("part", "context").alias("context_id")).join(held, "context_id")
-    marks = found.filter("earlier < doc_id").groupBy(F.col("doc_id").alias("of")).agg(
-        F.collect_list(F.struct("at", "bits")).alias("marks")
-    )
-    whole = copies.select(F.col("doc_id").alias("copy"), "digest")
+    distinct = around.groupBy("context_id", "part", "context").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    held = distinct.groupBy("part").applyInArrow(search, "context_id long, earlier long, bits long")
+    found = around.select("doc_id", "version", "at", "context_id").join(held, "context_id")
+    marks = found.filter("earlier < doc_id").groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "bits")).alias("marks"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
-            rows = zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)
-            cuts = [cut(text.encode(), [(m["at"], m["bits"]) for m in own or ()], bool(copy), least) for text, own, copy in rows]
-            columns = [pa.array(c) for c in zip(*cuts, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            data, begins = utf8_bytes(batch.column(1))
+            own = batch.column(2)
+            owner = np.repeat(np.arange(batch.num_rows), pc.fill_null(own.value_lengths(), 0).to_numpy(zero_copy_only=False))
+            at, bits = (c.to_numpy() for c in own.flatten().flatten())
+            at = at + begins[owner]
+            windows = np.concatenate([at[bits >> i & 1 == 1] + i for i in range(least - ANCHOR_BYTES + 1)])
+            removed, spans, digests = cut(data, begins, windows, batch.column(3).to_numpy(zero_copy_only=False), least)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(c) for c in (np.diff(begins), removed, spans)), pa.array(digests.tolist(), pa.string())],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
+            )
 
-    is_copy = (F.col("doc_id") == F.col("copy")) & (F.md5(F.col("text").cast("binary")) == F.col("digest"))
     return (
-        texts.join(marks, F.col("doc_id") == F.col("of"), "left").join(whole, is_copy, "left")
-        .select("doc_id", "text", "marks", F.col("copy").isNotNull().alias("whole"))
+        texts.join(marks, ["doc_id", "version"], "left")
+        .join(copies.withColumn("copy", F.lit(True)), ["doc_id", "version"], "left")
+        .select("doc_id", "text", "marks", F.coalesce("copy", F.lit(False)).alias("whole"))
         .mapInArrow(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     )
