@@ -165,6 +165,24 @@ def cut(data: np.ndarray, begins: np.ndarray, found: np.ndarray, whole: np.ndarr
     return removed, spans, np.array([hashlib.sha256(x.tobytes()).hexdigest() for x in left])
 
 
+def salts(codes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """0 for anchors of one document alone; else -1 for the first place of an anchor and a number above 0 for others.
+
+    Those others need not learn from further documents that their anchor is shared, so they can go anywhere.
+    """
+    order = np.argsort(codes, kind="stable")
+    first = np.flatnonzero(np.append(True, codes[order][1:] != codes[order][:-1])[: len(codes)])
+    if not len(first):
+        return np.zeros(0, np.int32)
+    times = np.diff(np.append(first, len(codes)))
+    shared = np.minimum.reduceat(owner[order], first) < np.maximum.reduceat(owner[order], first)
+    salt = np.repeat(shared, times) * (order + 1)
+    salt[first[shared]] = -1
+    out = np.empty(len(codes), np.int32)
+    out[order] = salt
+    return out
+
+
 def remove_repeats(documents: DataFrame, least: int = 50) -> DataFrame:
     """A row for each document: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
     if not ANCHOR_BYTES < least <= ANCHOR_BYTES + 62:
@@ -182,15 +200,17 @@ def remove_repeats(documents: DataFrame, least: int = 50) -> DataFrame:
             data, begins = utf8_bytes(batch.column(1))
             codes, windows, counts = find_anchors(data, begins, least)
             owner = np.searchsorted(begins, windows, side="right") - 1
-            columns = [codes.view(np.int64), batch.column(0).to_numpy()[owner], (windows - begins[owner]) << 6 | counts]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc_id", "windows"])
+            holder = batch.column(0).to_numpy()[owner]
+            columns = [codes.view(np.int64), salts(codes, holder), holder, (windows - begins[owner]) << 6 | counts]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "salt", "doc_id", "windows"])
 
     n_groups = max(1, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARS)
-    by_anchor = Window.partitionBy("anchor")
+    # An anchor that very many documents hold sends one row of each batch to its own task; the rest spread.
+    by_anchor = Window.partitionBy("anchor", F.greatest("salt", F.lit(0)))
     shared = (
         named.join(copies, ["doc_id", "version"], "left_anti").select("doc_id", "text")
-        .mapInArrow(anchors, "anchor long, doc_id long, windows long")
-        .withColumn("several", F.min("doc_id").over(by_anchor) < F.max("doc_id").over(by_anchor))
+        .mapInArrow(anchors, "anchor long, salt int, doc_id long, windows long")
+        .withColumn("several", (F.min("doc_id").over(by_anchor) < F.max("doc_id").over(by_anchor)) | F.bool_or(F.col("salt") != 0).over(by_anchor))
         .filter("several").groupBy("doc_id")
         .agg(F.collect_list(F.struct(F.pmod("anchor", F.lit(n_groups)).alias("part"), "windows")).alias("shared"))
     )
