@@ -100,7 +100,8 @@ def snapshot_sums(events: DataFrame, states: DataFrame) -> DataFrame:
     are ignored. Speeds are 3-D norms; loadout strings are built for freeze ends only.
     """
     speed = F.sqrt(F.col("velocity.x") ** 2 + F.col("velocity.y") ** 2 + F.col("velocity.z") ** 2)
-    rows = unique_states(states).join(events.select("demo", "seq", "kind"), ["demo", "seq"])
+    # Rows of other events go before repeats are looked for, so they are not shuffled if the events are few.
+    rows = states.join(events.select("demo", "seq", "kind"), ["demo", "seq"]).dropDuplicates()
     return rows.groupBy("demo", "seq").agg(
         _side_sum(CT, F.col("money")).alias("ct_money"), _side_sum(T, F.col("money")).alias("t_money"),
         _side_sum(CT, F.when(F.col("alive"), F.col("equip_value"))).alias("ct_saved"),
@@ -133,6 +134,7 @@ class Replays:
         self.headers = demo_headers
         self.max_restart_rounds = max_restart_rounds
         self.bucket_bits = bucket_bits
+        self._facts: dict[tuple[str, ...], DataFrame] = {}
 
     # -- events, segments and spans -------------------------------------------------
 
@@ -303,71 +305,65 @@ class Replays:
 
     # -- per-round outputs ----------------------------------------------------------
 
-    @cached_property
-    def snapshots(self) -> DataFrame:
-        return snapshot_sums(self.unique(SNAPSHOT_KINDS), self.raw_states)
-
-    def _round_rows(self, with_snapshots: bool) -> DataFrame:
-        """The facts every round record reads, attached to their spans and written once.
+    def _round_rows(self, snapshots: tuple[str, ...]) -> DataFrame:
+        """The facts that round records read, attached to their spans and written once.
 
         Rows: live round starts, freeze ends, half-time flags, round ends, bomb
-        events and kills (a few per round), each with the per-side sums of its own
-        snapshot; plus, with snapshots, one 'tick_sum' row per round window holding
-        the summed player speeds of its ticks. Ticks, the bulk of the data, are
-        reduced to those sums before the write, so every per-round output reads
-        a table of a few rows per round instead of recomputing the extraction.
+        events and kills (a few per round). Events of the kinds in ``snapshots`` have the
+        per-side sums of their own snapshot; other snapshots are not read. If ticks are among
+        those kinds, one 'tick_sum' row per round window holds the summed player speeds of its
+        ticks, the bulk of the data, so every per-round output reads a few rows per round.
         """
-        key = "_rows_with" if with_snapshots else "_rows_without"
-        if key not in self.__dict__:
-            kinds = tuple(k for k in ROUND_KINDS if k != TICK)
-            rows = self.unique(kinds).select("demo", "seq", "kind", "winner", "ct_clan", "t_clan", "killer_id")
-            if with_snapshots:
-                rows = rows.join(self.snapshots.drop("ct_speed", "t_speed"), ["demo", "seq"], "left")
+        if snapshots not in self._facts:
+            rows = self.unique(tuple(k for k in ROUND_KINDS if k != TICK)).select(
+                "demo", "seq", "kind", "winner", "ct_clan", "t_clan", "killer_id")
+            own = tuple(k for k in snapshots if k != TICK)
+            if own:
+                sums = snapshot_sums(self.unique(own), self.raw_states).drop("ct_speed", "t_speed")
+                rows = rows.join(sums, ["demo", "seq"], "left")
             else:
-                rows = rows.withColumns({c: F.lit(None).cast("long") for c in SNAPSHOT_FIGURES})
-            facts = self.live(rows)
-            if with_snapshots:
-                ticks = self.unique((TICK,)).select("demo", "seq").join(
-                    self.snapshots.select("demo", "seq", "ct_speed", "t_speed"), ["demo", "seq"], "left")
+                rows = rows.withColumns({c: F.lit(None).cast("long") for c in SNAPSHOT_FIGURES}
+                                        | {c: F.lit(None).cast("string") for c in ("ct_kit", "t_kit")})
+            facts = self.live(rows).withColumns({c: F.lit(None).cast("double") for c in ("ct_speed", "t_speed")})
+            if TICK in snapshots:
+                ticks = snapshot_sums(self.unique((TICK,)), self.raw_states).select("demo", "seq", "ct_speed", "t_speed")
                 sums = self.live(ticks).where(F.col("target").isNotNull()).groupBy("demo", "epoch", "target").agg(
                     F.sum("ct_speed").alias("ct_speed"), F.sum("t_speed").alias("t_speed"),
                     F.max("round_index").alias("round_index"), F.max("segment").alias("segment"),
                 ).withColumns({"kind": F.lit(TICK_SUM), "seq": F.col("target")})
                 facts = facts.unionByName(sums, allowMissingColumns=True)
-            self.__dict__[key] = materialize(facts, "round-facts")
-        return self.__dict__[key]
+            self._facts[snapshots] = materialize(facts, "round-facts")
+        return self._facts[snapshots]
 
-    def _ends(self, with_snapshots: bool) -> DataFrame:
-        return self._round_rows(with_snapshots).where(F.col("kind") == ROUND_END).select(
+    def _ends(self, snapshots: tuple[str, ...]) -> DataFrame:
+        return self._round_rows(snapshots).where(F.col("kind") == ROUND_END).select(
             "demo", "seq", "epoch", "round_index", "winner", "ct_clan", "t_clan")
 
     @cached_property
     def round_ends(self) -> DataFrame:
         """Live round ends: demo, seq, epoch, round_index, winner and clans."""
-        return self._ends(False)
+        return self._ends(())
 
-    def _window_content(self, kinds: tuple[str, ...], with_snapshots: bool) -> DataFrame:
+    def _window_content(self, kinds: tuple[str, ...], snapshots: tuple[str, ...]) -> DataFrame:
         """Live rows of ``kinds`` that fall in some round window, with epoch and target."""
-        rows = self._round_rows(with_snapshots)
+        rows = self._round_rows(snapshots)
         return rows.where(F.col("kind").isin(*kinds) & F.col("target").isNotNull())
 
-    def _spread(self, increments: DataFrame, with_snapshots: bool = True) -> DataFrame:
+    def _spread(self, increments: DataFrame, snapshots: tuple[str, ...]) -> DataFrame:
         """Give increments keyed by (demo, epoch, target) to every round end of the epoch at or after target.
 
         Tallies reset at round start, not at round end, so a round end's window is
         every earlier event of its epoch. The join key (demo, epoch) holds the
         round ends of one epoch: one in a clean replay, a few where starts are missing.
         """
-        ends = self._ends(with_snapshots).select("demo", "epoch", F.col("seq").alias("end_seq"))
+        ends = self._ends(snapshots).select("demo", "epoch", F.col("seq").alias("end_seq"))
         return increments.join(ends, ["demo", "epoch"]).where(F.col("target") <= F.col("end_seq"))
 
-    @cached_property
-    def _kill_leaders(self) -> DataFrame:
+    def _kill_leaders(self, snapshots: tuple[str, ...]) -> DataFrame:
         """Per round end with kills in its window: struct b = (n, killer_id) of the top fragger."""
-        snaps = self.raw_states is not None
-        kills = self._window_content((KILL,), snaps).where(F.col("killer_id").isNotNull())
+        kills = self._window_content((KILL,), snapshots).where(F.col("killer_id").isNotNull())
         per_player = kills.groupBy("demo", "epoch", "target", "killer_id").agg(F.count("*").alias("n"), F.min("seq").alias("first"))
-        totals = self._spread(per_player, snaps).groupBy("demo", "end_seq", "killer_id").agg(
+        totals = self._spread(per_player, snapshots).groupBy("demo", "end_seq", "killer_id").agg(
             F.sum("n").alias("n"), F.min("first").alias("first")
         )
         # Most kills first; among equals, the earliest first kill.
@@ -375,30 +371,29 @@ class Replays:
             F.max_by(F.struct("n", "killer_id"), F.struct("n", (-F.col("first")).alias("f"))).alias("b")
         )
 
-    @cached_property
-    def round_tallies(self) -> DataFrame:
+    def round_tallies(self, snapshots: tuple[str, ...] = SNAPSHOT_KINDS) -> DataFrame:
         """Per live round end: plants, defuses, summed speeds, freeze-end kits and the top fragger."""
         kind = F.col("kind")
-        content = self._window_content((PLANT, DEFUSE, TICK_SUM, FREEZE_END), True)
+        content = self._window_content((PLANT, DEFUSE, TICK_SUM, FREEZE_END), snapshots)
         increments = content.groupBy("demo", "epoch", "target").agg(
             F.count_if(kind == PLANT).alias("plants"), F.count_if(kind == DEFUSE).alias("defuses"),
             F.sum(F.when(kind == TICK_SUM, F.col("ct_speed"))).alias("ct_speed"),
             F.sum(F.when(kind == TICK_SUM, F.col("t_speed"))).alias("t_speed"),
             F.collect_list(F.when(kind == FREEZE_END, F.struct("seq", "ct_kit", "t_kit"))).alias("kits"),
         )
-        tallies = self._spread(increments).groupBy("demo", F.col("end_seq").alias("seq")).agg(
+        tallies = self._spread(increments, snapshots).groupBy("demo", F.col("end_seq").alias("seq")).agg(
             F.sum("plants").alias("plants"), F.sum("defuses").alias("defuses"),
             F.sum("ct_speed").alias("ct_speed"), F.sum("t_speed").alias("t_speed"),
             F.array_sort(F.flatten(F.collect_list("kits"))).alias("kits"),
         )
-        best = self._kill_leaders
+        best = self._kill_leaders(snapshots)
 
         def kit(side: str) -> Column:
             parts = F.filter(F.transform(F.col("kits"), lambda k: k[side]), lambda x: F.coalesce(x, F.lit("")) != "")
             return F.coalesce(F.array_join(parts, "-"), F.lit(""))
 
         tick_time = self.headers.select("demo", "tick_time")
-        joined = self._ends(True).select("demo", "seq").join(tallies, ["demo", "seq"], "left").join(
+        joined = self._ends(snapshots).select("demo", "seq").join(tallies, ["demo", "seq"], "left").join(
             best, ["demo", "seq"], "left").join(tick_time, "demo", "left")
         return joined.select(
             "demo", "seq",
@@ -412,45 +407,40 @@ class Replays:
 
     def bomb_counts(self) -> DataFrame:
         kind = F.col("kind")
-        content = self._window_content((PLANT, DEFUSE), False)
+        content = self._window_content((PLANT, DEFUSE), ())
         increments = content.groupBy("demo", "epoch", "target").agg(
             F.count_if(kind == PLANT).alias("plants"), F.count_if(kind == DEFUSE).alias("defuses")
         )
-        tallies = self._spread(increments, False).groupBy("demo", F.col("end_seq").alias("seq")).agg(
+        tallies = self._spread(increments, ()).groupBy("demo", F.col("end_seq").alias("seq")).agg(
             F.sum("plants").alias("plants"), F.sum("defuses").alias("defuses")
         )
-        return self._ends(False).join(tallies, ["demo", "seq"], "left").select(
+        return self._ends(()).join(tallies, ["demo", "seq"], "left").select(
             "demo", "seq", _as_int(F.col("plants")).alias("plants"), _as_int(F.col("defuses")).alias("defuses")
         )
 
     def top_fragger(self) -> DataFrame:
-        snaps = self.raw_states is not None
-        return self._ends(snaps).select("demo", "seq").join(self._kill_leaders, ["demo", "seq"], "left").select(
+        return self._ends(()).select("demo", "seq").join(self._kill_leaders(()), ["demo", "seq"], "left").select(
             "demo", "seq",
             F.coalesce(F.col("b.killer_id"), F.lit(0)).cast("bigint").alias("top_fragger_id"),
             _as_int(F.col("b.n")).alias("top_fragger_kills"),
         )
 
     def team_distance(self) -> DataFrame:
-        return self.round_tallies.select("demo", "seq", "ct_walk", "t_walk")
+        return self.round_tallies((TICK,)).select("demo", "seq", "ct_walk", "t_walk")
 
     def round_loadouts(self) -> DataFrame:
-        return self.round_tallies.select("demo", "seq", "ct_equipment", "t_equipment")
-
-    @cached_property
-    def round_state(self) -> DataFrame:
-        return self._round_state(with_snapshots=True)
+        return self.round_tallies((FREEZE_END,)).select("demo", "seq", "ct_equipment", "t_equipment")
 
-    def _round_state(self, with_snapshots: bool) -> DataFrame:
+    def round_state(self, snapshots: tuple[str, ...] = SNAPSHOT_KINDS) -> DataFrame:
         """Per live round end: values read at that moment and values carried from earlier events.
 
         Round-start values come from the round start that opened the epoch (an
         equi-join on epoch); freeze-end values from the latest freeze end before
         the round end, found with a running maximum over round indexes; the
-        half-time swap and the scores from running sums over round ends. Without
-        snapshots, every snapshot figure is 0.
+        half-time swap and the scores from running sums over round ends. Figures of
+        snapshot kinds that are not in ``snapshots`` are 0.
         """
-        facts = self._round_rows(with_snapshots)
+        facts = self._round_rows(snapshots)
         kind = F.col("kind")
         ends = facts.where(kind == ROUND_END).drop("ct_money", "t_money", "ct_saved", "t_saved", "ct_equip", "t_equip")
         starts = facts.where(kind == ROUND_START).select(
@@ -503,27 +493,27 @@ class Replays:
         ).withColumn("round_number", F.col("ct_score") + F.col("t_score"))
 
     def start_money(self) -> DataFrame:
-        return self.round_state.select("demo", "seq", "ct_start_money", "t_start_money")
+        return self.round_state((ROUND_START,)).select("demo", "seq", "ct_start_money", "t_start_money")
 
     def saved_equipment(self) -> DataFrame:
-        return self.round_state.select("demo", "seq", "ct_saved", "t_saved")
+        return self.round_state((ROUND_START,)).select("demo", "seq", "ct_saved", "t_saved")
 
     def equipment_value(self) -> DataFrame:
-        return self.round_state.select("demo", "seq", "ct_equip_value", "t_equip_value")
+        return self.round_state((FREEZE_END,)).select("demo", "seq", "ct_equip_value", "t_equip_value")
 
     def survivors(self) -> DataFrame:
-        return self.round_state.select("demo", "seq", "ct_survivors", "t_survivors")
+        return self.round_state((ROUND_END,)).select("demo", "seq", "ct_survivors", "t_survivors")
 
     def team_kda(self) -> DataFrame:
-        return self.round_state.select("demo", "seq", "ct_kills", "t_kills", "ct_deaths", "t_deaths", "ct_assists", "t_assists")
+        return self.round_state((ROUND_END,)).select("demo", "seq", "ct_kills", "t_kills", "ct_deaths", "t_deaths", "ct_assists", "t_assists")
 
     def running_score(self) -> DataFrame:
-        return self._round_state(with_snapshots=False).select("demo", "seq", "round_number", "ct_score", "t_score")
+        return self.round_state(()).select("demo", "seq", "round_number", "ct_score", "t_score")
 
     def round_results(self) -> DataFrame:
         """The 29-column round record at every live round end."""
         headers = self.headers.select("demo", "map")
-        joined = self.round_state.join(self.round_tallies, ["demo", "seq"]).join(headers, "demo", "left")
+        joined = self.round_state().join(self.round_tallies(), ["demo", "seq"]).join(headers, "demo", "left")
         return joined.withColumnRenamed("winner", "winning_faction").select(*ROUND_COLUMNS)
 
     # -- per-match outputs ----------------------------------------------------------
