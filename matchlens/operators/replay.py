@@ -266,11 +266,15 @@ class Replays:
     def _with_map(self, df: DataFrame) -> DataFrame:
         return df.join(self.headers.select("demo", "map"), "demo", "left")
 
-    def extract_kills(self) -> DataFrame:
-        """One record per live kill with killer, victim and weapon present."""
-        kills = self.unique((KILL,)).where(
+    def complete_kills(self) -> DataFrame:
+        """Kill events with killer, victim and weapon present."""
+        return self.unique((KILL,)).where(
             F.col("killer_id").isNotNull() & F.col("victim_id").isNotNull() & F.col("weapon").isNotNull()
         )
+
+    def extract_kills(self) -> DataFrame:
+        """One record per live kill with killer, victim and weapon present."""
+        kills = self.complete_kills()
         cols = ["killer_id", "killer_pos", "weapon", "headshot", "penetrated", "victim_id", "victim_pos"]
         live = self.live(kills.select("demo", "seq", *cols))
         return self._with_map(live).select("demo", "seq", "map", *cols)
@@ -290,9 +294,7 @@ class Replays:
             return F.concat(F.lit("<"), F.coalesce(F.col(f"{prefix}_name"), F.lit("")), F.lit("><"),
                             F.col(f"{prefix}_id").cast("string"), F.lit("><"), s, F.lit(">"))
 
-        kills = self.unique((KILL,)).where(
-            F.col("killer_id").isNotNull() & F.col("victim_id").isNotNull() & F.col("weapon").isNotNull()
-        )
+        kills = self.complete_kills()
         line = F.concat(
             player("killer"),
             F.when(F.col("assister_id").isNotNull(), F.concat(F.lit(" + "), player("assister"))).otherwise(""),
@@ -479,7 +481,7 @@ class Replays:
         }, bits=ROUND_BITS)
         zero = F.lit(0)
         return scored.select(
-            "demo", "seq", "epoch", "round_index", "winner", "ct_clan", "t_clan",
+            "demo", "seq", "epoch", "round_index", "winner", "ct_clan", "t_clan", "parity",
             F.coalesce(F.col("ct_start_money"), zero).alias("ct_start_money"),
             F.coalesce(F.col("t_start_money"), zero).alias("t_start_money"),
             F.coalesce(F.col("ct_saved_at_start"), zero).alias("ct_saved"),
@@ -516,6 +518,32 @@ class Replays:
         joined = self.round_state().join(self.round_tallies(), ["demo", "seq"]).join(headers, "demo", "left")
         return joined.withColumnRenamed("winner", "winning_faction").select(*ROUND_COLUMNS)
 
+    def clutch_rounds(self) -> DataFrame:
+        """Per player: rounds that their side won with them as its only survivor, and their kills in these rounds."""
+        ends = self.round_ends.where(F.col("winner").isin(CT, T)).select("demo", "seq", "epoch", "winner")
+        living = self.raw_states.join(ends, ["demo", "seq"]).dropDuplicates().where(F.col("alive") & (F.col("side") == F.col("winner")))
+        alone = living.groupBy("demo", "seq", "epoch").agg(F.count("*").alias("n"), F.max("player_id").alias("player_id")).where(
+            (F.col("n") == 1) & (F.col("player_id") != 0))
+        kills = self.live(self.complete_kills().select("demo", "seq", "killer_id")).select(
+            "demo", "epoch", F.col("killer_id").alias("player_id"), F.col("seq").alias("kill_seq"))
+        rounds = alone.join(kills, ["demo", "epoch", "player_id"], "left").groupBy("demo", "seq", "player_id").agg(
+            F.count_if(F.col("kill_seq") < F.col("seq")).alias("kills"))
+        return rounds.groupBy("player_id").agg(F.count("*").alias("clutches"), F.sum("kills").alias("kills"))
+
+    def economy_swing(self, full_buy: int = 20000) -> DataFrame:
+        """Per demo: how often a team that lost with equipment worth ``full_buy`` or more wins the next round."""
+        rounds = self.round_state((FREEZE_END,)).select("demo", "round_index", "winner", "ct_equip_value", "t_equip_value", "parity")
+        following = rounds.select("demo", (F.col("round_index") - 1).alias("round_index"),
+                                  F.col("winner").alias("next_winner"), F.col("parity").alias("next_parity"), F.lit(True).alias("followed"))
+        ct_won, t_won = F.col("winner") == CT, F.col("winner") == T
+        lost = F.col("followed") & ((ct_won & (F.col("t_equip_value") >= full_buy)) | (t_won & (F.col("ct_equip_value") >= full_buy)))
+        # The losing team plays on the winner's side of this round if sides were swapped in between.
+        decided = F.col("next_winner").isin(CT, T)
+        swing = lost & decided & ((F.col("next_winner") == F.col("winner")) == (F.col("next_parity") != F.col("parity")))
+        counted = rounds.join(following, ["demo", "round_index"], "left").groupBy("demo").agg(
+            F.count_if(lost).alias("full_buy_losses"), F.count_if(swing).alias("swings"))
+        return counted.withColumn("swing_pct", F.try_divide(F.col("swings") * 100.0, F.col("full_buy_losses")))
+
     # -- per-match outputs ----------------------------------------------------------
 
     def first_last_winner(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
@@ -10,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.economy import CT, T
+from matchlens.session import materialize
 from matchlens.sources.collection import ROUND, read_event_collection, records
 
 # Figures known before or during a round that do not encode its result.
 FEATURES = ("ctequipvalue", "tequipvalue", "ctstartmoney", "tstartmoney", "ctsaved", "tsaved", "ctwalk", "twalk")
 
+FOLDS = 5
+
 
 def round_features(collection: DataFrame) -> DataFrame:
-    """Decided rounds with numeric features, the label (1 when CT won) and a held-out flag by demo."""
+    """Decided rounds with numeric features, the label (1 when CT won) and the fold of the demo."""
     rounds = records(collection, ROUND).where(F.col("winningfaction").isin(CT, T))
     cols = [F.col(c).cast("double").alias(c) for c in FEATURES]
     diffs = [
@@ -27,8 +32,8 @@ def round_features(collection: DataFrame) -> DataFrame:
     return rounds.select(
         "doc_id", "demo", *cols, *diffs,
         (F.col("winningfaction") == CT).cast("double").alias("label"),
-        # Whole demos are held out, so no match is seen in both training and evaluation.
-        (F.pmod(F.hash("demo"), F.lit(5)) == 0).alias("held_out"),
+        # Whole demos share a fold, so no match is seen in both training and prediction.
+        F.pmod(F.hash("demo"), F.lit(FOLDS)).alias("fold"),
     )
 
 
@@ -44,15 +49,27 @@ def fit_predictor(train: DataFrame):
     ]).fit(train)
 
 
-def round_win_predictor(spark: SparkSession, folder: str) -> DataFrame:
-    """Predictions for held-out rounds: doc_id, actual winner, predicted winner and P(CT wins)."""
-    data = round_features(read_event_collection(spark, folder))
-    model = fit_predictor(data.where(~F.col("held_out")))
-    scored = model.transform(data.where(F.col("held_out")))
-    p_ct = F.get(vector_to_array(F.col("probability")), 1)
-    return scored.select(
+def predict_rounds(data: DataFrame) -> DataFrame:
+    """Every round's winner, predicted by a model of the other folds' demos.
+
+    Where no other fold has rounds to learn from, both sides are equally likely.
+    """
+    scored = []
+    for fold in range(FOLDS):
+        learnt, asked = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
+        if learnt.isEmpty():
+            scored.append(asked.withColumn("p_ct", F.lit(0.5)).select("doc_id", "label", "p_ct"))
+        else:
+            p_ct = F.get(vector_to_array(F.col("probability")), 1)
+            scored.append(fit_predictor(learnt).transform(asked).select("doc_id", "label", p_ct.alias("p_ct")))
+    return reduce(DataFrame.unionByName, scored).select(
         "doc_id",
         F.when(F.col("label") == 1.0, F.lit(CT)).otherwise(F.lit(T)).alias("winner"),
-        F.when(F.col("prediction") == 1.0, F.lit(CT)).otherwise(F.lit(T)).alias("predicted"),
-        p_ct.alias("p_ct"),
+        F.when(F.col("p_ct") > 0.5, F.lit(CT)).otherwise(F.lit(T)).alias("predicted"),
+        "p_ct",
     )
+
+
+def round_win_predictor(spark: SparkSession, folder: str) -> DataFrame:
+    """For every decided round: doc_id, actual winner, predicted winner and P(CT wins)."""
+    return predict_rounds(materialize(round_features(read_event_collection(spark, folder)), "round-features"))

@@ -90,6 +90,14 @@ def team_kda(spark: SparkSession, folder: str) -> DataFrame:
     return replays(spark, folder).team_kda()
 
 
+def clutch_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    return replays(spark, folder).clutch_rounds()
+
+
+def round_economy_swing(spark: SparkSession, folder: str, full_buy: int = 20000) -> DataFrame:
+    return replays(spark, folder).economy_swing(full_buy)
+
+
 def first_last_winner(spark: SparkSession, folder: str) -> DataFrame:
     return replays(spark, folder).first_last_winner()
 
@@ -144,12 +152,8 @@ def grenade_heat_zones(spark: SparkSession, folder: str, map_name: str = "de_dus
     return out
 
 
-def validate_game_events(spark: SparkSession, folder: str) -> DataFrame:
-    return game_event_issues(read_table(spark, folder, "game_events"), read_table(spark, folder, "demo_headers"))
-
-
-def quarantine_game_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write clean and quarantined events apart under ``out`` and return the issues."""
+def validate_game_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the issues found, the clean events and the quarantined ones apart under ``out``; return the issues."""
     out = out or new_output_path(spark, "event-quarantine")
     events = read_table(spark, folder, "game_events")
     issues = game_event_issues(events, read_table(spark, folder, "demo_headers"))
@@ -161,5 +165,12 @@ def quarantine_game_events(spark: SparkSession, folder: str, out: str | None = N
     return written
 
 
+def quarantine_game_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The events that validation sets apart from the clean ones."""
+    out = out or new_output_path(spark, "event-quarantine")
+    validate_game_events(spark, folder, out)
+    return spark.read.parquet(f"{out}/quarantine")
+
+
 def validate_player_states(spark: SparkSession, folder: str) -> DataFrame:
     return player_state_issues(read_table(spark, folder, "player_states"), read_table(spark, folder, "game_events"))

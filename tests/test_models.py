@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -105,10 +106,25 @@ def test_distinct_players_within_error(spark):
         assert abs(got[m]["players"] - n) <= (2 if n < 40 else 0.05 * n)
 
 
-def test_round_model_beats_majority_on_held_out_demos(spark):
-    path = folder("sf0.1")
-    scored = predict.round_win_predictor(spark, path).collect()
-    assert scored
+def test_every_decided_round_is_predicted_once(spark):
+    decided = read_event_collection(spark, folder("sf0.001")).where("event = 'roundResults' and winningfaction in ('CounterTerrorist', 'Terrorist')")
+    got = [r["doc_id"] for r in predict.round_win_predictor(spark, folder("sf0.001")).collect()]
+    assert sorted(got) == sorted(r["doc_id"] for r in decided.collect())
+
+
+def test_round_model_learns_a_known_signal(spark):
+    """Made-up rounds that the richer side wins nine times out of ten."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(600):
+        ct, t = rng.randrange(5000, 30000), rng.randrange(5000, 30000)
+        richer_wins = rng.random() < 0.9
+        winner = "CounterTerrorist" if (ct > t) == richer_wins else "Terrorist"
+        rows.append((str(i), f"demo{i % 40}", "roundResults", winner, ct, t, 800, 800, 0, 0, 6000.0, 6000.0))
+    schema = "doc_id string, demo string, event string, winningfaction string, " + ", ".join(f"{c} double" for c in predict.FEATURES)
+    rows = [(*r[:4], *map(float, r[4:])) for r in rows]
+    scored = predict.predict_rounds(predict.round_features(spark.createDataFrame(rows, schema)).cache()).collect()
+    assert len(scored) == 600
     accuracy = sum(r["winner"] == r["predicted"] for r in scored) / len(scored)
     majority = max(Counter(r["winner"] for r in scored).values()) / len(scored)
-    assert accuracy >= majority - 0.02
+    assert accuracy > majority + 0.2
