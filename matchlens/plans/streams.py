@@ -25,9 +25,11 @@ def _event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 
 def stream_round_results(spark: SparkSession, folder: str, out: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, ended: bool = True) -> DataFrame:
     """Run the round-record stream over the event files until drained, then return every round emitted.
 
+    Set ``ended`` to false if more files will follow: demos received in part then wait for the next run.
+
     Restarting with the same ``out`` resumes from its checkpoint: finished batches
     are not read again, and a batch cut short is replayed over its own staging.
     """
@@ -38,7 +40,8 @@ def stream_round_results(spark: SparkSession, folder: str, out: str | None = Non
     query = (events.writeStream.foreachBatch(rounds.handle).option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    rounds.flush()
+    if ended:
+        rounds.flush()
     return rounds.result(schema)
 
 

@@ -2,11 +2,11 @@
 
 Each micro-batch is staged durably, keyed by its batch id, so a replayed batch
 rewrites exactly what it wrote before. A demo's rounds are emitted when its
-``demo_end`` has arrived, or when the stream is drained. Rows of a demo that
-arrive after its rounds were emitted (late deliveries) make the demo emit again
-in that batch; every emission is appended once, and readers take each demo's
-latest emission, so the result always equals the batch extraction of all rows
-received.
+``demo_end`` has arrived, or when the caller declares the stream ended. Rows of a
+demo that arrive after its rounds were emitted (late deliveries) make the demo emit
+again in that batch. The written rounds are partitioned by demo, and an emission
+replaces its demos' partitions, so they never hold a round twice or one that is no
+longer live.
 
 Emitted demos are extracted by the same distributed batch plan as
 :class:`matchlens.operators.replay.Replays`, reading only their own staged events
@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.operators.replay import ROUND_COLUMNS, Replays
+from matchlens.sources.files import exists
 
 DEMO_BUCKETS = 64
-from matchlens.sources.files import exists
 
 
 def _bucket(demo: Column) -> Column:
@@ -74,10 +74,13 @@ class RoundStream:
         events = spark.read.parquet(f"{self.out}/_state/events").where(F.col("bucket").isin(buckets))
         events = events.where(F.col("batch") <= batch_id).join(demos, "demo", "left_semi").drop("bucket", "batch")
         replay = Replays(events, self.states.join(demos, "demo", "left_semi"), self.headers.join(demos, "demo", "left_semi"))
-        replay.round_results().write.mode("overwrite").parquet(f"{self.out}/rounds/{part}")
+        # A demo without rounds gets one row of nulls, so its earlier rounds are replaced too.
+        rounds = demos.join(replay.round_results(), "demo", "left").withColumn("demo_file", F.col("demo"))
+        rounds.repartition("demo_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "demo_file").parquet(f"{self.out}/rounds")
 
     def flush(self) -> None:
-        """The stream has been drained: emit every demo not emitted yet."""
+        """The stream has ended: emit every demo not emitted yet."""
         arrivals = self._read("arrivals")
         if arrivals is None:
             return
@@ -89,14 +92,8 @@ class RoundStream:
         self._emit(pending, last)
 
     def result(self, events_schema) -> DataFrame:
-        """Every demo's rounds from its latest emission."""
-        emitted = self._read("emitted")
-        if emitted is None:
-            empty = self.spark.createDataFrame([], events_schema)
-            return Replays(empty, self.states.limit(0), self.headers.limit(0)).round_results()
-        latest = emitted.groupBy("demo").agg(F.max("batch").alias("batch"))
+        """All rounds written so far."""
         if not exists(self.spark, f"{self.out}/rounds"):
             empty = self.spark.createDataFrame([], events_schema)
             return Replays(empty, self.states.limit(0), self.headers.limit(0)).round_results()
-        rounds = self.spark.read.parquet(f"{self.out}/rounds")
-        return rounds.join(latest, ["demo", "batch"], "left_semi").select(*ROUND_COLUMNS)
+        return self.spark.read.parquet(f"{self.out}/rounds").where(F.col("seq").isNotNull()).select(*ROUND_COLUMNS)

@@ -41,8 +41,10 @@ def test_round_stream_equals_batch_across_batches_and_restart(spark):
     add_chunk(target, chunks[0], 0)
     add_chunk(target, chunks[1], 1)
     # First run sees half of the files, one file per micro-batch; it then stops.
-    partial = stream_round_results(spark, target, out=out, max_files_per_trigger=1)
+    partial = stream_round_results(spark, target, out=out, max_files_per_trigger=1, ended=False)
     first = rows_of(partial)
+    received = spark.read.parquet(*chunks[:2])
+    assert {r[0] for r in first} <= {r["demo"] for r in received.where("kind = 'demo_end'").collect()}
     add_chunk(target, chunks[2], 2)
     add_chunk(target, chunks[3], 3)
     final = stream_round_results(spark, target, out=out, max_files_per_trigger=1)
@@ -51,6 +53,8 @@ def test_round_stream_equals_batch_across_batches_and_restart(spark):
     assert len(got) == len(set(got))
     assert len(first) <= len(got)
     assert sorted(got, key=repr) == want
+    # The written rounds themselves hold no earlier version of a demo.
+    assert spark.read.parquet(f"{out}/rounds").where("seq is not null").count() == len(want)
 
 
 def test_weapon_stream_equals_batch_after_restart(spark):
