@@ -7,8 +7,8 @@ document is read as overlapping passages, and every passage is a query:
 1. for each block of items, the sum of the highest weight that the block has for each of the
    passage's terms bounds the score of all its items, and most blocks end there;
 2. items of the blocks that are left are scored in full, and all at or above ``least_score`` are kept;
-3. a kept item counts as a leak if the words around the passage hold both its question and its
-   answer (its last line, or last sentence), but for a few edited words.
+3. a kept item counts as a leak if the words around the passage hold most of it, with both its question
+   and its answer (its last line, or last sentence), but for a few edited words.
 
 Passages are handled together as arrays, not one by one. The index is sent to all tasks. Its size
 is bounded: a large benchmark is cut into segments of ``SEGMENT_CHARS`` characters, and the
@@ -36,6 +36,8 @@ SEGMENT_CHARS = 4_000_000
 BLOCK_ITEMS = 16
 #: BM25: how soon repeats of a term stop counting, and how much an item's length counts.
 K1, B = 1.2, 0.75
+#: Words so far apart still count as neighbours, so that up to two edited words in a row part nobody.
+REACH = 3
 EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
@@ -57,15 +59,28 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (head, tail) if head else (tail, "")
 
 
-def overlap(part: list[str], around: list[str]) -> float:
-    """The share of the part's words that stand beside the same neighbour in ``around``."""
-    if not part:
-        return 1.0
-    if len(part) == 1:
-        return float(part[0] in around)
-    pairs = set(zip(around[:-1], around[1:], strict=True))
-    found = [pair in pairs for pair in zip(part[:-1], part[1:], strict=True)]
-    return sum(a or b for a, b in zip([False, *found], [*found, False], strict=True)) / len(part)
+def found_words(question: list[str], answer: list[str], around: list[str]) -> tuple[int, int]:
+    """How many words of the question and of the answer stand close to a neighbour of theirs in ``around``.
+
+    Neighbours are up to ``REACH`` words apart, so an edited word doesn't take those beside it along.
+    """
+    item = question + answer
+    pairs = {pair for apart in range(1, REACH + 1) for pair in zip(around, around[apart:], strict=False)}
+    found = [False] * len(item)
+    for apart in range(1, REACH + 1):
+        for i, pair in enumerate(zip(item, item[apart:], strict=False)):
+            if pair in pairs:
+                found[i] = found[i + apart] = True
+    # A single word has no neighbour of its own part, and its part may stand somewhere else.
+    for part, at in ((question, 0), (answer, len(question))):
+        if len(part) == 1:
+            found[at] = part[0] in around
+    return sum(found[: len(question)]), sum(found[len(question) :])
+
+
+def holds_most(found: int, n_words: int) -> bool:
+    """At least half of a part's words, or all but two: one or two edits can change all of a short answer."""
+    return 2 * found >= n_words or found >= n_words - 2
 
 
 def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -164,12 +179,15 @@ def _leaks(index: ItemIndex, texts: pa.Array, least_score: float, least_overlap:
     for start, document, item, score in zip(*index.retrieve(terms.astype(np.int64), begins, least_score), strict=True):
         a, b = max(begins[document], start - index.half), min(begins[document + 1], start + 3 * index.half)
         around = list(filter(None, words.slice(a, b - a).to_pylist()))
-        question, answer = (overlap(part, around) for part in index.parts[item])
-        if min(question, answer) >= least_overlap and score > best[document].get(item, {"score": -1})["score"]:
+        lengths = [len(part) for part in index.parts[item]]
+        found = found_words(*index.parts[item], around)
+        whole = sum(found) >= least_overlap * sum(lengths) and all(map(holds_most, found, lengths))
+        if whole and score > best[document].get(item, {"score": -1})["score"]:
+            question, answer = (n / of if of else 1.0 for n, of in zip(found, lengths, strict=True))
             best[document][item] = {
                 "item_id": index.item_ids[item], "score": float(score), "question_overlap": question, "answer_overlap": answer,
             }
-    return [[found[item] for item in sorted(found)] for found in best]
+    return [[leaks[item] for item in sorted(leaks)] for leaks in best]
 
 
 def item_segments(benchmark: DataFrame) -> Iterator[ItemIndex]:

@@ -114,6 +114,23 @@ def test_benchmark_items_are_found(spark, documents, nothing):
     assert decontamination.with_leaks(documents, benchmark).drop("leaks").columns == ["doc_id", "lang", "source", "score", "text"]
 
 
+def test_edited_benchmark_items_are_found(spark):
+    rng = random.Random(9)
+    items = [(i, sentence(rng, 28) + ".\n" + sentence(rng, 1 + i % 10)) for i in range(60)]
+    rows = []
+    for i, text in items:
+        words = re.split(r"(\s)", text)
+        for at in rng.sample(range(0, len(words), 2), 3):
+            words[at] = "edited"
+        rows.append((i, f"{sentence(rng, 60)} {''.join(words)} {sentence(rng, 60)}"))
+    # The last three words of an answer, and a question without its long answer.
+    rows.append((100, sentence(rng, 60) + " " + " ".join(items[7][1].split()[:-3]) + " edited edited edited " + sentence(rng, 60)))
+    rows.append((101, sentence(rng, 60) + " " + items[9][1].split("\n")[0] + " " + sentence(rng, 60)))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((i, i) for i in range(60)), (100, 7)]
+
+
 def test_quality_of_held_out_documents(spark, documents, nothing):
     rng = random.Random(2)
     good = [(i, "\n".join(sentence(rng, 12) for _ in range(6)), 1) for i in range(150)]
