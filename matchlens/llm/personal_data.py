@@ -45,6 +45,17 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: How many characters an account number has, by country.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 LOCAL_PHONE = re.compile(r"(?<![0-9+().-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9.-])")
 
 
@@ -75,6 +86,28 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _account_end(run: str) -> int:
+    """Where the account number at the start of a run of capitals and digits ends, or 0 if there is none.
+
+    Words after the number can look like more of it. The country tells its length; without a known
+    one, the longest that passes the check counts.
+    """
+    lengths = {end: end - run.count(" ", 0, end) for end in [len(run), *(i for i in range(len(run) - 1, 0, -1) if run[i] == " ")]}
+    known = ACCOUNT_LENGTHS.get(run[:2])
+    likely = [end for end, length in lengths.items() if length == known or (known is None and 15 <= length <= 34)]
+    return next((end for end in [*likely, len(run)] if lengths[end] >= 15 and passes_mod97(run[:end].replace(" ", ""))), 0)
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """After a run without a number, the next one may begin at any later word of it."""
+    m = IBAN.search(text)
+    while m:
+        end = _account_end(m[0])
+        if end:
+            yield m.start(), m.start() + end
+        m = IBAN.search(text, m.start() + (end or 4))
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -93,10 +126,7 @@ def find_spans(text: str) -> list[tuple[int, int, int, float]]:
         for m in PHONE.finditer(text):
             if 10 <= len(_digits(m[0])) <= 15:
                 found.append((m.start(), m.end(), 3))
-    for m in IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and passes_mod97(account):
-            found.append((m.start(), m.end(), 4))
+    found += [(s, e, 4) for s, e in _accounts(text)]
     for m in LOCAL_PHONE.finditer(text):
         found.append((m.start(), m.end(), 5))
     scored = []

@@ -188,6 +188,15 @@ def test_personal_data_patterns():
         assert len(personal_data.find_spans(long)) <= 25_000
 
 
+@pytest.mark.parametrize("after", ["", " BIC COBADEFFXXX", " EUR 250", " 12 May", " Bitte", " GB82 WEST 1234 5698 7654 32 OK"])
+def test_account_numbers_end_before_other_words(after):
+    # Published sample numbers, not real accounts.
+    for before in ("", "NR", "ID42 ", "AB12 CD34 "):
+        text = f"{before} DE89 3704 0044 0532 0130 00{after}"
+        found = [text[s:e] for s, e, k, _ in personal_data.find_spans(text) if k == 4]
+        assert found == ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"][: 1 + ("GB" in after)]
+
+
 def test_personal_data_against_plain_patterns(documents):
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for text in ("a@b.c_d@e.f x@y z@w.q.", "@@a@b.c@d.e", "..a@-.-", "a@b..c d@e.f@g.h"):
