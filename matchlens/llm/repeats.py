@@ -9,7 +9,9 @@ smaller doc_id. Finding those strings takes three steps:
 2. The windows of the other anchors are gathered by anchor. In each group a suffix order and the
    Burrows-Wheeler relation between neighbouring suffixes give the common prefixes of adjacent
    suffixes by increasing length: strings of length L + 1 are those of length L, extended by one byte to
-   the left. The expansion stops at ``least``; what still stands together then is equal.
+   the left. The expansion stops at ``least``; what still stands together then is equal. An anchor at the
+   edge of a passage that very many documents share has other surroundings in each of them: such groups
+   are cut into single windows, which are dealt out by their own hashes.
 3. Each document collects which of its windows were found, and is cut.
 
 Whole copies of an earlier document are recognised by their digest and take no part in step 2.
@@ -36,6 +38,8 @@ from matchlens.session import materialize
 ANCHOR_BYTES = 16
 #: One group of anchors is meant to hold the surroundings of so many characters of the corpus.
 GROUP_CHARS = 2_000_000
+#: Groups with more distinct surroundings than about so many would need too much memory in one task.
+MOST_CONTEXTS = 1 << 16
 CODES = np.random.default_rng(23).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -183,6 +187,20 @@ def salts(codes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return out
 
 
+def first_holders_by_window(distinct: DataFrame, least: int) -> DataFrame:
+    """Like ``first_holders`` for contexts of any number: each window is compared by its hash, not in one group."""
+    hashes = F.expr(f"transform(sequence(1, octet_length(context) - {least - 1}), i -> xxhash64(part, substring(context, i, {least})))")
+    windows = distinct.select("context_id", "first", "last", F.posexplode(hashes).alias("place", "window"))
+    shared = windows.groupBy("window").agg(F.min("first").alias("earlier"), F.max("last").alias("latest")).filter("earlier < latest")
+    # Once written, the join can split a window that very many contexts hold.
+    earliest = materialize(shared.select("window", "earlier"), "shared-windows")
+    return (
+        windows.join(earliest, "window").filter("earlier < last")
+        .groupBy("context_id", "earlier").agg(F.expr("bit_or(shiftleft(1L, place))").alias("bits"))
+        .select("context_id", "earlier", "bits")
+    )
+
+
 def remove_repeats(documents: DataFrame, least: int = 50) -> DataFrame:
     """A row for each document: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
     if not ANCHOR_BYTES < least <= ANCHOR_BYTES + 62:
@@ -248,7 +266,12 @@ def remove_repeats(documents: DataFrame, least: int = 50) -> DataFrame:
 
     # However many documents share a context, its group sees it once.
     distinct = around.groupBy("context_id", "part", "context").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    held = distinct.groupBy("part").applyInArrow(search, "context_id long, earlier long, bits long")
+    n_contexts = F.approx_count_distinct("context_id", 0.2)
+    crowded = [row.part for row in around.groupBy("part").agg(n_contexts.alias("n")).filter(F.col("n") > MOST_CONTEXTS).collect()]
+    is_crowded = F.col("part").isin(crowded)
+    held = distinct.filter(~is_crowded).groupBy("part").applyInArrow(search, "context_id long, earlier long, bits long")
+    if crowded:
+        held = held.union(first_holders_by_window(distinct.filter(is_crowded), least))
     found = around.select("doc_id", "version", "at", "context_id").join(held, "context_id")
     marks = found.filter("earlier < doc_id").groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "bits")).alias("marks"))
 

@@ -243,9 +243,10 @@ def test_mix_meets_its_targets(spark, documents, nothing):
     assert mixing.draw_mix(nothing, [3, 1, 2]).count() == 0
 
 
-def test_repeated_strings_match_every_window(documents, nothing):
+def without_repeats(rows: list[tuple]) -> dict[int, tuple]:
+    """By comparing every window of 50 bytes."""
     seen, want = set(), {}
-    for doc_id, text, *_ in sorted(odd_rows()):
+    for doc_id, text, *_ in sorted(rows):
         data = (text or "").encode()
         gone = bytearray(len(data))
         windows = [data[i : i + 50] for i in range(len(data) - 49)]
@@ -255,6 +256,27 @@ def test_repeated_strings_match_every_window(documents, nothing):
         seen.update(windows)
         left = bytes(b for b, g in zip(data, gone, strict=True) if not g)
         want[doc_id] = (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(left).hexdigest())
+    return want
+
+
+def test_repeated_strings_match_every_window(documents, nothing):
     got = repeats.remove_repeats(documents).collect()
-    assert {r.doc_id: tuple(r)[1:] for r in got} == want
+    assert {r.doc_id: tuple(r)[1:] for r in got} == without_repeats(odd_rows())
     assert repeats.remove_repeats(nothing).count() == 0
+
+
+def test_a_passage_of_many_documents_does_not_fill_one_group(spark, monkeypatch):
+    rng = random.Random(12)
+    passage = sentence(rng, 30)
+    rows = [(i, f"{sentence(rng, 12)} {passage} {sentence(rng, 12)}") for i in range(400)]
+    search = repeats.first_holders
+
+    def search_few(contexts, *others):
+        assert len(contexts) <= 100
+        return search(contexts, *others)
+
+    monkeypatch.setattr(repeats, "first_holders", search_few)
+    monkeypatch.setattr(repeats, "GROUP_CHARS", 4000)
+    monkeypatch.setattr(repeats, "MOST_CONTEXTS", 50, raising=False)
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == without_repeats(rows)
