@@ -22,10 +22,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share at least 80 % of their five-word n-grams, directly or through others, keep the first."""
-    groups = near_duplicates.group_near_duplicates(docs, n=5, percent=80)
-    others = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Of documents that share at least 80 % of their five-word n-grams, directly or through others, keep the first.
+
+    Rows are told apart by id and text together, as an id may be missing or stand for several texts.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicates.group_near_duplicates(docs.select(row.alias("doc_id"), "text"), n=5, percent=80)
+    components = groups.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("component_id"))
+    ids = docs.groupBy(row.alias("row")).agg(F.min("doc_id").alias("doc_id"))
+    members = materialize(ids.join(components, "row"), "near-duplicate-rows")
+    in_order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    firsts = members.groupBy("component_id").agg(F.min(in_order)["row"].alias("row"))
+    others = members.join(firsts, "row", "left_anti").select(F.col("row").alias("other_row"))
+    return docs.join(others, row == F.col("other_row"), "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from matchlens.llm import chat, decontamination, fingerprints, mixing, near_duplicates, personal_data
 from matchlens.llm import quality, repeats, token_counts, token_files
 from matchlens.session import new_output_path
@@ -172,6 +173,17 @@ def test_near_duplicates_match_all_pairs(spark, nothing, n, percent):
     assert near_duplicates.group_near_duplicates(nothing, n, percent).count() == 0
 
 
+def test_one_of_near_duplicates_stays_whatever_its_id(spark):
+    rng = random.Random(13)
+    a, b, c, d = (sentence(rng, 80) for _ in range(4))
+    rows = [(None, a), (None, a + " end"), (None, a), (3, b), (3, c), (2, b + " end"), (None, d), (9, d + " end"), (7, d + " last"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert len([r for r in kept if r in rows[:2]]) == 1
+    assert sorted(r for r in kept if r[0] is not None) == [(2, b + " end"), (3, c), (5, None), (7, d + " last")]
+    assert len(kept) == 5
+
+
 def test_personal_data_patterns():
     text = (
         "me@x.org, a@b, 10.0.0.256 or 1.2.3.4.5; 4111 1111 1111 1111 but 4111111111111112, "
