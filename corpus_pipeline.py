@@ -44,8 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and thin out documents so that the sources reach their target weights."""
-    return mixing.mixed_documents(docs, mixing.draw_mix(docs, jobs.SOURCE_WEIGHTS))
+    """Repeat and thin out documents so that the sources reach their target weights; none is cut."""
+    return mixing.mixed_documents(docs, mixing.draw_mix(docs, jobs.SOURCE_WEIGHTS, whole_documents=True))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

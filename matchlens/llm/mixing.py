@@ -7,7 +7,8 @@ A mix is drawn in three steps, all of them DataFrame operations:
 2. the budget is cut into equal blocks of words, and whole blocks go to sources, then
    to the shards of a source, by highest quotients ``weight / (2k - 1)``;
 3. each shard lays its documents out in a seeded order and takes as many blocks as its
-   quota says, from the start and round again. At most one document of a shard is cut.
+   quota says, from the start and round again. At most one document of a shard is cut, or
+   rounded to all or nothing if documents are to stay whole.
 
 Only sizes are shuffled; texts stay where they are. A source is split into shards of a
 bounded number of words, so a source that holds a third of all rows is many small groups.
@@ -103,12 +104,14 @@ def draw_mix(
     block_words: int = 64,
     shard_words: int = 1 << 18,
     seed: int = 17,
+    whole_documents: bool = False,
 ) -> DataFrame:
     """What the mix takes of each document.
 
     ``weights`` go to the sources in code-point order, null last, and repeat. Returns doc_id,
     source, size, source_size, target (of the source), taken (words, repeats counted), and
-    ``whole`` and ``part``: so many whole copies plus the first ``part`` words of one more.
+    ``whole`` and ``part``: so many whole copies plus the first ``part`` words of one more. With
+    ``whole_documents`` that is all of its words or none, whichever is nearer.
     """
     sizes = materialize(
         documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "document-sizes"
@@ -151,10 +154,13 @@ def draw_mix(
     begins = F.sum("size").over(seeded.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     placed = same(laid_out.withColumn("begins", begins), quotas, "source", "shard")
     blocks = F.greatest(F.lit(1), F.col("blocks"))
+    part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("until") - F.col("begins")))
+    if whole_documents:
+        part = F.when(2 * part >= F.col("size"), F.col("size")).otherwise(F.lit(0))
     return (
         placed.withColumn("whole", F.floor(F.col("quota") / blocks))
         .withColumn("until", F.floor((F.col("quota") % blocks) * F.col("shard_size") / blocks))
-        .withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), F.col("until") - F.col("begins"))))
+        .withColumn("part", part)
         .select(
             "doc_id", "source", "size", "source_size", "target",
             (F.col("whole") * F.col("size") + F.col("part")).cast("long").alias("taken"),

@@ -255,6 +255,15 @@ def test_mix_meets_its_targets(spark, documents, nothing):
     assert mixing.draw_mix(nothing, [3, 1, 2]).count() == 0
 
 
+def test_a_mix_for_training_has_whole_documents_only(spark):
+    rng = random.Random(15)
+    rows = [(i, sentence(rng, rng.randrange(1, 300)), "en", f"s{i % 3}", 0.0) for i in range(300)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {r.text for r in mixed} <= {r[1] for r in rows}
+    n_words = sum(len(r[1].split()) for r in rows)
+    assert sum(len(r.text.split()) for r in mixed) == pytest.approx(1.5 * n_words, rel=0.02)
+
+
 def without_repeats(rows: list[tuple]) -> dict[int, tuple]:
     """By comparing every window of 50 bytes."""
     seen, want = set(), {}
