@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlens.llm import decontamination, fingerprints, mixing, near_duplicates, personal_data, quality, repeats, token_counts, token_files
-from matchlens.session import new_output_path
+from matchlens.llm import clustering, decontamination, embedding_duplicates, fingerprints, mixing, near_duplicates, personal_data, quality, repeats, token_counts, token_files
+from matchlens.session import materialize, new_output_path
 from matchlens.sources.tables import read_table
 
 #: The end id that goes after every document in token files.
@@ -90,3 +90,20 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 50 bytes that an earlier one has."""
     return repeats.remove_repeats(read_table(spark, folder, "documents"), least=50)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding after ten rounds of k-means with eight centroids, and how tight the clusters are."""
+    vectors = clustering.cluster_vectors(read_table(spark, folder, "embeddings"), k=8, rounds=10, dimensions=64)
+    clusters = materialize(vectors, "vector-clusters")
+    # One row per cluster.
+    sums = clusters.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"), F.first("centroid").alias("c"))
+    sums = sums.withColumn("inertia", F.try_sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    digest = F.sha2(F.array_join("c", ",").cast("binary"), 256)
+    return clusters.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def embedding_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that lie within a cosine of 0.95 of each other, directly or through others."""
+    return embedding_duplicates.group_similar_vectors(read_table(spark, folder, "embeddings"), cosine=0.95)
