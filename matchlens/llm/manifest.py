@@ -66,7 +66,8 @@ def build_manifest(rows: DataFrame, group: str, order: str, leaf: str = "leaf")
     # A null group becomes '', which sorts before all others.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     leaves = kept.select(F.struct(*kept.columns).alias("item"), tree.alias("tree"), F.col(order).alias("place"), F.col(leaf).alias("digest"))
-    in_groups = _sweep_up(_number(leaves))
+    # Sorting over all tasks reads its input twice; rows should not be hashed twice for it.
+    in_groups = _sweep_up(_number(materialize(leaves, "leaves")))
     subroots = in_groups[-1].select("digest", F.col("tree").alias("item"), F.col("tree").alias("place"), F.lit("").alias("tree"))
     over_groups = _sweep_up(_number(subroots))
     root = over_groups[-1]
