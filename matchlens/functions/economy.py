@@ -20,7 +20,7 @@ def economy_class(winner: Column, ct_value: Column, t_value: Column, gap: int =
     ct, t = ct_value.cast("bigint"), t_value.cast("bigint")
     richer_won = ((ct > t) & (winner == CT)) | ((t > ct) & (winner == T))
     return (
-        F.when(~winner.isin(CT, T) | ct.isNull() | t.isNull(), F.lit(None).cast("string"))
+        F.when(~F.coalesce(winner.isin(CT, T), F.lit(False)) | ct.isNull() | t.isNull(), F.lit(None).cast("string"))
         .when(F.abs(ct - t) <= gap, F.lit(EQUAL))
         .when(richer_won, F.lit(HIGH))
         .otherwise(F.lit(LOW))

@@ -48,6 +48,22 @@ def winning_baskets(collection: DataFrame, legacy: bool = False) -> DataFrame:
     return won.where(keep).select("doc_id", F.lit(0).alias("player"), basket(first).alias("items"))
 
 
+def equipment_win_rate(collection: DataFrame) -> DataFrame:
+    """How often players who carry an item win the round, over both sides of every decided round.
+
+    Players' items are those of :func:`winning_baskets`.
+    """
+    winner = F.col("winningfaction")
+    sides = records(collection, ROUND).where(winner.isin(CT, T)).select(F.explode(F.array(
+        F.struct(F.col("ctequipment").alias("eq"), (winner == CT).alias("won")),
+        F.struct(F.col("tequipment").alias("eq"), (winner == T).alias("won")),
+    )).alias("s")).select("s.*")
+    players = sides.select("won", F.explode(player_pieces(F.col("eq"))).alias("piece"))
+    items = players.select("won", F.explode(basket(F.col("piece"))).alias("item"))
+    rates = items.groupBy("item").agg(F.count("*").alias("players"), F.count_if("won").alias("wins"))
+    return rates.withColumn("win_pct", F.col("wins") * 100.0 / F.col("players"))
+
+
 def winning_patterns(baskets: DataFrame, min_support: float = 0.1, num_partitions: int | None = None) -> DataFrame:
     """Itemsets found in at least ``ceil(min_support * baskets)`` baskets, most frequent first.
 

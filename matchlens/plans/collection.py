@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators import analyses, mining, spatial
+from matchlens.operators import analyses, duplicates, mining, spatial
+from matchlens.session import materialize, new_output_path
 from matchlens.sources import collection as docs
 from matchlens.sources.tables import read_table
 
@@ -144,6 +145,11 @@ def winning_baskets_legacy(spark: SparkSession, folder: str) -> DataFrame:
     return mining.winning_baskets(_docs(spark, folder), legacy=True)
 
 
+def equipment_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rounds won by the players who carried each item."""
+    return mining.equipment_win_rate(_docs(spark, folder))
+
+
 def winning_patterns(spark: SparkSession, folder: str, min_support: float = DEFAULT_MIN_SUPPORT,
                      num_partitions: int | None = None) -> DataFrame:
     return mining.winning_patterns(mining.winning_baskets(_docs(spark, folder)), min_support, num_partitions)
@@ -157,3 +163,17 @@ def winning_patterns_legacy(spark: SparkSession, folder: str, min_support: float
 def read_event_collection(spark: SparkSession, folder: str) -> DataFrame:
     """The whole record collection as one typed table."""
     return _docs(spark, folder)
+
+
+def deduplicate_collection(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Clean the collection of records that were loaded twice and return what is kept.
+
+    The documents kept go to ``out/event_docs.parquet`` with their bodies unchanged, so ``out`` can be
+    read like any folder of tables; the others go to ``out/removed_docs.parquet``.
+    """
+    out = out or new_output_path(spark, "clean-collection")
+    kept = materialize(duplicates.distinct_records(_docs(spark, folder)), "kept-records")
+    documents = read_table(spark, folder, "event_docs")
+    documents.join(kept, "doc_id", "left_semi").write.mode("overwrite").parquet(f"{out}/event_docs.parquet")
+    documents.join(kept, "doc_id", "left_anti").write.mode("overwrite").parquet(f"{out}/removed_docs.parquet")
+    return kept

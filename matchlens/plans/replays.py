@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.operators import clans, players
 from matchlens.operators.quality import game_event_issues, player_state_issues, split_game_events
 from matchlens.operators.replay import GRENADE_TAGS, Replays
 from matchlens.operators.spatial import kmeans_centres
@@ -174,3 +175,18 @@ def quarantine_game_events(spark: SparkSession, folder: str, out: str | None = N
 
 def validate_player_states(spark: SparkSession, folder: str) -> DataFrame:
     return player_state_issues(read_table(spark, folder, "player_states"), read_table(spark, folder, "game_events"))
+
+
+def player_kast(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rounds in which each player had a kill or assist, survived or was traded."""
+    return players.player_kast(replays(spark, folder))
+
+
+def player_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Players rated by whom they beat in duels."""
+    return players.player_ratings(players.duels(replays(spark, folder)))
+
+
+def clan_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches and rounds won and lost per clan."""
+    return clans.clan_standings(replays(spark, folder))
