@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 #: Odd numbers, so that multiplying by them can be undone among 64-bit integers.
@@ -18,16 +20,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-_POWERS: dict[np.uint64, np.ndarray] = {}
+#: Longer lists of powers are made anew each time, as a worker would keep their memory.
+KEPT_POWERS = 1 << 21
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    """``base`` to the power of 0 to n - 1; the longest list so far is kept."""
-    if len(_POWERS.get(base, ())) < n:
-        steps = np.full(n, base, np.uint64)
-        steps[:1] = 1
-        _POWERS[base] = np.multiply.accumulate(steps)
-    return _POWERS.get(base, np.zeros(0, np.uint64))[:n]
+    """``base`` to the power of 0 to n - 1."""
+    return _kept_powers(base)[:n] if n <= KEPT_POWERS else _powers(base, n)
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
+@lru_cache(maxsize=4)
+def _kept_powers(base: np.uint64) -> np.ndarray:
+    return _powers(base, KEPT_POWERS)
 
 
 def word_codes(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -35,6 +35,8 @@ PACKS = {
     8: (7, 8), 9: (6, 10), 10: (5, 12), 11: (4, 15), 12: (3, 20), 13: (2, 30), 14: (1, 60),
 }
 COUNTS = np.array([1, *[PACKS[s][0] for s in sorted(PACKS)], 1])
+#: The first id that is too wide for each pack.
+LIMITS = np.array([1 << PACKS[s][1] for s in sorted(PACKS)], np.uint64)
 BLOCK = 256
 
 FILE_SCHEMA = (
@@ -50,15 +52,18 @@ def pack(ids: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     block. Returns the words and the first word of each block (one entry more than blocks).
     """
     n_ids, chosen = len(ids), np.zeros(len(ids), np.int8)
-    room = np.repeat(begins[1:], np.diff(begins)) - np.arange(n_ids)
+    room = np.minimum(np.repeat(begins[1:], np.diff(begins)) - np.arange(n_ids), 60).astype(np.uint8)
+    # How many packs are too narrow for an id, and the most of any id from a place to ``reach`` places on.
+    narrow = np.searchsorted(LIMITS, ids, side="right").astype(np.uint8)
+    most, reach = narrow, 1
     for selector in sorted(PACKS, key=lambda s: PACKS[s][0]):
-        n, bits = PACKS[selector]
+        n = PACKS[selector][0]
         if n > n_ids:
-            continue
-        # the count of ids that are too wide is the same at both ends of a run that fits
-        wide = ids >= 1 << bits if bits < 8 * ids.itemsize else np.zeros(n_ids, bool)
-        before = np.concatenate(([0], np.cumsum(wide, dtype=np.int32)))
-        chosen[: n_ids - n + 1][(before[n:] == before[:-n]) & (room[: n_ids - n + 1] >= n)] = selector
+            break
+        while reach < n:
+            step = min(reach, n - reach)
+            most, reach = np.maximum(most[:-step], most[step:]), reach + step
+        np.copyto(chosen[: len(most)], selector, where=(most < selector) & (room[: len(most)] >= n))
     at, end = begins[:-1].copy(), begins[1:]
     open_ = np.flatnonzero(at < end)
     steps = []
@@ -113,11 +118,15 @@ def code_documents(ids: np.ndarray, ends: np.ndarray) -> tuple[list[bytes], list
     )
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
-    """Encode every document, append ``end_id``, and write the token files to the new folder ``path``."""
+def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int, marks_as_text: bool = False) -> None:
+    """Encode every document, append ``end_id``, and write the token files to the new folder ``path``.
+
+    The string of a special token inside a text gives that token's id, as in the tokenizers library, or
+    those of ordinary text with ``marks_as_text``.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shard, before = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        words, shard, before = word_tokenizer(tokenizer, marks_as_text), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in small_batches(batches, 1):
             coded = [ids + end for ids in words.encode(batch.column(1).to_pylist())]

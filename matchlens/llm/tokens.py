@@ -28,20 +28,24 @@ CLOSED = frozenset(string.ascii_letters + string.digits)
 class WordTokenizer:
     """Encodes texts to the little-endian 32-bit ids that the tokenizer file gives.
 
-    Strings of special tokens inside a text count as ordinary text. At most ``most_words``
+    Strings of special tokens inside a text count as ordinary text with ``marks_as_text``; otherwise a text
+    that holds one is encoded as a whole. At most ``most_words``
     pieces are remembered, none longer than 64 characters; that bounds a worker's memory.
     """
 
-    def __init__(self, path: str, most_words: int = 800_000):
+    def __init__(self, path: str, marks_as_text: bool = True, most_words: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = marks_as_text
+        added = [] if marks_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marked = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
         self.sizes = self._token_bytes()
         self.marks = dict(zip(".,", self._encode_pieces([".", ","]), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        pieces = [PIECE.findall(text or "") for text in texts]
+        marked = [bool(text) and self.marked.search(text) is not None for text in texts]
+        pieces = [[] if whole else PIECE.findall(text or "") for text, whole in zip(texts, marked, strict=True)]
         if len(self.known) > self.most_words:
             self.known.clear()
         known, long = self.known, {}
@@ -54,7 +58,10 @@ class WordTokenizer:
             known = {**known, **long}
         for piece in closed:
             known[piece] = known[piece[:-1]] + self.marks[piece[-1]]
-        return [b"".join(map(known.__getitem__, own)) for own in pieces]
+        coded = [b"".join(map(known.__getitem__, own)) for own in pieces]
+        for i in np.flatnonzero(marked):
+            coded[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes()
+        return coded
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
         """Encode many pieces in few calls: lay them out as running text and cut the ids by their bytes.
@@ -87,6 +94,6 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, marks_as_text: bool = True) -> WordTokenizer:
     """The tokenizer of this worker process, with the words that its earlier tasks have seen."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, marks_as_text)

@@ -62,6 +62,17 @@ def test_token_files_round_trip(spark, documents, nothing):
     assert token_files.token_digests(spark, path).count() == 0
 
 
+def test_special_token_strings_count_as_the_tokenizer_says(spark):
+    """The texts hold the string of a special token, also next to blanks that it keeps apart from the words."""
+    library, mark = Tokenizer.from_file(TOKENIZER), "<|endoftext|>"
+    texts = [f"one  {mark}  two", mark, f"{mark}{mark} x", "no mark <|endoftext |>"]
+    path = new_output_path(spark, "tokens")
+    token_files.write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, TOKENIZER, 2)
+    got = {r.doc_id: r.ids for r in token_files.read_token_files(spark, path).collect()}
+    assert got == {i: [*library.encode(t, add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+    assert any(library.token_to_id(mark) in ids for ids in got.values())
+
+
 def test_packing_of_any_width():
     rng = np.random.default_rng(3)
     ids = rng.integers(0, 1 << 63, 4000, dtype=np.uint64) >> rng.integers(0, 63, 4000).astype(np.uint64)
