@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns what goes on; its result is written as
 Parquet and read again as the next stage's documents. All but the last return the columns of
-``documents``.
+``documents``, whatever their names. Null and empty texts go with the documents of poor quality if the
+model rejects them, are near duplicates of nothing, and hold no benchmark item; of repeated rows one
+stays. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -15,10 +17,20 @@ from matchlens.session import materialize
 from matchlens.sources.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all else as one column, so that no operator's result takes a column's name."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that ``packed`` was given."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the line-quality model rejects; it learns from the folder's labels."""
-    scored = quality.score_documents(docs, jobs.quality_model(spark, folder))
-    return scored.filter(F.col("score") >= jobs.LEAST_QUALITY).select(*docs.columns)
+    scored = quality.score_documents(packed(docs), jobs.quality_model(spark, folder))
+    return unpacked(scored.filter(F.col("score") >= jobs.LEAST_QUALITY), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +51,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark."""
-    searched = decontamination.with_leaks(docs, read_table(spark, folder, "benchmark"))
-    return searched.filter(F.size("leaks") == 0).select(*docs.columns)
+    searched = decontamination.with_leaks(packed(docs), read_table(spark, folder, "benchmark"))
+    return unpacked(searched.filter(F.size("leaks") == 0), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
