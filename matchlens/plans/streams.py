@@ -8,7 +8,7 @@ from matchlens.session import new_output_path
 from matchlens.sources.files import is_directory
 from matchlens.sources.tables import read_table
 from matchlens.streaming.rounds import RoundStream
-from matchlens.streaming.weapons import ROCKSDB_PROVIDER, weapon_kill_counts
+from matchlens.streaming.weapons import WeaponTotals, fresh_weapon_kills
 
 
 def _event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None):
@@ -47,16 +47,14 @@ def stream_round_results(spark: SparkSession, folder: str, out: str | None = Non
 
 def stream_weapon_kills(spark: SparkSession, folder: str, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep kills per weapon up to date as event files arrive; returns the counts once drained."""
+    """Keep kills per weapon up to date as event files arrive; returns the counts once drained.
+
+    Restarting with the same ``out`` goes on from its checkpoint.
+    """
     out = out or new_output_path(spark, "weapon-stream")
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     events, _ = _event_stream(spark, folder, max_files_per_trigger)
-
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        counts.write.mode("overwrite").parquet(f"{out}/counts")
-
-    query = (weapon_kill_counts(events).writeStream.outputMode("complete").foreachBatch(publish)
+    totals = WeaponTotals(spark, out)
+    query = (fresh_weapon_kills(events).writeStream.outputMode("append").foreachBatch(totals.add)
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema("weapon string, kills bigint").parquet(f"{out}/counts")
+    return totals.latest()

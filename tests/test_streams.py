@@ -65,6 +65,8 @@ def test_weapon_stream_equals_batch_after_restart(spark):
     stream_weapon_kills(spark, target, out=out, max_files_per_trigger=1)
     add_chunk(target, chunks[1], 1)
     add_chunk(target, chunks[2], 2)
+    # Everything once more: repeats count once however late they come.
+    add_chunk(target, chunks[0], 3)
     got = sorted(rows_of(stream_weapon_kills(spark, target, out=out, max_files_per_trigger=1)), key=repr)
     events = spark.read.parquet(f"{source}/game_events.parquet").where(
         (F.col("kind") == "player_killed") & F.col("killer_id").isNotNull() & F.col("victim_id").isNotNull() & F.col("weapon").isNotNull()
