@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -102,8 +104,8 @@ def _assign_fitted(points: DataFrame, centres: list[tuple[int, float, float, flo
 def assign_points(points: DataFrame, centres: DataFrame) -> DataFrame:
     """``doc_id``, ``zone`` and ``dist2``: the nearest centre of each point (doc_id, x, y, z), ties to the lower zone.
 
-    Every block of centres is one row, so any number of centres can be compared: the nearest of
-    each block is found first, then the nearest of those.
+    Every block of centres is one row that goes to all tasks, so points stay where they are however many
+    centres there are.
     """
     centre = F.struct(F.col("x").alias("cx"), F.col("y").alias("cy"), F.col("z").alias("cz"), "zone")
     block = F.floor((F.row_number().over(Window.orderBy("zone")) - 1) / CENTRE_BLOCK)
@@ -112,8 +114,11 @@ def assign_points(points: DataFrame, centres: DataFrame) -> DataFrame:
         ((F.col("x") - c["cx"]) ** 2 + (F.col("y") - c["cy"]) ** 2 + (F.col("z") - c["cz"]) ** 2).alias("dist2"),
         c["zone"].alias("zone"),
     )))
-    nearest = points.crossJoin(blocks).select("doc_id", near.alias("near")).groupBy("doc_id").agg(F.min("near").alias("near"))
-    return nearest.select("doc_id", "near.zone", "near.dist2")
+    nearest = points.withColumn("near", F.lit(None).cast("struct<dist2: double, zone: int>"))
+    for i in range(math.ceil(centres.count() / CENTRE_BLOCK)):
+        row = F.broadcast(blocks.where(F.col("block") == i).select("centres"))
+        nearest = nearest.crossJoin(row).withColumn("near", F.least("near", near)).drop("centres")
+    return nearest.where(F.col("near").isNotNull()).select("doc_id", "near.zone", "near.dist2")
 
 
 def assign_zones(collection: DataFrame, centres: DataFrame, map_name: str | None) -> DataFrame:
@@ -135,12 +140,14 @@ def kmeans_centres(spark: SparkSession, points: DataFrame, k: int = 10, max_iter
 
     After Lloyd's iterations one more assignment step recomputes each centre as the
     mean of its nearest points and drops any centre left without points, so every
-    centre returned is the mean of the points nearest to it.
+    centre returned is the mean of the points nearest to it. With at most ``k`` different points,
+    these are the centres.
     """
     pts = points.select("x", "y", "z").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if pts.limit(1).count() == 0:
-            return spark.createDataFrame([], CENTRE_SCHEMA)
+        few = pts.distinct().limit(k + 1).collect()
+        if len(few) <= k:
+            return spark.createDataFrame([(i, *p) for i, p in enumerate(sorted(map(tuple, few)))], CENTRE_SCHEMA)
         features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts)
         model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features").fit(features)
         fitted = [(i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(model.clusterCenters())]

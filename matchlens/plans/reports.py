@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlens.functions.names import report_value
 from matchlens.operators import analyses, mining, spatial
 from matchlens.plans.collection import DEFAULT_MAP, DEFAULT_MIN_SUPPORT
-from matchlens.session import new_output_path
+from matchlens.session import materialize, new_output_path
 from matchlens.sources.collection import read_event_collection
 
 
@@ -28,6 +28,8 @@ def write_report(lines: DataFrame, path: str) -> None:
 
 
 def _publish(spark: SparkSession, lines: DataFrame, name: str, out: str | None) -> DataFrame:
+    # Written once, as the text and the caller both read the lines.
+    lines = materialize(lines, f"{name}-lines")
     write_report(lines, out or new_output_path(spark, name))
     return lines
 
