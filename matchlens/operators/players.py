@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.economy import CT, T
-from matchlens.operators.replay import KILL, Replays
+from matchlens.operators.replay import KILL, PLANT, Replays
 from matchlens.session import materialize
 
 #: Earlier steps from which the next one is extrapolated.
@@ -40,6 +40,69 @@ def player_kast(replays: Replays, trade_seconds: float = 5) -> DataFrame:
     return rounds.withColumn("kast_pct", F.col("kast_rounds") * 100.0 / F.col("rounds"))
 
 
+def round_situations(replays: Replays) -> DataFrame:
+    """Every kill and bomb plant of each decided round, and each round's start, with the situation before and after.
+
+    A situation is ``(ct_dead, t_dead, planted)``; ``ct_won`` tells how the round ended. A round's start
+    has no situation before it. Windows hold one round each.
+    """
+    ends = replays.round_ends.where(F.col("winner").isin(CT, T)).select(
+        "demo", "epoch", F.col("seq").alias("end_seq"), (F.col("winner") == CT).alias("ct_won"))
+    events = replays.live(replays.unique((KILL, PLANT)).select("demo", "seq", "kind", "killer_id", "victim_id", "killer_side", "victim_side"))
+    steps = events.select("demo", "epoch", "seq", "kind", "killer_id", "victim_id", "killer_side", "victim_side").join(
+        ends, ["demo", "epoch"]).where(F.col("seq") < F.col("end_seq"))
+    killed = F.col("kind") == KILL
+    so_far = Window.partitionBy("demo", "end_seq").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+
+    def situation(frame) -> Column:
+        return F.struct(F.count_if(killed & (F.col("victim_side") == CT)).over(frame).alias("ct_dead"),
+                        F.count_if(killed & (F.col("victim_side") == T)).over(frame).alias("t_dead"),
+                        (F.count_if(F.col("kind") == PLANT).over(frame) > 0).alias("planted"))
+
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    moves = steps.select("*", situation(earlier).alias("before"), situation(so_far).alias("after"))
+    start = F.struct(F.lit(0).cast("long").alias("ct_dead"), F.lit(0).cast("long").alias("t_dead"), F.lit(False).alias("planted"))
+    return moves.unionByName(ends.withColumn("after", start), allowMissingColumns=True)
+
+
+def win_chances(situations: DataFrame) -> DataFrame:
+    """(ct_dead, t_dead, planted, rounds, ct_chance): of the rounds that reach a situation, the share that CT won."""
+    reached = situations.select("demo", "end_seq", "ct_won", "after").distinct()
+    return reached.groupBy("after").agg(F.count("*").alias("rounds"), F.avg(F.col("ct_won").cast("int")).alias("ct_chance")).select(
+        "after.*", "rounds", "ct_chance")
+
+
+def player_impact(situations: DataFrame, chances: DataFrame) -> DataFrame:
+    """Per player: kills and deaths against the other side, and by how much they changed the side's chance of winning.
+
+    A kill is worth what it adds to the chance of the killer's side; a death costs what it gave the other.
+    """
+    killer, victim = F.col("killer_side"), F.col("victim_side")
+    hits = situations.where((F.col("kind") == KILL) & (((killer == CT) & (victim == T)) | ((killer == T) & (victim == CT))))
+    chance = chances.select(F.struct("ct_dead", "t_dead", "planted").alias("state"), "ct_chance")
+    valued = hits.join(chance.toDF("before", "old"), "before").join(chance.toDF("after", "new"), "after").withColumn(
+        "value", F.when(killer == CT, F.col("new") - F.col("old")).otherwise(F.col("old") - F.col("new")))
+    roles = valued.select(F.explode(F.array(
+        F.struct(F.col("killer_id").alias("player_id"), F.lit(1).alias("kill"), F.lit(0).alias("death"), F.col("value")),
+        F.struct(F.col("victim_id").alias("player_id"), F.lit(0).alias("kill"), F.lit(1).alias("death"), (-F.col("value")).alias("value")),
+    )).alias("r")).select("r.*").where(F.col("player_id") != 0)
+    return roles.groupBy("player_id").agg(F.sum("kill").alias("kills"), F.sum("death").alias("deaths"), F.round(F.sum("value"), 6).alias("impact"))
+
+
+def player_name_history(game_events: DataFrame) -> DataFrame:
+    """(player_id, name, valid_from, valid_to): which screen name a player had from when to when.
+
+    Names are seen in kills, in any role. Of several at the same moment the smallest counts. A period
+    lasts until the next name is seen; the last one is open. Bots have none.
+    """
+    roles = [F.struct(F.col(f"{r}_id").alias("player_id"), F.col(f"{r}_name").alias("name")) for r in ("killer", "victim", "assister")]
+    seen = game_events.where(F.col("kind") == KILL).select("ts", F.explode(F.array(*roles)).alias("s")).select("s.*", "ts").where(
+        (F.col("player_id") != 0) & F.col("name").isNotNull()).groupBy("player_id", "ts").agg(F.min("name").alias("name"))
+    in_time = Window.partitionBy("player_id").orderBy("ts")
+    changes = seen.withColumn("last", F.lag("name").over(in_time)).where(~F.col("name").eqNullSafe(F.col("last")))
+    return changes.select("player_id", "name", F.col("ts").alias("valid_from"), F.lead("ts").over(in_time).alias("valid_to"))
+
+
 def duels(replays: Replays) -> DataFrame:
     """(winner, loser, n): how often one player killed another of the other side; bots don't count."""
     killer, victim = F.col("killer_side"), F.col("victim_side")

@@ -9,7 +9,7 @@ from matchlens.operators import clans, players
 from matchlens.operators.quality import game_event_issues, player_state_issues, split_game_events
 from matchlens.operators.replay import GRENADE_TAGS, Replays
 from matchlens.operators.spatial import kmeans_centres
-from matchlens.session import new_output_path
+from matchlens.session import materialize, new_output_path
 from matchlens.sources.tables import read_table
 
 
@@ -190,3 +190,21 @@ def player_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def clan_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Matches and rounds won and lost per clan."""
     return clans.clan_standings(replays(spark, folder))
+
+
+def match_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clan's earlier results at the moment a match began."""
+    return clans.match_form(replays(spark, folder))
+
+
+def player_impact(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Players rated by how their kills and deaths changed the chance to win; the chances go to ``out/win_chances``."""
+    out = out or new_output_path(spark, "player-impact")
+    situations = materialize(players.round_situations(replays(spark, folder)), "round-situations")
+    players.win_chances(situations).write.mode("overwrite").parquet(f"{out}/win_chances")
+    return players.player_impact(situations, spark.read.parquet(f"{out}/win_chances"))
+
+
+def player_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which screen name each player used from when to when."""
+    return players.player_name_history(read_table(spark, folder, "game_events"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from matchlens.operators.players import player_ratings
+from matchlens.operators.clans import clan_matches
+from matchlens.operators.players import player_name_history, player_ratings
 from matchlens.plans import replays
 from tests.conftest import folder
 
@@ -18,16 +20,17 @@ SIDES = ("CounterTerrorist", "Terrorist")
 
 @pytest.fixture(scope="module")
 def rounds(spark):
-    """Per live round end: its row, and the kills since its round start."""
+    """Per live round end: its row, and the kills, or kills and bomb plants, since its round start."""
     path = folder(DATA)
     events = {(r["demo"], r["seq"]): r for r in spark.read.parquet(f"{path}/game_events.parquet").collect()}
     live = sorted(replays.round_epochs(spark, path).collect(), key=lambda r: (r["demo"], r["seq"]))
-    found = []
+    found = {"kills": [], "moves": []}
     for end in live:
         if end["kind"] == "round_end":
-            kills = [events[r["demo"], r["seq"]] for r in live
-                     if r["kind"] == "player_killed" and (r["demo"], r["epoch"]) == (end["demo"], end["epoch"]) and r["seq"] < end["seq"]]
-            found.append((events[end["demo"], end["seq"]], kills))
+            moves = [events[r["demo"], r["seq"]] for r in live if r["kind"] in ("player_killed", "bomb_planted")
+                     and (r["demo"], r["epoch"]) == (end["demo"], end["epoch"]) and r["seq"] < end["seq"]]
+            found["moves"].append((events[end["demo"], end["seq"]], moves))
+            found["kills"].append((events[end["demo"], end["seq"]], [e for e in moves if e["kind"] == "player_killed"]))
     return found
 
 
@@ -39,7 +42,7 @@ def test_player_kast(spark, rounds):
             own = present[r["demo"], r["seq"]]
             own[r["player_id"]] = own.get(r["player_id"], False) or r["alive"]
     played, good = Counter(), Counter()
-    for end, kills in rounds:
+    for end, kills in rounds["kills"]:
         hits = [k for k in kills if k["killer_side"] and k["victim_side"] and k["killer_side"] != k["victim_side"]]
         credited = {k["killer_id"] for k in hits} | {k["assister_id"] for k in hits}
         for h in hits:
@@ -114,3 +117,78 @@ def test_clan_standings(spark):
             table[clan][1] += 1
     got = {r["clan"]: (r["matches"], r["matches_won"], r["rounds_won"], r["rounds_lost"]) for r in replays.clan_standings(spark, path).collect()}
     assert got == {c: (len(d), *rest) for c, (d, *rest) in table.items()}
+
+
+def test_player_impact(spark, rounds):
+    decided = [(end["winner"], sorted(own, key=lambda e: e["seq"])) for end, own in rounds["moves"] if end["winner"] in SIDES]
+
+    def walk(moves):
+        dead, planted = {s: 0 for s in SIDES}, False
+        yield None, (0, 0, False)
+        for e in moves:
+            if e["kind"] == "bomb_planted":
+                planted = True
+            elif e["victim_side"] in SIDES:
+                dead[e["victim_side"]] += 1
+            yield e, (*dead.values(), planted)
+
+    reached, won = Counter(), Counter()
+    for winner, moves in decided:
+        for state in {s for _, s in walk(moves)}:
+            reached[state] += 1
+            won[state] += winner == SIDES[0]
+    table = defaultdict(lambda: [0, 0, 0.0])
+    for _, moves in decided:
+        before = (0, 0, False)
+        for e, after in walk(moves):
+            if e and e["kind"] == "player_killed" and {e["killer_side"], e["victim_side"]} == set(SIDES):
+                value = won[after] / reached[after] - won[before] / reached[before]
+                value = value if e["killer_side"] == SIDES[0] else -value
+                for i, role, gain in ((0, "killer_id", value), (1, "victim_id", -value)):
+                    if e[role]:
+                        table[e[role]][i] += 1
+                        table[e[role]][2] += gain
+            before = after
+    got = {r["player_id"]: (r["kills"], r["deaths"], pytest.approx(r["impact"], abs=2e-6)) for r in replays.player_impact(spark, folder(DATA)).collect()}
+    assert {p: tuple(v) for p, v in table.items()} == got
+
+
+def test_player_name_history(spark):
+    """Players here change names, share moments and take up old names again."""
+    rng, rows = random.Random(8), []
+    for seq in range(300):
+        row = {"demo": "d", "seq": seq, "kind": rng.choice(["player_killed"] * 9 + ["round_end"]), "ts": datetime(2024, 1, 1) + timedelta(seconds=rng.randrange(150))}
+        for role in ("killer", "victim", "assister"):
+            row |= {f"{role}_id": rng.choice([None, 0, 1, 2, 3]), f"{role}_name": rng.choice([None, "", "a", "A", "\uff21"])}
+        rows.append(row)
+    kinds = ", ".join(f"{r}_id long, {r}_name string" for r in ("killer", "victim", "assister"))
+    events = spark.createDataFrame([tuple(r.values()) for r in rows + rows[:9]], f"demo string, seq long, kind string, ts timestamp, {kinds}")
+    seen = defaultdict(dict)
+    for r in rows:
+        for role in ("killer", "victim", "assister"):
+            if r["kind"] == "player_killed" and r[f"{role}_id"] and r[f"{role}_name"] is not None:
+                own = seen[r[f"{role}_id"]]
+                own[r["ts"]] = min(own.get(r["ts"], r[f"{role}_name"]), r[f"{role}_name"])
+    want = []
+    for player, names in seen.items():
+        starts = [(t, n) for (t, n), before in zip(sorted(names.items()), [None, *[n for _, n in sorted(names.items())]]) if n != before]
+        want += [(player, n, t, until) for (t, n), until in zip(starts, [t for t, _ in starts[1:]] + [None])]
+    got = [tuple(r) for r in player_name_history(events).collect()]
+    assert sorted(got, key=lambda r: (r[0], r[2])) == sorted(want, key=lambda r: (r[0], r[2]))
+
+
+def test_match_form(spark):
+    path = folder("sf0.01")
+    events = spark.read.parquet(f"{path}/game_events.parquet")
+    times = {r["demo"]: (r["a"], r["b"]) for r in events.groupBy("demo").agg(F.min("ts").alias("a"), F.max("ts").alias("b")).collect()}
+    maps = {r["demo"]: r["map"].lower() for r in spark.read.parquet(f"{path}/demo_headers.parquet").collect()}
+    played = {(r["demo"], r["clan"]): r["won"] for r in clan_matches(replays.replays(spark, path)).collect()}
+    want = {}
+    for demo, clan in played:
+        past = [d for d, c in played if c == clan and times[d][1] < times[demo][0]]
+        same_map = [d for d in past if maps.get(demo) and maps.get(d) == maps[demo]]
+        met = [d for d in past if any((d, c) in played for e, c in played if e == demo and c != clan)]
+        want[demo, clan] = tuple(x for own in (past, same_map, met) for x in (len(own), sum(played[d, clan] for d in own)))
+    got = {(r["demo"], r["clan"]): tuple(r)[2:] for r in replays.match_form(spark, path).collect()}
+    assert got == want
+    assert any(w[4] for w in want.values()) or len(want) < 10
