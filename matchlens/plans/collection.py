@@ -166,14 +166,17 @@ def read_event_collection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicate_collection(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Clean the collection of records that were loaded twice and return what is kept.
+    """Clean the collection of records that were loaded twice and return what is kept (see :func:`write_clean_collection`)."""
+    return write_clean_collection(read_table(spark, folder, "event_docs"), out or new_output_path(spark, "clean-collection"))
 
-    The documents kept go to ``out/event_docs.parquet`` with their bodies unchanged, so ``out`` can be
-    read like any folder of tables; the others go to ``out/removed_docs.parquet``.
+
+def write_clean_collection(documents: DataFrame, out: str) -> DataFrame:
+    """Write one document per record and return (doc_id, event, demo) of each.
+
+    They go to ``out/event_docs.parquet`` with their bodies unchanged, so ``out`` can be read like any
+    folder of tables; the other documents go to ``out/removed_docs.parquet``.
     """
-    out = out or new_output_path(spark, "clean-collection")
-    kept = materialize(duplicates.distinct_records(_docs(spark, folder)), "kept-records")
-    documents = read_table(spark, folder, "event_docs")
+    kept = materialize(duplicates.distinct_records(docs.parse_collection(documents)), "kept-records")
     documents.join(kept, "doc_id", "left_semi").write.mode("overwrite").parquet(f"{out}/event_docs.parquet")
     documents.join(kept, "doc_id", "left_anti").write.mode("overwrite").parquet(f"{out}/removed_docs.parquet")
     return kept

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlens.session import new_output_path
 from matchlens.sources.files import is_directory
 from matchlens.sources.tables import read_table
+from matchlens.streaming.highlights import HighlightReports, highlight_reports
 from matchlens.streaming.rounds import RoundStream
 from matchlens.streaming.weapons import WeaponTotals, fresh_weapon_kills
 
@@ -58,3 +59,18 @@ def stream_weapon_kills(spark: SparkSession, folder: str, out: str | None = None
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return totals.latest()
+
+
+def stream_highlights(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None,
+                      gap_seconds: float = 10, min_kills: int = 3) -> DataFrame:
+    """Report series of quick kills as event files arrive; returns those that stand once drained.
+
+    Restarting with the same ``out`` goes on from its checkpoint.
+    """
+    out = out or new_output_path(spark, "highlight-stream")
+    events, _ = _event_stream(spark, folder, max_files_per_trigger)
+    reports = HighlightReports(spark, out)
+    query = (highlight_reports(events, gap_seconds, min_kills).writeStream.outputMode("append").foreachBatch(reports.add)
+             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return reports.latest()

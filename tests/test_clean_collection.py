@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchlens.operators import analyses, mining
 from matchlens.operators.duplicates import distinct_records
 from matchlens.plans import collection as jobs
+from matchlens.plans import refresh
 from matchlens.session import new_output_path
 from matchlens.sources.collection import parse_collection
 from tests.conftest import folder
@@ -80,3 +81,18 @@ def test_rounds_without_a_winning_side_have_no_outcome(spark):
     outcomes = {r["doc_id"]: r["outcome"] for r in analyses.round_economy_class(docs).collect()}
     assert [outcomes[f"{i:03}"] for i in range(6)] == ["winHighValue", "winLowValue", None, None, None, None]
     assert sorted(map(tuple, analyses.economy_outcomes(docs).collect())) == [("winHighValue", 1), ("winLowValue", 1)]
+
+
+def test_refreshed_analyses_are_those_of_the_clean_collection(spark):
+    path, out = folder("sf0.001"), new_output_path(spark, "refresh")
+    numbers = {(r["analysis"], r["item"], r["measure"]): r["value"] for r in refresh.refresh_analyses(spark, path, out).collect()}
+    want = {("first_round_conversion", "", c): v for c, v in jobs.first_round_conversion(spark, out).first().asDict().items()}
+    for job, item in ((jobs.weapon_kills, "weapon"), (jobs.side_balance, "map"), (jobs.economy_outcomes, "outcome"), (jobs.walk_stats, "map")):
+        want |= {(job.__name__, r[item], c): r[c] for r in job(spark, out).collect() for c in r.asDict() if c != item}
+    assert numbers == want
+    # The files' demos are in the collection, and nothing is there twice.
+    demos = {r["demo"] for r in jobs.read_event_collection(spark, out).collect()}
+    loaded = {p["path"].rsplit("/", 1)[1].rsplit("_", 1)[0] for p in spark.read.parquet(f"{path}/record_files.parquet").collect()}
+    assert demos & loaded
+    assert spark.read.parquet(f"{out}/event_docs.parquet").count() == jobs.deduplicate_collection(spark, out, new_output_path(spark, "again")).count()
+    assert spark.read.parquet(f"{out}/heat_zones").groupBy("map", "zone").count().where("count > 1").isEmpty()

@@ -79,3 +79,28 @@ def test_round_stream_on_whole_table(spark):
     source = folder("odd")
     got = sorted(rows_of(streams.stream_round_results(spark, source)), key=repr)
     assert got == sorted(rows_of(replays.round_results(spark, source)), key=repr)
+
+
+def test_highlights_across_batches_and_restart(spark):
+    source = folder("odd")
+    target, chunks = split_tables(spark, source, 3)
+    out = tempfile.mkdtemp(prefix="highlight-stream-")
+    add_chunk(target, chunks[2], 0)
+    streams.stream_highlights(spark, target, out=out, max_files_per_trigger=1)
+    for k, chunk in enumerate((chunks[0], chunks[1], chunks[2]), 1):
+        add_chunk(target, chunk, k)
+    got = [tuple(r) for r in streams.stream_highlights(spark, target, out=out, max_files_per_trigger=1).collect()]
+    times = {}
+    for e in spark.read.parquet(f"{source}/game_events.parquet").where("kind = 'player_killed'").dropDuplicates(["demo", "seq"]).collect():
+        if e["killer_id"] and {e["killer_side"], e["victim_side"]} == {"CounterTerrorist", "Terrorist"}:
+            times.setdefault((e["demo"], e["killer_id"]), []).append(e["ts"])
+    want = []
+    for key, own in times.items():
+        runs = []
+        for ts in sorted(own):
+            if runs and (ts - runs[-1][-1]).total_seconds() <= 10:
+                runs[-1].append(ts)
+            else:
+                runs.append([ts])
+        want += [(*key, run[0], run[-1], len(run)) for run in runs if len(run) >= 3]
+    assert sorted(got) == sorted(want) != []
