@@ -29,17 +29,18 @@ class WordTokenizer:
     """Encodes texts to the little-endian 32-bit ids that the tokenizer file gives.
 
     Strings of special tokens inside a text count as ordinary text with ``marks_as_text``; otherwise a text
-    that holds one is encoded as a whole. At most ``most_words``
-    pieces are remembered, none longer than 64 characters; that bounds a worker's memory.
+    that holds one is encoded as a whole. At most twice
+    ``most_words`` pieces are remembered, none longer than 64 characters; that bounds a worker's memory.
     """
 
-    def __init__(self, path: str, marks_as_text: bool = True, most_words: int = 800_000):
+    def __init__(self, path: str, marks_as_text: bool = True, most_words: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = marks_as_text
         added = [] if marks_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.marked = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.sizes = self._token_bytes()
         self.marks = dict(zip(".,", self._encode_pieces([".", ","]), strict=True))
 
@@ -47,9 +48,13 @@ class WordTokenizer:
         marked = [bool(text) and self.marked.search(text) is not None for text in texts]
         pieces = [[] if whole else PIECE.findall(text or "") for text, whole in zip(texts, marked, strict=True)]
         if len(self.known) > self.most_words:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         known, long = self.known, {}
         new = set(chain.from_iterable(pieces)).difference(known)
+        # Words that come up again outlive the rest.
+        again = new.intersection(self.older)
+        known.update(zip(again, map(self.older.__getitem__, again)))
+        new -= again
         closed = [p for p in new if p[-1] in ".," and len(p) > 2 and p[-2] in CLOSED]
         plain = list(new.difference(closed).union(p[:-1] for p in closed).difference(known))
         for piece, ids in zip(plain, self._encode_pieces(plain), strict=True):
@@ -73,7 +78,8 @@ class WordTokenizer:
             some = pieces[first : first + 2000]
             blank = [piece.strip(SPACES) == "" for piece in some]
             laid = ["" if b else p if p[0] == " " else "\n" + p for p, b in zip(some, blank, strict=True)]
-            ids = np.array(self.tokenizer.encode("".join(laid), add_special_tokens=False).ids, "<u4")
+            # This call keeps no offsets, which are not needed here and cost as much as the encoding.
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(laid)], add_special_tokens=False)[0].ids, "<u4")
             token_ends = np.cumsum(self.sizes[ids])
             ends = np.cumsum([len(p.encode()) for p in laid])
             cuts = np.searchsorted(token_ends, ends, side="right")
