@@ -145,7 +145,10 @@ def kmeans_centres(spark: SparkSession, points: DataFrame, k: int = 10, max_iter
     """
     pts = points.select("x", "y", "z").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        few = pts.distinct().limit(k + 1).collect()
+        # The first rows nearly always have enough different points; only if not, all are looked at.
+        few = pts.limit(100 * k).distinct().limit(k + 1).collect()
+        if len(few) <= k:
+            few = pts.distinct().limit(k + 1).collect()
         if len(few) <= k:
             return spark.createDataFrame([(i, *p) for i, p in enumerate(sorted(map(tuple, few)))], CENTRE_SCHEMA)
         features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts)
