@@ -6,9 +6,10 @@ are then laid over a document, and the sorted distinct terms that it has of each
 An edit changes only the hashes of those parts whose terms it touches, so the share of equal
 hashes tells how alike two documents are.
 
-How large a part should be depends on the document: it should hold one or two of its terms.
+One hash covers the whole lexicon, so texts that differ in any of its terms have different
+fingerprints. The others are for likeness, and each should cover one or two of the document's terms.
 So random lexicons exist at several levels, each with half the terms of the one before and cut
-into ``PARTS`` parts, and a fingerprint covers the two levels that suit the document's number of
+into ``PARTS`` parts, and a fingerprint has the two levels that suit the document's number of
 terms. Documents are compared on the levels that they share.
 
 Everything is DataFrame expressions. The band bounds the lexicon whatever the size of the corpus,
@@ -21,18 +22,25 @@ empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.session import materialize
 
 PARTS = 16
-#: A document's level leaves between one and two times so many of its terms, in the band or not.
-TERMS_OF_LEVEL = 24
+#: A document's level leaves between one and two times so many of its terms.
+TERMS_OF_LEVEL = 12
 #: Documents are laid out in order by blocks of so many ids, as a power of 2.
 BLOCK_BITS = 10
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression that uses ``value`` several times and computes it once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def term_hashes(text: Column) -> Column:
     """Hashes of the distinct lower-cased words."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -50,36 +58,32 @@ def build_lexicon(documents: DataFrame, least_share: float = 0.0005, most_share:
     return materialize(terms.groupBy("term").count().filter(within).select("term"), "lexicon")
 
 
-def _of_level(terms: Column, level: Column) -> Column:
-    return F.filter(terms, lambda t: F.pmod(t, F.pow(F.lit(2), level).cast("long")) == 0)
-
+def fingerprint(terms: Column, text_hash: Column) -> Column:
+    """Write ``level.part.hash`` for the whole lexicon (level ``all``) and for each part that has terms.
 
-def sampled_terms(text: Column) -> Column:
-    """The document's level, its terms at that level, and the hash of the text."""
-    def sample(row: Column) -> Column:
-        level = F.greatest(F.lit(0), F.floor(F.log2(F.size(row["terms"]) / TERMS_OF_LEVEL))).cast("int")
-        return F.struct(level.alias("level"), _of_level(row["terms"], level).alias("terms"), row["text_hash"].alias("text_hash"))
-
-    row = F.struct(term_hashes(text).alias("terms"), F.xxhash64(text).alias("text_hash"))
-    return F.transform(F.array(row), sample)[0]
+    ``terms`` are those of the text that the lexicon has, sorted.
+    """
 
+    def part_hashes(terms: Column, level: Column) -> Column:
+        def of_parts(own: Column) -> Column:
+            parts = F.array_sort(F.array_distinct(F.transform(own, lambda t: F.shiftrightunsigned(t, 60))))
+            return F.transform(
+                parts,
+                lambda part: F.concat_ws(
+                    ".", level.cast("string"), part.cast("string"),
+                    F.right(F.hex(F.xxhash64(F.filter(own, lambda t: F.shiftrightunsigned(t, 60) == part))), F.lit(8)),
+                ),
+            )
 
-def fingerprint(level: Column, terms: Column, text_hash: Column) -> Column:
-    """Write ``level.part.hash`` for each part that has terms. ``terms`` are those in the lexicon, sorted."""
+        return _with(F.filter(terms, lambda t: F.pmod(t, F.pow(F.lit(2), level).cast("long")) == 0), of_parts)
 
-    def hashes(depth: Column) -> Column:
-        own = _of_level(terms, depth)
-        parts = F.array_sort(F.array_distinct(F.transform(own, lambda t: F.shiftrightunsigned(t, 60))))
-        return F.transform(
-            parts,
-            lambda part: F.concat_ws(
-                ".", depth.cast("string"), part.cast("string"),
-                F.right(F.hex(F.xxhash64(F.filter(own, lambda t: F.shiftrightunsigned(t, 60) == part))), F.lit(8)),
-            ),
-        )
+    def write(terms: Column) -> Column:
+        level = F.greatest(F.lit(0), F.floor(F.log2(F.size(terms) / TERMS_OF_LEVEL))).cast("int")
+        whole = F.array(F.concat(F.lit("all.0."), F.hex(F.xxhash64(terms))))
+        hashes = _with(level, lambda depth: F.concat(whole, part_hashes(terms, depth), part_hashes(terms, depth + 1)))
+        return F.when(F.size(terms) > 0, F.array_join(hashes, " "))
 
-    none = F.concat(F.lit("none."), F.hex(text_hash))
-    return F.when(F.size(terms) > 0, F.array_join(F.concat(hashes(level), hashes(level + 1)), " ")).otherwise(none)
+    return F.coalesce(_with(terms, write), F.concat(F.lit("none."), F.hex(text_hash)))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -95,18 +99,30 @@ def likeness(a: Column, b: Column) -> Column:
         return F.when(either == 0, F.lit(0.0)).otherwise(F.size(F.array_intersect(own, other)) / either)
 
     pair = F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b"))
-    return F.when(a == b, F.lit(1.0)).otherwise(F.transform(F.array(pair), compare)[0])
+    return F.when(a == b, F.lit(1.0)).otherwise(_with(pair, compare))
 
 
-def fingerprint_terms(rows: DataFrame, lexicon: DataFrame, column: str) -> DataFrame:
-    """(row, fingerprint) from the sampled terms in ``column``: only terms of the lexicon count."""
-    own = F.col(column)
-    listed = rows.select("row", F.explode(own["terms"]).alias("term"))
-    kept = listed.join(F.broadcast(lexicon), "term").groupBy("row").agg(F.sort_array(F.collect_list("term")).alias("terms"))
-    terms = F.coalesce("terms", F.array().cast("array<long>"))
-    return rows.select("row", own["level"].alias("level"), own["text_hash"].alias("text_hash")).join(kept, "row", "left").select(
-        "row", fingerprint(F.col("level"), terms, F.col("text_hash")).alias("fingerprint")
-    )
+def add_fingerprints(rows: DataFrame, lexicon: DataFrame, texts: dict[str, str], keep: list[str]) -> DataFrame:
+    """(block, row, the columns to keep, a fingerprint for each text column), where ``texts`` maps new columns to texts.
+
+    Terms meet the lexicon one by one and come together again by (block, row). If the rows lie by block,
+    nothing moves for that. The other columns travel once, in a row of their own, not with every term.
+    """
+    hashes = [F.xxhash64(text).alias(name) for name, text in texts.items()]
+    others = F.struct(*keep, F.struct(*hashes).alias("hashes"))
+    no_others = F.lit(None).cast(rows.select(others).schema[0].dataType)
+
+    def entries(number: int, text: str) -> Column:
+        own = term_hashes(F.col(text))
+        return F.transform(own, lambda t: F.struct(F.lit(number).alias("of"), t.alias("term"), no_others.alias("others")))
+
+    first = F.array(F.struct(F.lit(-1).alias("of"), F.lit(None).cast("long").alias("term"), others.alias("others")))
+    listed = rows.select("block", "row", F.inline(F.concat(first, *(entries(i, text) for i, text in enumerate(texts.values())))))
+    known = listed.join(F.broadcast(lexicon.withColumn("known", F.lit(True))), "term", "left").filter("known or of < 0")
+    found = [F.sort_array(F.collect_list(F.when(F.col("of") == i, F.col("term")))).alias(name) for i, name in enumerate(texts)]
+    together = known.groupBy("block", "row").agg(F.first("others", ignorenulls=True).alias("others"), *found)
+    prints = [fingerprint(F.col(name), F.col(f"others.hashes.{name}")).alias(name) for name in texts]
+    return together.select("block", "row", *(F.col(f"others.{name}") for name in keep), *prints)
 
 
 def compare_with_edits(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -122,41 +138,34 @@ def compare_with_edits(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     text, block = F.coalesce("text", F.lit("")), F.coalesce(F.shiftright("doc_id", BLOCK_BITS), F.lit(-1 << 62))
     inside = Window.partitionBy("block").orderBy(F.desc_nulls_last("doc_id"), F.desc("text"))
-
-    def edit(rows: DataFrame) -> DataFrame:
-        edited = F.expr("concat(left(text, length(text) - length(text) div 3), left(next_text, length(text) div 3))")
-        return rows.withColumn("edited_text", edited).select(
-            "*", sampled_terms(F.col("edited_text")).alias("edited"),
-            F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
-        )
+    edited = F.expr("concat(left(text, length(text) - length(text) div 3), left(next_text, length(text) div 3))")
+    digest = F.sha2(F.col("edited_text").cast("binary"), 256)
 
     in_order = (
         documents.select("doc_id", text.alias("text"), block.alias("block"))
-        .withColumn("is_first", F.row_number().over(inside) == 1)
+        .withColumn("row", F.row_number().over(inside))
         .withColumn("next_text", F.lead("text").over(inside))
+        .withColumn("is_last", F.col("next_text").isNull())
+        .withColumn("edge_text", F.when((F.col("row") == 1) | F.col("is_last"), F.col("text")))
+        .withColumn("n_chars", F.length("text").cast("long"))
+        .withColumn("edited_text", F.coalesce(edited, F.lit("")))
+        .withColumn("edited_sha256", digest)
     )
-    is_last = F.col("next_text").isNull()
-    written = materialize(
-        edit(in_order).select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "block", "is_first", is_last.alias("is_last"),
-            F.length("text").cast("long").alias("n_chars"), sampled_terms(F.col("text")).alias("own"), "edited", "edited_sha256",
-            F.when(F.col("is_first") | is_last, F.col("text")).alias("text"),
-        ),
-        "documents-in-order",
-    )
+    kept = ["doc_id", "n_chars", "edited_sha256", "is_last", "edge_text"]
+    marked = add_fingerprints(in_order, lexicon, {"fingerprint": "text", "edited_fingerprint": "edited_text"}, kept)
+    following = F.lead("fingerprint").over(Window.partitionBy("block").orderBy("row"))
+    written = materialize(marked.withColumn("next_fingerprint", following), "documents-in-order")
 
-    firsts = written.filter("is_first").select("block", F.col("text").alias("next_text"), F.col("row").alias("next_row"))
+    firsts = written.filter("row = 1").select("block", F.col("edge_text").alias("next_text"), F.col("fingerprint").alias("next_fingerprint"))
     before = F.coalesce(F.lag("block").over(Window.orderBy(F.desc("block"))), F.min("block").over(Window.partitionBy()))
     entered = firsts.join(firsts.select("block", before.alias("before")), "block").drop("block").withColumnRenamed("before", "block")
-    kept = ["row", "next_row", "doc_id", "n_chars", "edited_sha256", "edited"]
-    lasts = edit(written.filter("is_last").drop("edited", "edited_sha256").join(entered, "block")).select(*kept)
-    inner = written.filter("not is_last").withColumn("next_row", F.col("row") + 1).select(*kept)
-    rows = inner.union(lasts)
-
-    own = materialize(fingerprint_terms(written, lexicon, "own"), "document-fingerprints")
-    edited = fingerprint_terms(rows, lexicon, "edited").withColumnRenamed("fingerprint", "edited_fingerprint")
-    following = own.select(F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
-    return rows.drop("edited").join(own, "row").join(edited, "row").join(following, "next_row").select(
+    lasts = (
+        written.filter("is_last").select("block", "row", "doc_id", "n_chars", "fingerprint", F.col("edge_text").alias("text"))
+        .join(entered, "block").withColumn("edited_text", edited).withColumn("edited_sha256", digest)
+    )
+    compared = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "next_fingerprint"]
+    lasts = add_fingerprints(lasts, lexicon, {"edited_fingerprint": "edited_text"}, compared)
+    return written.filter("not is_last").select(*compared, "edited_fingerprint").unionByName(lasts.drop("block", "row")).select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),

@@ -6,9 +6,11 @@ All texts, turns and personal data are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -245,6 +247,23 @@ def test_fingerprints_tell_edits_from_strangers(spark, documents, nothing):
         assert fingerprints.compare_with_edits(odd, fingerprints.build_lexicon(odd)).count() == odd.count()
 
 
+def test_fingerprints_cover_every_term_of_the_band(spark):
+    """Long texts that differ in one term of the band, or only in terms outside it, against plain sets."""
+    rng = random.Random(8)
+    long = [f"term{i}" for i in range(2000)]
+    texts = [" ".join([*long[:i], "everywhere", *long[i + 1 :]]) for i in rng.sample(range(2000), 12)]
+    texts += [" ".join(long), " ".join(reversed(long)), "Everywhere " + " ".join(long), " ".join([*long, "everywhere", f"rare{rng.random()}"])]
+    texts += [f"everywhere {sentence(rng, 40)}" for _ in range(24)]
+    terms = [{w for w in re.split(r"[^a-z0-9]+", t.lower()) if w} for t in texts]
+    shares = Counter(w for own in terms for w in own)
+    band = {w for w, n in shares.items() if 0.04 * len(texts) <= n <= 0.5 * len(texts)}
+    assert "everywhere" not in band and len(band) >= 2000
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.fingerprint for r in fingerprints.compare_with_edits(frame, fingerprints.build_lexicon(frame, 0.04, 0.5)).collect()}
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        assert (got[a] == got[b]) == (terms[a] & band == terms[b] & band)
+
+
 def test_mix_meets_its_targets(spark, documents, nothing):
     rng = random.Random(5)
     rows = [(i, sentence(rng, rng.randrange(1, 300)), "en", f"s{i % 4 if i % 3 else 0}", 0.0) for i in range(400)]
