@@ -53,8 +53,8 @@ def build_lexicon(documents: DataFrame, least_share: float = 0.0005, most_share:
     That share is the inverse document frequency without its logarithm.
     """
     n = documents.count()
-    terms = documents.select(F.explode(term_hashes(F.coalesce("text", F.lit("")))).alias("term"))
-    within = (F.col("count") >= least_share * n) & (F.col("count") <= max(1.0, most_share * n))
+    terms = documents.select(F.explode_outer(term_hashes(F.coalesce("text", F.lit("")))).alias("term"))
+    within = F.col("term").isNotNull() & (F.col("count") >= least_share * n) & (F.col("count") <= max(1.0, most_share * n))
     return materialize(terms.groupBy("term").count().filter(within).select("term"), "lexicon")
 
 
@@ -93,10 +93,12 @@ def likeness(a: Column, b: Column) -> Column:
         return F.transform(listed, lambda e: F.substring_index(e, ".", dots))
 
     def compare(pair: Column) -> Column:
-        levels = F.array_intersect(upto(pair["a"], 1), upto(pair["b"], 1))
-        own, other = (F.filter(pair[x], lambda e: F.array_contains(levels, F.substring_index(e, ".", 1))) for x in "ab")
-        either = F.size(F.array_union(upto(own, 2), upto(other, 2)))
-        return F.when(either == 0, F.lit(0.0)).otherwise(F.size(F.array_intersect(own, other)) / either)
+        parts = F.array_union(upto(pair["a"], 2), upto(pair["b"], 2))
+        either = _with(
+            F.array_intersect(upto(pair["a"], 1), upto(pair["b"], 1)),
+            lambda levels: F.size(F.filter(parts, lambda e: F.array_contains(levels, F.substring_index(e, ".", 1)))),
+        )
+        return _with(either, lambda n: F.when(n == 0, F.lit(0.0)).otherwise(F.size(F.array_intersect(pair["a"], pair["b"])) / n))
 
     pair = F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b"))
     return F.when(a == b, F.lit(1.0)).otherwise(_with(pair, compare))
@@ -117,7 +119,8 @@ def add_fingerprints(rows: DataFrame, lexicon: DataFrame, texts: dict[str, str],
         return F.transform(own, lambda t: F.struct(F.lit(number).alias("of"), t.alias("term"), no_others.alias("others")))
 
     first = F.array(F.struct(F.lit(-1).alias("of"), F.lit(None).cast("long").alias("term"), others.alias("others")))
-    listed = rows.select("block", "row", F.inline(F.concat(first, *(entries(i, text) for i, text in enumerate(texts.values())))))
+    # The outer form keeps Spark from computing the array a second time to see whether it is empty.
+    listed = rows.select("block", "row", F.inline_outer(F.concat(first, *(entries(i, text) for i, text in enumerate(texts.values())))))
     known = listed.join(F.broadcast(lexicon.withColumn("known", F.lit(True))), "term", "left").filter("known or of < 0")
     found = [F.sort_array(F.collect_list(F.when(F.col("of") == i, F.col("term")))).alias(name) for i, name in enumerate(texts)]
     together = known.groupBy("block", "row").agg(F.first("others", ignorenulls=True).alias("others"), *found)
