@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.positions import format_position
-from matchlens.session import new_output_path
+from matchlens.session import materialize, new_output_path
 from matchlens.sources.collection import parse_collection
 from matchlens.sources.record_files import KINDS, checked_lines, read_files, rejected_lines
 from matchlens.sources.tables import read_table
@@ -82,6 +82,7 @@ def merge_records_into_collection(spark: SparkSession, folder: str, out: str | N
         doc = F.substring(F.sha2(F.concat_ws("#", F.col("path"), F.col("line_no").cast("string")), 256), 1, 24)
         docs = _as_documents(valid.withColumn("_doc", doc), kind)
         loaded = docs if loaded is None else loaded.unionByName(docs)
+    loaded = materialize(loaded, "loaded-documents")
     existing = read_table(spark, folder, "event_docs")
     keyed = parse_collection(existing).select("doc_id", "demo")
     reloaded = loaded.select(F.col("_demo").alias("demo")).distinct()

@@ -101,11 +101,17 @@ def _csv_schema(fields: list[tuple[str, str]]) -> str:
 _CSV_OPTIONS = {"quote": "\u0000", "escape": "\u0000", "nullValue": "\u0001", "emptyValue": "", "mode": "PERMISSIVE"}
 
 
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. As the only element of an exploded array it is not copied into each later use."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
 def checked_lines(files: DataFrame, kind: str) -> DataFrame:
     """Lines of one record kind with typed values and the first failing check, if any.
 
     One regular expression checks the syntax of every field at once; one CSV parse
     then types the values. Numbers out of range for their column fail as 'type'.
+    Each line is parsed once, however many of its values are read or filtered on.
     """
     _, tag, fields = KINDS[kind]
     lines = file_lines(files).where(F.col("kind") == kind)
@@ -113,7 +119,7 @@ def checked_lines(files: DataFrame, kind: str) -> DataFrame:
         "path", "line_no", "line", "truncated", F.split(F.col("line"), ",", -1).alias("_f"),
         F.col("line").rlike(line_pattern(fields)).alias("_syntax"),
     )
-    parsed = staged.withColumn("_v", F.when(F.col("_syntax"), F.from_csv(F.col("line"), _csv_schema(fields), _CSV_OPTIONS)))
+    parsed = _computed_once(staged, "_v", F.when(F.col("_syntax"), F.from_csv(F.col("line"), _csv_schema(fields), _CSV_OPTIONS)))
 
     def value(i: int, name: str, t: str) -> Column:
         if t == "string":
@@ -122,8 +128,8 @@ def checked_lines(files: DataFrame, kind: str) -> DataFrame:
         return parse_position(F.col("_v")[name]) if t == _POS else F.col("_v")[name]
 
     values = [value(i, name, t).alias(name) for i, (name, t) in enumerate(fields)]
-    typed = parsed.select("path", "line_no", "line", "truncated", F.size("_f").alias("_n"), F.get(F.col("_f"), 1).alias("_tag"),
-                          "_syntax", *values)
+    typed = _computed_once(parsed, "_r", F.struct(*values)).select(
+        "path", "line_no", "line", "truncated", F.size("_f").alias("_n"), F.get(F.col("_f"), 1).alias("_tag"), "_syntax", "_r.*")
     in_range = F.lit(True)
     for name, t in fields:
         if t in ("int", "bigint"):

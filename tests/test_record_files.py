@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchlens.plans import records
-from matchlens.sources.record_files import KINDS
+from matchlens.sources.record_files import KINDS, checked_lines
 from tests.conftest import folder
 
 NUM = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -150,3 +150,9 @@ def test_folder_of_files_loads_like_the_table(spark, tmp_path):
         assert sorted(map(norm, load_records(files, kind).collect()), key=repr) == sorted(
             map(norm, load_records(from_table, kind).collect()), key=repr)
     assert sorted(map(tuple, rejected_lines(files).collect())) == sorted(map(tuple, rejected_lines(from_table).collect()))
+
+
+def test_a_record_line_is_parsed_once(spark):
+    files = spark.createDataFrame([("a_killEvents.csv", "")], "path string, content string")
+    valid = checked_lines(files, "kill").where("reason is null")
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
