@@ -9,7 +9,7 @@ from matchlens.functions.names import normalize_map
 from matchlens.operators import analyses, mining, spatial
 from matchlens.plans.collection import DEFAULT_MIN_SUPPORT, write_clean_collection
 from matchlens.plans.records import merge_records_into_collection, quarantined_record_lines
-from matchlens.session import new_output_path
+from matchlens.session import materialize, new_output_path
 from matchlens.sources.collection import KILL, read_event_collection, records
 
 #: Each analysis and the column that names what a row is about.
@@ -32,7 +32,8 @@ def refresh_analyses(spark: SparkSession, folder: str, out: str | None = None, m
     quarantined_record_lines(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine")
     merge_records_into_collection(spark, folder, f"{out}/merged")
     write_clean_collection(spark.read.parquet(f"{out}/merged/event_docs"), out)
-    collection = read_event_collection(spark, out)
+    # Every analysis reads the typed columns, so bodies are parsed once.
+    collection = materialize(read_event_collection(spark, out), "typed-collection")
     numbers = None
     for name, (analysis, item) in ANALYSES.items():
         analysis(collection).write.mode("overwrite").parquet(f"{out}/analyses/{name}")

@@ -96,3 +96,16 @@ def test_refreshed_analyses_are_those_of_the_clean_collection(spark):
     assert demos & loaded
     assert spark.read.parquet(f"{out}/event_docs.parquet").count() == jobs.deduplicate_collection(spark, out, new_output_path(spark, "again")).count()
     assert spark.read.parquet(f"{out}/heat_zones").groupBy("map", "zone").count().where("count > 1").isEmpty()
+
+
+def test_refreshed_analyses_read_typed_columns(spark, monkeypatch, tmp_path):
+    seen = []
+    name, (analysis, item) = next(iter(refresh.ANALYSES.items()))
+    monkeypatch.setattr(refresh, "ANALYSES", {name: (lambda docs: seen.append(docs._jdf.queryExecution().optimizedPlan().toString()) or analysis(docs), item)})
+    monkeypatch.setattr(refresh, "_write_heat_zones", lambda *_: None)
+    # Made up for the test: one kill, and a file without records.
+    body = '{"demo":"a","event":"kill","map":"de_dust2","killerweapon":"AWP"}'
+    spark.createDataFrame([("1", body)], "doc_id string, body string").write.parquet(f"{tmp_path}/event_docs.parquet")
+    spark.createDataFrame([("b_killEvents.csv", "")], "path string, content string").write.parquet(f"{tmp_path}/record_files.parquet")
+    assert [r["value"] for r in refresh.refresh_analyses(spark, str(tmp_path), f"{tmp_path}/out").collect()] == [1.0]
+    assert len(seen) == 1 and "from_json" not in seen[0]
