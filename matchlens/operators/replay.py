@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.economy import CT, T
 from matchlens.functions.names import normalize_clan
+from matchlens.operators.keys import likely_among, row_code
 from matchlens.operators.running import running
 from matchlens.session import materialize
 
@@ -97,11 +98,11 @@ def snapshot_sums(events: DataFrame, states: DataFrame) -> DataFrame:
     """One row per snapshot event with per-side sums of its player rows.
 
     Only rows whose side is exactly CounterTerrorist or Terrorist count; casters
-    are ignored. Speeds are 3-D norms; loadout strings are built for freeze ends only.
+    are ignored. Loadout strings are built for freeze ends only. Rows of other events go
+    before the shuffle, as the bulk of the snapshots belongs to ticks.
     """
-    speed = F.sqrt(F.col("velocity.x") ** 2 + F.col("velocity.y") ** 2 + F.col("velocity.z") ** 2)
-    # Rows of other events go before repeats are looked for, so they are not shuffled if the events are few.
-    rows = states.join(events.select("demo", "seq", "kind"), ["demo", "seq"]).dropDuplicates()
+    near = likely_among(states, events, ["demo", "seq"])
+    rows = near.join(unique_events(events).select("demo", "seq", "kind"), ["demo", "seq"]).dropDuplicates()
     return rows.groupBy("demo", "seq").agg(
         _side_sum(CT, F.col("money")).alias("ct_money"), _side_sum(T, F.col("money")).alias("t_money"),
         _side_sum(CT, F.when(F.col("alive"), F.col("equip_value"))).alias("ct_saved"),
@@ -111,11 +112,23 @@ def snapshot_sums(events: DataFrame, states: DataFrame) -> DataFrame:
         _side_sum(CT, F.col("kills")).alias("ct_kills"), _side_sum(T, F.col("kills")).alias("t_kills"),
         _side_sum(CT, F.col("deaths")).alias("ct_deaths"), _side_sum(T, F.col("deaths")).alias("t_deaths"),
         _side_sum(CT, F.col("assists")).alias("ct_assists"), _side_sum(T, F.col("assists")).alias("t_assists"),
-        _side_sum(CT, speed).alias("ct_speed"), _side_sum(T, speed).alias("t_speed"),
         _kit(CT).alias("ct_kit"), _kit(T).alias("t_kit"),
     )
 
 
+def speed_sums(events: DataFrame, states: DataFrame) -> DataFrame:
+    """One row per snapshot event with the summed speeds (3-D norms) of each side's players.
+
+    Ticks hold nearly all snapshot rows, so a row is shuffled as its speed and a code that tells repeats.
+    """
+    speed = F.sqrt(F.col("velocity.x") ** 2 + F.col("velocity.y") ** 2 + F.col("velocity.z") ** 2)
+    moves = states.where(F.col("side").isin(CT, T)).select(
+        "demo", "seq", (F.col("side") == CT).alias("is_ct"), speed.alias("speed"), row_code(states).alias("code"))
+    rows = moves.join(unique_events(events).select("demo", "seq"), ["demo", "seq"]).dropDuplicates(["demo", "seq", "code"])
+    return rows.groupBy("demo", "seq").agg(
+        F.sum(F.when(F.col("is_ct"), F.col("speed"))).alias("ct_speed"), F.sum(F.when(~F.col("is_ct"), F.col("speed"))).alias("t_speed"))
+
+
 def _as_int(c: Column) -> Column:
     return F.coalesce(c, F.lit(0)).cast("int")
 
@@ -321,14 +334,14 @@ class Replays:
                 "demo", "seq", "kind", "winner", "ct_clan", "t_clan", "killer_id")
             own = tuple(k for k in snapshots if k != TICK)
             if own:
-                sums = snapshot_sums(self.unique(own), self.raw_states).drop("ct_speed", "t_speed")
+                sums = snapshot_sums(self.raw_events.where(F.col("kind").isin(*own)), self.raw_states)
                 rows = rows.join(sums, ["demo", "seq"], "left")
             else:
                 rows = rows.withColumns({c: F.lit(None).cast("long") for c in SNAPSHOT_FIGURES}
                                         | {c: F.lit(None).cast("string") for c in ("ct_kit", "t_kit")})
             facts = self.live(rows).withColumns({c: F.lit(None).cast("double") for c in ("ct_speed", "t_speed")})
             if TICK in snapshots:
-                ticks = snapshot_sums(self.unique((TICK,)), self.raw_states).select("demo", "seq", "ct_speed", "t_speed")
+                ticks = speed_sums(self.raw_events.where(F.col("kind") == TICK), self.raw_states)
                 sums = self.live(ticks).where(F.col("target").isNotNull()).groupBy("demo", "epoch", "target").agg(
                     F.sum("ct_speed").alias("ct_speed"), F.sum("t_speed").alias("t_speed"),
                     F.max("round_index").alias("round_index"), F.max("segment").alias("segment"),
