@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.economy import CT, T
+from matchlens.operators.keys import row_code
 from matchlens.operators.replay import KILL, KNOWN_KINDS, ROUND_END, SNAPSHOT_KINDS
 
 
@@ -50,11 +51,15 @@ def split_game_events(game_events: DataFrame, issues: DataFrame) -> tuple[DataFr
 
 def player_state_issues(player_states: DataFrame, game_events: DataFrame) -> DataFrame:
     """One row per (demo, seq, slot, issue) with the number of rows of that (demo, seq, slot)."""
-    distinct_rows = player_states.groupBy(*player_states.columns).agg(F.count("*").alias("copies"))
+    # A row is shuffled once, as its key, its own issues and a code that tells repeats from conflicts.
+    rows = player_states.select(
+        "demo", "seq", "slot", row_code(player_states).alias("code"),
+        (~F.coalesce(F.col("side").isin(CT, T, "Spectate"), F.lit(False))).alias("bad_side"), F.col("money").isNull().alias("no_money"),
+    ).repartition("demo", "seq")
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     per_slot = distinct_rows.groupBy("demo", "seq", "slot").agg(
         F.sum("copies").alias("rows"), F.count("*").alias("variants"), F.max("copies").alias("max_copies"),
-        F.max((~F.coalesce(F.col("side").isin(CT, T, "Spectate"), F.lit(False))).cast("int")).alias("bad_side"),
-        F.max(F.col("money").isNull().cast("int")).alias("no_money"),
+        F.bool_or("bad_side").alias("bad_side"), F.bool_or("no_money").alias("no_money"),
     )
     kinds = game_events.groupBy("demo", "seq").agg(F.max("kind").alias("kind"))
     joined = per_slot.join(kinds, ["demo", "seq"], "left")
@@ -63,7 +68,7 @@ def player_state_issues(player_states: DataFrame, game_events: DataFrame) -> Dat
         ("slot_conflict", F.col("variants") > 1),
         ("no_event", F.col("kind").isNull()),
         ("not_snapshot", F.col("kind").isNotNull() & ~F.col("kind").isin(*SNAPSHOT_KINDS)),
-        ("bad_side", F.col("bad_side") == 1),
-        ("money_missing", F.col("no_money") == 1),
+        ("bad_side", F.col("bad_side")),
+        ("money_missing", F.col("no_money")),
     )
     return joined.select("demo", "seq", "slot", F.explode(issues).alias("issue"), "rows")

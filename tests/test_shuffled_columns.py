@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from matchlens.operators.keys import likely_among, row_code
+from matchlens.operators.quality import player_state_issues
 from matchlens.operators.replay import snapshot_sums, speed_sums
 
 STATES = """demo string, seq long, slot int, player_id long, side string, alive boolean, money int, equip_value int,
@@ -25,6 +26,15 @@ def shuffled(df):
     return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
 
 
+def test_state_checks_shuffle_no_whole_rows(spark):
+    states = spark.createDataFrame([state(1, 0), state(1, 0), state(1, 1), state(1, 1, money=None)], STATES)
+    events = spark.createDataFrame([("a", 1, "tick_done")], "demo string, seq long, kind string")
+    issues = player_state_issues(states, events)
+    assert {(r["slot"], r["issue"], r["rows"]) for r in issues.collect()} == {
+        (0, "repeated", 2), (1, "slot_conflict", 2), (1, "money_missing", 2)}
+    assert shuffled(issues) and not any("weapons" in c or "velocity" in c for c in shuffled(issues))
+
+
 def test_speeds_count_repeats_once_and_shuffle_no_whole_rows(spark):
     states = spark.createDataFrame([state(1, 0), state(1, 0), state(1, 1), state(2, 0)], STATES)
     events = spark.createDataFrame([("a", 1, "tick_done")], "demo string, seq long, kind string")
