@@ -119,14 +119,15 @@ def snapshot_sums(events: DataFrame, states: DataFrame) -> DataFrame:
 def speed_sums(events: DataFrame, states: DataFrame) -> DataFrame:
     """One row per snapshot event with the summed speeds (3-D norms) of each side's players.
 
-    Ticks hold nearly all snapshot rows, so a row is shuffled as its speed and a code that tells repeats.
+    Ticks hold nearly all snapshot rows, so a row is shuffled as its speed and a code that tells repeats, and
+    is summed before the join, which then sorts one row per event.
     """
     speed = F.sqrt(F.col("velocity.x") ** 2 + F.col("velocity.y") ** 2 + F.col("velocity.z") ** 2)
     moves = states.where(F.col("side").isin(CT, T)).select(
         "demo", "seq", (F.col("side") == CT).alias("is_ct"), speed.alias("speed"), row_code(states).alias("code"))
-    rows = moves.join(unique_events(events).select("demo", "seq"), ["demo", "seq"]).dropDuplicates(["demo", "seq", "code"])
-    return rows.groupBy("demo", "seq").agg(
+    sums = moves.repartition("demo", "seq").dropDuplicates(["demo", "seq", "code"]).groupBy("demo", "seq").agg(
         F.sum(F.when(F.col("is_ct"), F.col("speed"))).alias("ct_speed"), F.sum(F.when(~F.col("is_ct"), F.col("speed"))).alias("t_speed"))
+    return sums.join(unique_events(events).select("demo", "seq"), ["demo", "seq"])
 
 
 def _as_int(c: Column) -> Column:

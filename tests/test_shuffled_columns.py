@@ -43,6 +43,14 @@ def test_speeds_count_repeats_once_and_shuffle_no_whole_rows(spark):
     assert shuffled(sums) and not any("weapons" in c or "velocity" in c for c in shuffled(sums))
 
 
+def test_speeds_are_summed_before_they_meet_the_events(spark):
+    states = spark.createDataFrame([state(1, 0), state(1, 1)], STATES)
+    events = spark.createDataFrame([("a", 1, "tick_done"), ("a", 1, "tick_done")], "demo string, seq long, kind string")
+    sums = speed_sums(events, states)
+    assert [(r["seq"], r["t_speed"]) for r in sums.collect()] == [(1, 6.0)]
+    assert plan(sums).index("Join") < plan(sums).index("Aggregate")
+
+
 def test_snapshots_of_other_events_go_before_the_shuffle(spark):
     states = spark.createDataFrame([state(i, 0) for i in range(2000)], STATES)
     events = spark.createDataFrame([("a", i, "round_end") for i in (5, 70, 5)], "demo string, seq long, kind string")
