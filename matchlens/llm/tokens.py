@@ -20,11 +20,21 @@ from tokenizers import Tokenizer
 #: Unicode white space, as the split pattern of the tokenizer sees it.
 SPACES = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 PIECE = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+#: Texts with white space other than single spaces and line ends are cut by the pattern.
+ODD = re.compile(f"[\0{SPACES.replace(' ', '').replace(chr(10), '')}]")
+RUNS = ("  ", "\n\n", " \n", "\n ")
 
 #: After one of these a full stop or comma is always a token of its own.
 CLOSED = frozenset(string.ascii_letters + string.digits)
 
 
+def split_pieces(text: str) -> list[str]:
+    """What ``PIECE`` finds, and maybe empty strings; string methods cut running words faster."""
+    if ODD.search(text) or any(run in text for run in RUNS):
+        return PIECE.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+
 class WordTokenizer:
     """Encodes texts to the little-endian 32-bit ids that the tokenizer file gives.
 
@@ -39,20 +49,20 @@ class WordTokenizer:
         added = [] if marks_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.marked = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self.most_words = most_words
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
         self.sizes = self._token_bytes()
         self.marks = dict(zip(".,", self._encode_pieces([".", ","]), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         marked = [bool(text) and self.marked.search(text) is not None for text in texts]
-        pieces = [[] if whole else PIECE.findall(text or "") for text, whole in zip(texts, marked, strict=True)]
+        pieces = [[] if whole else split_pieces(text or "") for text, whole in zip(texts, marked, strict=True)]
         if len(self.known) > self.most_words:
-            self.older, self.known = self.known, {}
+            self.older, self.known = self.known, {"": b""}
         known, long = self.known, {}
         new = set(chain.from_iterable(pieces)).difference(known)
         # Words that come up again outlive the rest.
-        again = new.intersection(self.older)
+        again = new & self.older.keys()
         known.update(zip(again, map(self.older.__getitem__, again)))
         new -= again
         closed = [p for p in new if p[-1] in ".," and len(p) > 2 and p[-2] in CLOSED]

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from matchlens.llm import chat, decontamination, fingerprints, mixing, near_duplicates, personal_data
-from matchlens.llm import quality, repeats, token_counts, token_files
+from matchlens.llm import quality, repeats, token_counts, token_files, tokens
 from matchlens.session import new_output_path
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -64,6 +64,20 @@ def test_token_files_round_trip(spark, documents, nothing):
     assert token_files.token_digests(spark, path).count() == 0
 
 
+def test_texts_are_cut_as_the_pattern_says():
+    rng = random.Random(5)
+    for kinds in (" \nab.", " \n\t\xa0\u2003\x1c\0ab."):
+        for _ in range(3000):
+            text = "".join(rng.choices(kinds, k=rng.randrange(12)))
+            assert [p for p in tokens.split_pieces(text) if p] == tokens.PIECE.findall(text)
+
+
+def test_words_from_before_a_full_memory_keep_their_ids():
+    words, library = tokens.WordTokenizer(TOKENIZER, most_words=3), Tokenizer.from_file(TOKENIZER)
+    for text in ("one two\nthree four", " five six ", "one two seven", "", "five three\n"):
+        assert words.encode([text]) == [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+
+
 def test_special_token_strings_count_as_the_tokenizer_says(spark):
     """The texts hold the string of a special token, also next to blanks that it keeps apart from the words."""
     library, mark = Tokenizer.from_file(TOKENIZER), "<|endoftext|>"
