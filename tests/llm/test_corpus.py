@@ -330,6 +330,18 @@ def test_repeated_strings_match_every_window(documents, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_strings_shuffle_the_texts_once(spark, monkeypatch):
+    rng = random.Random(31)
+    passages = [sentence(rng, 25) for _ in range(5)]
+    rows = [(i, f"{sentence(rng, 20)} {passages[i % 5]}") for i in range(60)]
+    monkeypatch.setattr(repeats, "GROUP_CHARS", 3000)
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == without_repeats(rows)
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    reading = re.findall(r"(ReusedExchange|Exchange) .*hashpartitioning\(bucket#\d+, .*", final)
+    assert final.count("FlatMapCoGroupsInArrow") == 3 and reading.count("ReusedExchange") >= 2
+
+
 def test_a_passage_of_many_documents_does_not_fill_one_group(spark, monkeypatch):
     rng = random.Random(12)
     passage = sentence(rng, 30)
