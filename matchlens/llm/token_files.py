@@ -127,15 +127,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, shard, before = word_tokenizer(tokenizer, marks_as_text), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
         for batch in small_batches(batches, 1):
-            coded = [ids + end for ids in words.encode(batch.column(1).to_pylist())]
-            n_tokens = np.array([len(ids) // 4 for ids in coded], np.int64)
-            ends = np.cumsum(n_tokens)
-            columns = code_documents(np.frombuffer(b"".join(coded), "<u4"), ends)
+            ids, ends = words.encode_column(batch.column(1))
+            ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+            n_tokens = np.diff(ends, prepend=0)
+            columns = code_documents(ids, ends)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.full(len(coded), shard, np.int32)), pa.array(before + ends - n_tokens),
+                    pa.array(np.full(len(ends), shard, np.int32)), pa.array(before + ends - n_tokens),
                     batch.column(0), pa.array(n_tokens), pa.array(columns[0], pa.binary()),
                     pa.array(columns[1], pa.list_(pa.int32())), pa.array(columns[2], pa.list_(pa.int64())),
                 ],

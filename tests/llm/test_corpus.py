@@ -78,6 +78,18 @@ def test_words_from_before_a_full_memory_keep_their_ids():
         assert words.encode([text]) == [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
 
 
+def test_words_are_remembered_once_whatever_follows_them():
+    """The texts are made up of marks, blanks, letters and digits in any order."""
+    words, library = tokens.WordTokenizer(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    words.encode(["some café, café. café; some? some"])
+    assert {"some", " some", " café"} <= words.known.keys() and not any(len(w) > 1 and w[-1] in ",.;?" for w in words.known)
+    rng = np.random.default_rng(5)
+    parts = [" ", "  ", "\n", "\u3000", "\xa0", "word", "é", "Ñandú", "×", "中", "\u0301", ".", ",", "...", "'s", "don't", "12", "²", "_", "(x)"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(2000)]
+    want = [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert words.encode(texts) == want
+
+
 def test_special_token_strings_count_as_the_tokenizer_says(spark):
     """The texts hold the string of a special token, also next to blanks that it keeps apart from the words."""
     library, mark = Tokenizer.from_file(TOKENIZER), "<|endoftext|>"
