@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +53,9 @@ def load_match_files(spark: SparkSession, folder: str, out: str | None = None) -
     return load_files(spark, folder, "match", out)
 
 
-def quarantined_record_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected line of the raw files with its reason."""
-    return rejected_lines(_files(spark, folder))
+def quarantined_record_lines(spark: SparkSession, folder: str, lines: DataFrame | None = None) -> DataFrame:
+    """Every rejected line of the raw files with its reason; ``lines`` as :func:`checked_documents` gives them."""
+    return rejected_lines(_files(spark, folder), lines)
 
 
 def _as_documents(records: DataFrame, kind: str) -> DataFrame:
@@ -64,25 +66,31 @@ def _as_documents(records: DataFrame, kind: str) -> DataFrame:
         stored = STORED_NAMES.get(name, name.replace("_", ""))
         value = format_position(F.col(name)) if t == "position" else F.col(name)
         cols.append(value.alias(stored))
-    return records.select(F.col("demo").alias("_demo"), F.col("_doc").alias("doc_id"), F.to_json(F.struct(*cols)).alias("body"))
+    return records.select(
+        "path", "line_no", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "reason",
+        F.col("demo").alias("_demo"), F.col("_doc").alias("doc_id"), F.to_json(F.struct(*cols)).alias("body"),
+    )
+
+
+def checked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the raw files, parsed once and written: a document, or a rejected line with its reason."""
+    files = _files(spark, folder)
+    doc = F.substring(F.sha2(F.concat_ws("#", F.col("path"), F.col("line_no").cast("string")), 256), 1, 24)
+    lines = [_as_documents(checked_lines(files, kind).withColumn("_doc", doc), kind) for kind in KINDS]
+    return materialize(reduce(DataFrame.unionByName, lines), "checked-documents")
 
 
-def merge_records_into_collection(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def merge_records_into_collection(spark: SparkSession, folder: str, out: str | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Replace every reloaded demo's documents with its newly loaded records, then summarise.
 
     A demo with at least one valid loaded row loses all its old documents; other
     demos keep theirs. New document ids derive from file path and line number, so
-    rerunning the merge with the same files writes the same collection.
+    rerunning the merge with the same files writes the same collection. ``lines`` are those of
+    :func:`checked_documents`, if a caller has them already.
     """
     out = out or new_output_path(spark, "merged-collection")
-    files = _files(spark, folder)
-    loaded = None
-    for kind in KINDS:
-        valid = checked_lines(files, kind).where(F.col("reason").isNull())
-        doc = F.substring(F.sha2(F.concat_ws("#", F.col("path"), F.col("line_no").cast("string")), 256), 1, 24)
-        docs = _as_documents(valid.withColumn("_doc", doc), kind)
-        loaded = docs if loaded is None else loaded.unionByName(docs)
-    loaded = materialize(loaded, "loaded-documents")
+    lines = checked_documents(spark, folder) if lines is None else lines
+    loaded = lines.where(F.col("reason").isNull())
     existing = read_table(spark, folder, "event_docs")
     keyed = parse_collection(existing).select("doc_id", "demo")
     reloaded = loaded.select(F.col("_demo").alias("demo")).distinct()

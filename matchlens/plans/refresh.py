@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.names import normalize_map
 from matchlens.operators import analyses, mining, spatial
 from matchlens.plans.collection import DEFAULT_MIN_SUPPORT, write_clean_collection
-from matchlens.plans.records import merge_records_into_collection, quarantined_record_lines
+from matchlens.plans.records import checked_documents, merge_records_into_collection, quarantined_record_lines
 from matchlens.session import materialize, new_output_path
 from matchlens.sources.collection import KILL, read_event_collection, records
 
@@ -29,8 +30,9 @@ def refresh_analyses(spark: SparkSession, folder: str, out: str | None = None, m
     a table per analysis (``analyses/<name>``), ``heat_zones`` of each map and frequent ``patterns``.
     """
     out = out or new_output_path(spark, "refresh")
-    quarantined_record_lines(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine")
-    merge_records_into_collection(spark, folder, f"{out}/merged")
+    lines = checked_documents(spark, folder)
+    quarantined_record_lines(spark, folder, lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    merge_records_into_collection(spark, folder, f"{out}/merged", lines)
     write_clean_collection(spark.read.parquet(f"{out}/merged/event_docs"), out)
     # Every analysis reads the typed columns, so bodies are parsed once.
     collection = materialize(read_event_collection(spark, out), "typed-collection")
@@ -50,6 +52,11 @@ def refresh_analyses(spark: SparkSession, folder: str, out: str | None = None, m
 def _write_heat_zones(spark: SparkSession, collection: DataFrame, path: str) -> None:
     """One model per map that is played; there are as many maps as the game has."""
     name = normalize_map(F.col("map"))
-    maps = [r["map"] for r in records(collection, KILL).where(name != "").select(name.alias("map")).distinct().orderBy("map").collect()]
-    for mode, map_name in zip(["overwrite", *["append"] * len(maps)], maps):
-        spatial.heat_zones(spark, collection, map_name).withColumn("map", F.lit(map_name)).write.mode(mode).parquet(path)
+    # Each model reads the kills' places, not the whole collection. They wait on disk, as memory is for the fits.
+    kills = records(collection, KILL).select("doc_id", "event", "map", "killedposition").persist(StorageLevel.DISK_ONLY)
+    try:
+        maps = [r["map"] for r in kills.where(name != "").select(name.alias("map")).distinct().orderBy("map").collect()]
+        for mode, map_name in zip(["overwrite", *["append"] * len(maps)], maps):
+            spatial.heat_zones(spark, kills, map_name).withColumn("map", F.lit(map_name)).write.mode(mode).parquet(path)
+    finally:
+        kills.unpersist()

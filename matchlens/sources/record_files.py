@@ -153,12 +153,14 @@ def load_records(files: DataFrame, kind: str) -> DataFrame:
     return checked_lines(files, kind).where(F.col("reason").isNull()).select(*[n for n, _ in fields])
 
 
-def rejected_lines(files: DataFrame) -> DataFrame:
+def rejected_lines(files: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Every rejected line of read files, with path, line number, text and reason.
 
-    A file of no known kind gives one row with line 0 and reason 'unknown_kind'.
+    A file of no known kind gives one row with line 0 and reason 'unknown_kind'. ``checked`` holds the
+    checked lines of all kinds, if a caller has them already.
     """
-    parts = [checked_lines(files, k).where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason") for k in KINDS]
+    lines = [checked_lines(files, k) for k in KINDS] if checked is None else [checked]
+    parts = [part.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason") for part in lines]
     unknown = read_files(files).where(file_kind(F.col("path")).isNull() & (F.col("content") != "")).select(
         "path", F.lit(0).alias("line_no"), F.lit("").alias("line"), F.lit("unknown_kind").alias("reason")
     )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from matchlens.operators import analyses, mining
 from matchlens.operators.duplicates import distinct_records
 from matchlens.plans import collection as jobs
-from matchlens.plans import refresh
+from matchlens.plans import records, refresh
 from matchlens.session import new_output_path
+from matchlens.sources import record_files
 from matchlens.sources.collection import parse_collection
 from tests.conftest import folder
 
@@ -109,3 +110,32 @@ def test_refreshed_analyses_read_typed_columns(spark, monkeypatch, tmp_path):
     spark.createDataFrame([("b_killEvents.csv", "")], "path string, content string").write.parquet(f"{tmp_path}/record_files.parquet")
     assert [r["value"] for r in refresh.refresh_analyses(spark, str(tmp_path), f"{tmp_path}/out").collect()] == [1.0]
     assert len(seen) == 1 and "from_json" not in seen[0]
+
+
+def test_a_refresh_parses_each_record_line_once(spark, monkeypatch, tmp_path):
+    parsed = []
+    for module in (records, record_files):
+        monkeypatch.setattr(module, "checked_lines", lambda files, kind, check=record_files.checked_lines: parsed.append(kind) or check(files, kind))
+    # Made up for the test: maps in two cases, without a name or null, a broken line, and a file of no known kind.
+    kill = "d{0},kill,{1},1,X:1;Y:2;Z:3,AWP,true,0,2,X:{0};Y:5;Z:6\n"
+    files = [("a_killEvents.csv", kill.format(1, "m") + kill.format(2, "M") + kill.format(3, "") + "no record\n"), ("notes.txt", "x")]
+    spark.createDataFrame(files, "path string, content string").write.parquet(f"{tmp_path}/record_files.parquet")
+    old = [("1", '{"demo":"d1","event":"kill","map":"gone"}'), ("2", '{"demo":"e","event":"kill","killedposition":"X:1;Y:1;Z:1"}'), ("3", "[]")]
+    spark.createDataFrame(old, "doc_id string, body string").write.parquet(f"{tmp_path}/event_docs.parquet")
+    got = {(r["item"], r["value"]) for r in refresh.refresh_analyses(spark, str(tmp_path), f"{tmp_path}/out").where("analysis = 'weapon_kills'").collect()}
+    assert sorted(parsed) == sorted(record_files.KINDS)
+    assert got == {("AWP", 3.0), (None, 1.0)}
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    assert {tuple(r) for r in rejected} == {("a_killEvents.csv", 4, "no record", "field_count"), ("notes.txt", 0, "", "unknown_kind")}
+    zones = spark.read.parquet(f"{tmp_path}/out/heat_zones").collect()
+    assert {(r["map"], r["x"], r["y"], r["z"]) for r in zones} == {("m", 1.0, 5.0, 6.0), ("m", 2.0, 5.0, 6.0)}
+
+
+def test_models_of_a_refresh_share_one_read_of_the_kills(spark, monkeypatch, tmp_path):
+    plans = []
+    fit = refresh.spatial.heat_zones
+    monkeypatch.setattr(refresh.spatial, "heat_zones", lambda spark, docs, name: plans.append(docs._jdf.queryExecution().withCachedData().toString()) or fit(spark, docs, name))
+    docs = typed(spark, [KILL | {"map": name, "killedposition": HERE} for name in ("a", "b", "B", "")])
+    refresh._write_heat_zones(spark, docs, f"{tmp_path}/zones")
+    assert len(plans) == 2 and all(p.startswith("InMemoryRelation") for p in plans)
+    assert {r["map"] for r in spark.read.parquet(f"{tmp_path}/zones").collect()} == {"a", "b"}
