heat_zone_cost: parse the kills once for the model and its cost

Symptom: without given centres, the job read the collection and parsed every kill of the map twice, once to fit the heat zones and once to measure their cost.
Evidence: on the larger test table (188,259 documents) two stages scan all documents and take 26 and 27 of the job's CPU seconds; everything else takes a few seconds.
Fix: the parsed points are kept on disk while the model is fitted and its cost is summed, and are let go before the job returns its one row. Given centres need one pass as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 820 -> 303 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.59 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3262 -> 771 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 30.09 -> 29.27 GB, longest task 80 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 808 -> 329 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.59 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.operators import analyses, duplicates, mining, spatial
@@ -121,10 +122,18 @@ def assign_zones(spark: SparkSession, folder: str, map_name: str = DEFAULT_MAP,
 
 
 def heat_zone_cost(spark: SparkSession, folder: str, map_name: str = DEFAULT_MAP, centres: DataFrame | None = None) -> DataFrame:
+    """Squared distance of the kills of ``map_name`` to their centres, which default to that map's heat zones."""
     docs = _docs(spark, folder)
-    if centres is None:
+    if centres is not None:
+        return spatial.heat_zone_cost(docs, centres, map_name)
+    # Spark reads these points wherever their plan comes up, so the model and its cost parse them once.
+    points = spatial.victim_points(docs, map_name).persist(StorageLevel.DISK_ONLY)
+    try:
         centres = spatial.heat_zones(spark, docs, map_name)
-    return spatial.heat_zone_cost(docs, centres, map_name)
+        cost = spatial.heat_zone_cost(docs, centres, map_name).first()["wssse"]
+    finally:
+        points.unpersist()
+    return spark.createDataFrame([(cost,)], "wssse double")
 
 
 def heat_zones_on_radar(spark: SparkSession, folder: str, map_name: str = DEFAULT_MAP, centres: DataFrame | None = None) -> DataFrame:

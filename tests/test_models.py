@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 import math
 import random
 from collections import Counter
@@ -75,6 +76,25 @@ def test_assign_zones_and_cost_against_numpy(spark):
     assert spatial.heat_zone_cost(docs, centres, "no_such_map").collect()[0]["wssse"] == 0.0
 
 
+def test_a_model_and_its_cost_parse_the_kills_once(spark, monkeypatch, tmp_path):
+    plans = []
+    for name, at in (("kmeans_centres", 1), ("assign_points", 0)):
+        def seen(*args, run=getattr(spatial, name), at=at):
+            plans.append(args[at]._jdf.queryExecution().withCachedData().toString())
+            return run(*args)
+        monkeypatch.setattr(spatial, name, seen)
+    # Made up for the test: twelve places on a line, one of them twice, and kills without a readable place.
+    places = [f"X:{x}00;Y:0;Z:0" for x in (*range(12), 11)] + ["X:1;Y:2", None]
+    bodies = [json.dumps({"event": "kill", "map": "Aim", "killedposition": p}) for p in places]
+    spark.createDataFrame([(str(i), b) for i, b in enumerate([*bodies, "[]"])], "doc_id string, body string").write.parquet(f"{tmp_path}/event_docs.parquet")
+    (row,) = collection.heat_zone_cost(spark, str(tmp_path), "aim").collect()
+    assert len(plans) == 2 and all(p.startswith("InMemoryRelation") for p in plans)
+    centres = spatial.heat_zones(spark, read_event_collection(spark, str(tmp_path)), "aim")
+    assert row.asDict() == {"wssse": pytest.approx(collection.heat_zone_cost(spark, str(tmp_path), "aim", centres).first()["wssse"])}
+    assert row["wssse"] > 0
+    assert collection.heat_zone_cost(spark, str(tmp_path), "no_such_map").schema.simpleString() == "struct<wssse:double>"
+
+
 def test_quartiles_within_rank_error(spark):
     docs = read_event_collection(spark, folder("sf0.1"))
     got = {r["map"]: r for r in collection.walk_quantiles(spark, folder("sf0.1")).collect()}
