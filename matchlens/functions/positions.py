heat_zones_on_radar: parse each kill's position once

Symptom: the cost of finding heat zones grew with the number of kills far more than their clustering needs.
Evidence: one stage, which reads the kills' positions, took 79 of 94 CPU seconds on 188,259 documents, and 4.8 of 5.8 on 19,080. Its filter names the position text dozens of times, and Spark parses the JSON body anew for each: the plan holds 119 calls of from_json.
Fix: the position becomes an array of numbers by an expression that names the text once; the filter and the columns read that array. The plan holds 9 calls of from_json. All jobs that use victim positions gain from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 528 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1825 -> 645 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 29.14 -> 29.14 GB, longest task 80 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 500 -> 259 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,13 +18,25 @@ def read_number(text: Column) -> Column:
     return _finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
 
 
-def coordinate(text: Column, i: int) -> Column:
-    """Coordinate ``i`` (from 0) of a position text: the number after the first ':' of part i."""
-    part = F.get(F.split(text, ";"), i)
+def _part_number(part: Column) -> Column:
     after_first = F.when(F.instr(part, ":") > 0, part.substr(F.instr(part, ":") + 1, F.lit(1 << 30)))
     return read_number(after_first)
 
 
+def coordinate(text: Column, i: int) -> Column:
+    """Coordinate ``i`` (from 0) of a position text: the number after the first ':' of part i."""
+    return _part_number(F.get(F.split(text, ";"), i))
+
+
+def coordinates(text: Column) -> Column:
+    """The coordinates of a position text, three at most, as an array; unreadable ones are null.
+
+    ``text`` stands in the expression once. In a filter, where Spark computes each mention anew, this is
+    far cheaper than :func:`parse_position` if the text itself is parsed from JSON.
+    """
+    return F.transform(F.slice(F.split(text, ";"), 1, 3), _part_number)
+
+
 def parse_position(text: Column) -> Column:
     """``struct<x,y,z double>`` from a position text; unreadable parts give null coordinates.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlens.functions.names import normalize_map
-from matchlens.functions.positions import parse_position, radar_x, radar_y
+from matchlens.functions.positions import coordinates, parse_position, radar_x, radar_y
 from matchlens.sources.collection import KILL, records
 
 CENTRE_SCHEMA = T.StructType([
@@ -74,9 +74,9 @@ def victim_points(collection: DataFrame, map_name: str | None) -> DataFrame:
     kills = records(collection, KILL)
     if map_name is not None:
         kills = kills.where(normalize_map(F.col("map")) == map_name.lower())
-    pts = kills.select("doc_id", parse_position(F.col("killedposition")).alias("p"))
-    return pts.where(F.col("p.x").isNotNull() & F.col("p.y").isNotNull() & F.col("p.z").isNotNull()).select(
-        "doc_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"), F.col("p.z").alias("z")
+    pts = kills.select("doc_id", coordinates(F.col("killedposition")).alias("p"))
+    return pts.where((F.size("p") == 3) & F.forall("p", lambda c: c.isNotNull())).select(
+        "doc_id", *[F.get("p", i).alias(axis) for i, axis in enumerate("xyz")]
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import mining, spatial
 from matchlens.plans import collection, predict
-from matchlens.sources.collection import read_event_collection
+from matchlens.sources.collection import parse_collection, read_event_collection
 from tests.conftest import folder
 
 DATA = "sf0.01"
@@ -76,6 +76,19 @@ def test_assign_zones_and_cost_against_numpy(spark):
     assert spatial.heat_zone_cost(docs, centres, "no_such_map").collect()[0]["wssse"] == 0.0
 
 
+def test_victim_points_parse_each_body_a_few_times_at_most(spark):
+    # Made up for the test: places that can be read, and others.
+    good = {"X:1;Y:-2.5;Z:3e2": (1.0, -2.5, 300.0), "a:1;b:2;c:3;d:x": (1.0, 2.0, 3.0), ":.5;:1.;:+2": (0.5, 1.0, 2.0)}
+    bad = ["", "X:1;Y:2", "X:1;Y:2;Z", "X:1;Y:;Z:3", "X:NaN;Y:2;Z:3", "X:1;Y:1e999;Z:3", "X:1:2;Y:2;Z:3", "X: 1;Y:2;Z:3", None, 7]
+    kills = [{"event": "kill", "map": name, "killedposition": p} for name in ("Aim", "other", None) for p in (*good, *bad)]
+    bodies = [json.dumps(k) for k in [*kills, {"event": "kill", "map": "aim"}]]
+    docs = parse_collection(spark.createDataFrame([(str(i), b) for i, b in enumerate([*bodies, "[]", None])], "doc_id string, body string"))
+    points = spatial.victim_points(docs, "AIM")
+    assert [tuple(r) for r in points.orderBy("doc_id").collect()] == [(str(i), *xyz) for i, xyz in enumerate(good.values())]
+    assert spatial.victim_points(docs, None).count() == 3 * len(good)
+    assert points._jdf.queryExecution().optimizedPlan().toString().count("from_json") < 15
+
+
 def test_a_model_and_its_cost_parse_the_kills_once(spark, monkeypatch, tmp_path):
     plans = []
     for name, at in (("kmeans_centres", 1), ("assign_points", 0)):
